@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import events as ev
+from fleetlake.operators import sequences as seq
 from fleetlake.session import scratch_path
 from fleetlake.sources import tables
 from fleetlake.sources.quarantine import write_split
@@ -113,6 +114,19 @@ def stratified_event_sample(spark: SparkSession, folder: str, seed: int = 42) ->
     return ev.stratified_sample(_events(spark, folder), seed=seed)
 
 
+def driver_event_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each driver's events split into sessions at gaps of more than thirty minutes."""
+    return seq.event_sessions(_events(spark, folder))
+
+
+def incident_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return seq.incident_streaks(_events(spark, folder))
+
+
+def event_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    return seq.gap_stats(_events(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) over the source tables.
 
 CANONICAL_TYPE_SQL = """CASE lower(trim(eventType))
@@ -254,3 +268,39 @@ SELECT eventId, driverId, eventTime,
   END AS reason
 FROM truck_events
 """
+
+EVENT_GAP_STATS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM truck_events WHERE driverId IS NOT NULL AND eventTime IS NOT NULL),
+g AS (SELECT driverId, eventTime,
+             epoch_us(eventTime) - lag(epoch_us(eventTime)) OVER (PARTITION BY driverId ORDER BY eventTime) AS gap
+      FROM d)
+SELECT driverId, count(*) AS events, min(gap) / 1e6 AS min_gap_seconds, max(gap) / 1e6 AS max_gap_seconds,
+       (epoch_us(max(eventTime)) - epoch_us(min(eventTime))) / 1e6 / (count(*) - 1) AS mean_gap_seconds
+FROM g GROUP BY driverId HAVING count(*) >= 2
+"""
+
+INCIDENT_STREAKS_SQL = f"""
+WITH e AS (SELECT driverId, eventTime, eventId, eventType, {CANONICAL_TYPE_SQL} AS t
+           FROM (SELECT DISTINCT * FROM truck_events)),
+o AS (SELECT driverId, t <> 'Normal' AS bad,
+             row_number() OVER (PARTITION BY driverId ORDER BY eventTime, eventId, eventType) AS rn
+      FROM e WHERE driverId IS NOT NULL AND eventTime IS NOT NULL AND t IS NOT NULL),
+r AS (SELECT driverId, bad, rn - row_number() OVER (PARTITION BY driverId, bad ORDER BY rn) AS grp FROM o),
+runs AS (SELECT driverId, max(len) AS longest FROM
+           (SELECT driverId, grp, count(*) AS len FROM r WHERE bad GROUP BY driverId, grp) GROUP BY driverId)
+SELECT c.driverId, c.events, coalesce(runs.longest, 0) AS longest_streak
+FROM (SELECT driverId, count(*) AS events FROM o GROUP BY driverId) c LEFT JOIN runs ON c.driverId = runs.driverId
+"""
+
+DRIVER_EVENT_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM truck_events WHERE driverId IS NOT NULL AND eventTime IS NOT NULL),
+g AS (SELECT driverId, eventTime,
+             CASE WHEN lag(eventTime) OVER w IS NULL
+                    OR epoch_us(eventTime) - lag(epoch_us(eventTime)) OVER w > 1800000000 THEN 1 ELSE 0 END AS new
+      FROM d WINDOW w AS (PARTITION BY driverId ORDER BY eventTime)),
+s AS (SELECT driverId, eventTime,
+             sum(new) OVER (PARTITION BY driverId ORDER BY eventTime, new DESC ROWS UNBOUNDED PRECEDING) AS sid
+      FROM g)
+SELECT driverId, min(eventTime) AS session_start, max(eventTime) AS session_end, count(*) AS n_events
+FROM s GROUP BY driverId, sid
+"""
