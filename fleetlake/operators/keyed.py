@@ -211,12 +211,15 @@ class KeyedTable:
     def _stored_schema(self) -> T.StructType:
         schema = self.mapping.stored_schema()
         for name, type_ in self.sequence:
-            schema = schema.add(name, type_)
+            schema = schema.add(name, _ddl_type(type_))
         return schema
 
     # -- writes ---------------------------------------------------------------
 
     def _write_stored(self, stored: DataFrame, batch: int, mode: str = "errorifexists") -> None:
+        """Write one batch folder.  Stream micro-batches use ``mode="append"``: a
+        re-run of the same micro-batch adds identical rows, which reads resolve
+        to the same cells."""
         (stored.sortWithinPartitions(self.mapping.key)
          .write.mode(mode).parquet(self.batch_path(batch)))
 
@@ -228,7 +231,7 @@ class KeyedTable:
         return max(numbers) + 1 if numbers else 1
 
     def write_batch(self, df: DataFrame, order_by: Sequence[Column] | None = None,
-                    batch: int | None = None, quarantine: bool = True) -> int:
+                    batch: int | None = None, quarantine: bool = True, mode: str = "errorifexists") -> int:
         """Write a frame (logical column names, with the key column) as the next batch.
 
         Rows with a NULL key go to the quarantine.  Exact copies count once.  A
@@ -251,7 +254,7 @@ class KeyedTable:
         valid = stored.where(F.col(key).isNotNull())
         null_keys = stored.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
         if self.sequence:
-            self._write_stored(valid, batch)
+            self._write_stored(valid, batch, mode)
             if quarantine:
                 self._write_quarantine(null_keys, batch)
             return batch
@@ -290,7 +293,7 @@ class KeyedTable:
             return self.spark.read.schema(schema).parquet(self.quarantine_path(batch))
         if not fs.exists(self.spark, base):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema.add(BATCH, "int")).parquet(base)
+        return self.spark.read.schema(schema.add(BATCH, T.IntegerType())).parquet(base)
 
     # -- reads ----------------------------------------------------------------
 
@@ -298,7 +301,7 @@ class KeyedTable:
         batches = [b for b in self.batches() if as_of is None or b <= as_of]
         schema = self._stored_schema()
         if not batches:
-            empty = self.spark.createDataFrame([], schema.add(BATCH, "int"))
+            empty = self.spark.createDataFrame([], schema.add(BATCH, T.IntegerType()))
             return self.mapping.from_stored(empty, [BATCH, *[n for n, _ in self.sequence]]), 0
         stored = (self.spark.read.schema(schema).option("basePath", self.path)
                   .parquet(*[self.batch_path(b) for b in batches]))
