@@ -58,3 +58,10 @@ def delete_own(spark: SparkSession, path: str) -> None:
     """Remove a folder this run created itself (staging output only)."""
     fs, hpath = _fs_and_path(spark, path)
     fs.delete(hpath, True)
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file (overwriting none: an existing file is kept)."""
+    fs, hpath = _fs_and_path(spark, path)
+    if not fs.exists(hpath):
+        fs.create(hpath, False).close()
