@@ -189,21 +189,29 @@ EVENT_FIELDS = ["eventId", "driverId", "driverName", "eventTime", "eventType",
                 "latitudeColumn", "longitudeColumn", "routeId", "routeName", "truckId"]
 
 
-def _keyed_sql(table: str) -> str:
-    return f"""SELECT DISTINCT {ROW_KEY_SQL} AS rowkeyid, eventId, driverId, driverName,
-      {TIME_TEXT_SQL} AS eventTime, eventType, latitudeColumn, longitudeColumn, routeId, routeName, truckId
+def _keyed_sql(table: str, time: str = "eventTime") -> str:
+    text = TIME_TEXT_SQL.replace("eventTime", time)
+    key = ROW_KEY_SQL.replace(TIME_TEXT_SQL, text)
+    return f"""SELECT DISTINCT {key} AS rowkeyid, eventId, driverId, driverName,
+      {text} AS eventTime, eventType, latitudeColumn, longitudeColumn, routeId, routeName, truckId
     FROM {table} WHERE driverId IS NOT NULL AND truckId IS NOT NULL AND eventTime IS NOT NULL"""
 
 
-STATE_CTES = f"""
-bk AS ({_keyed_sql("truck_events")}),
+def state_ctes(time: str = "eventTime") -> str:
+    """CTEs ``b`` (state after the base batch) and ``s`` (after the extra batch).
+    ``time`` is the SQL for the event time as the batches carry it."""
+    return f"""
+bk AS ({_keyed_sql("truck_events", time)}),
 b AS (SELECT * FROM bk WHERE rowkeyid IN (SELECT rowkeyid FROM bk GROUP BY rowkeyid HAVING count(*) = 1)),
-xk AS ({_keyed_sql("truck_events_extra")}),
+xk AS ({_keyed_sql("truck_events_extra", time)}),
 x AS (SELECT * FROM xk WHERE rowkeyid IN (SELECT rowkeyid FROM xk GROUP BY rowkeyid HAVING count(*) = 1)),
 s AS (SELECT coalesce(b.rowkeyid, x.rowkeyid) AS rowkeyid,
              {", ".join(f"coalesce(x.{c}, b.{c}) AS {c}" for c in EVENT_FIELDS)}
       FROM b FULL OUTER JOIN x ON b.rowkeyid = x.rowkeyid)"""
 
+
+STATE_CTES = state_ctes()
+
 KEYED_COLUMN_MAPPING_SQL = f"""
 SELECT {ROW_KEY_SQL} AS rowkeyid, {", ".join(
     f"{TIME_TEXT_SQL} AS cf1__eventTime" if c == "eventTime" else f"{c} AS cf1__{c}" for c in EVENT_FIELDS)}
