@@ -39,31 +39,19 @@ def decode_value(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_event_payload(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``reason`` (NULL when the payload is a valid event) and the ten typed
-    event fields (NULL for invalid records).
-
-    Reasons, first that applies: ``null_value``, ``not_utf8``, ``empty``,
-    ``field_count`` (not exactly ten CSV fields), ``bad_field`` (a field
-    breaks its type rule).
-    """
-    raw_bytes = F.col(value)
-    text = raw_bytes.cast("string")
-    parsed = records.withColumn("__f", F.from_csv(text, _RAW_SCHEMA, _CSV_OPTIONS))
-    f = {name: F.col(f"__f.`{name}`") for name in PAYLOAD_FIELDS}
-
+def _checked(f: Column, raw_bytes: Column, text: Column) -> Column:
+    """The failing rule (or NULL) and the ten typed fields, from the split fields ``f``."""
     def integer(name):
         return F.when(f[name].rlike(_INTEGER), f[name].try_cast("bigint"))
 
     def decimal(name):
         return F.when(f[name].rlike(_DECIMAL), f[name].try_cast("double"))
 
-    event_time = F.when(f["eventTime"].rlike(_EVENT_TIME), parse_utc(f["eventTime"], EVENT_TIME_FORMAT))
     typed = {
         "eventId": integer("eventId"),
         "driverId": integer("driverId"),
         "driverName": f["driverName"],
-        "eventTime": event_time,
+        "eventTime": F.when(f["eventTime"].rlike(_EVENT_TIME), parse_utc(f["eventTime"], EVENT_TIME_FORMAT)),
         "eventType": f["eventType"],
         "latitudeColumn": decimal("latitudeColumn"),
         "longitudeColumn": decimal("longitudeColumn"),
@@ -79,7 +67,26 @@ def parse_event_payload(records: DataFrame, value: str = "value") -> DataFrame:
               .when(F.length(raw_bytes) == 0, "empty")
               .when(~text.rlike(TEN_FIELDS), "field_count")
               .when(~fields_ok, "bad_field"))
-    out = parsed.withColumn("reason", reason)
-    valid = F.col("reason").isNull()
-    return out.select(*records.columns, "reason",
-                      *[F.when(valid, c).alias(n) for n, c in typed.items()])
+    return F.struct(reason.alias("reason"), *[c.alias(n) for n, c in typed.items()])
+
+
+def parse_event_payload(records: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``reason`` (NULL when the payload is a valid event) and the ten typed
+    event fields (NULL for invalid records).
+
+    Reasons, first that applies: ``null_value``, ``not_utf8``, ``empty``,
+    ``field_count`` (not exactly ten CSV fields), ``bad_field`` (a field
+    breaks its type rule).
+
+    The whole check is one expression over a one-element array, so the line
+    is split once per evaluation even where the optimizer copies the check
+    into a pushed-down filter.
+    """
+    raw_bytes = F.col(value)
+    text = raw_bytes.cast("string")
+    split = F.array(F.from_csv(text, _RAW_SCHEMA, _CSV_OPTIONS))
+    checked = F.transform(split, lambda f: _checked(f, raw_bytes, text))[0]
+    out = records.withColumn("__p", checked)
+    valid = F.col("__p.reason").isNull()
+    return out.select(*records.columns, F.col("__p.reason").alias("reason"),
+                      *[F.when(valid, F.col(f"__p.{n}")).alias(n) for n in PAYLOAD_FIELDS])

@@ -205,12 +205,16 @@ def upsert_topic(spark: SparkSession, records: DataFrame, table: KeyedTable, qua
     Records that do not parse, or lack a key part, go to the quarantine.
     """
     def write(batch: DataFrame, epoch: int) -> None:
-        p = sev.parsed(batch)
-        good = p.where(F.col("reason").isNull())
-        keyed = with_row_key(good.select("part", "pos", "msg_time", *PAYLOAD_FIELDS))
-        table.write_batch(keyed, batch=epoch + 1, quarantine=True, mode="append")
-        p.where(F.col("reason").isNotNull()).select("part", "pos", "value", "reason") \
-            .write.mode("append").parquet(f"{quarantine}/epoch={epoch}")
+        # Parsed once per micro-batch; three writes read the cached result.
+        p = sev.parsed(batch).persist()
+        try:
+            good = p.where(F.col("reason").isNull())
+            keyed = with_row_key(good.select("part", "pos", "msg_time", *PAYLOAD_FIELDS))
+            table.write_batch(keyed, batch=epoch + 1, quarantine=True, mode="append")
+            p.where(F.col("reason").isNotNull()).select("part", "pos", "value", "reason") \
+                .write.mode("append").parquet(f"{quarantine}/epoch={epoch}")
+        finally:
+            p.unpersist()
 
     table.create()
     writer = records.writeStream.outputMode("append").foreachBatch(write)
