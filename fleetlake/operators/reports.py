@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import strip_ws
@@ -157,3 +157,38 @@ def latest_review(reviews: DataFrame, roster: DataFrame) -> DataFrame:
             .select("driverId", "name", "reviews",
                     F.col("__latest.verdict").alias("verdict"),
                     F.col("__latest.reviewed_at").alias("reviewed_at")))
+
+
+def median_from_counts(counts: DataFrame, group: str, value: str, n: str = "n") -> DataFrame:
+    """Exact median per group from (group, value, count) rows with distinct values.
+
+    The middle positions of the sorted values are found on cumulative
+    counts; for an even total the two middle values are averaged.  The
+    window sees one row per distinct value of a group, not one per entry.
+    """
+    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    c = (counts.withColumn("__cum", F.sum(n).over(ordered))
+         .withColumn("__total", F.sum(n).over(Window.partitionBy(group))))
+    lo = F.floor((F.col("__total") + 1) / 2)
+    hi = F.floor(F.col("__total") / 2) + 1
+    return (c.groupBy(group)
+            .agg(F.min(F.when(F.col("__cum") >= lo, F.col(value))).alias("__lo"),
+                 F.min(F.when(F.col("__cum") >= hi, F.col(value))).alias("__hi"))
+            .select(group, ((F.col("__lo") + F.col("__hi")) / 2.0).alias("median")))
+
+
+def hours_outliers(timesheets: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Entries whose hours lie more than ``threshold`` median absolute deviations
+    from the driver's median hours (drivers with a MAD of 0 flag nothing)."""
+    rows = (timesheets.where(F.col("driverId").isNotNull() & F.col("hours_logged").isNotNull())
+            .select("driverId", "week", "hours_logged"))
+    counts = rows.groupBy("driverId", "hours_logged").agg(F.count(F.lit(1)).alias("n"))
+    med = median_from_counts(counts, "driverId", "hours_logged").withColumnRenamed("median", "med")
+    deviations = (counts.join(med, "driverId")
+                  .withColumn("dev", F.abs(F.col("hours_logged") - F.col("med")))
+                  .groupBy("driverId", "dev").agg(F.sum("n").alias("n")))
+    mad = median_from_counts(deviations, "driverId", "dev").withColumnRenamed("median", "mad")
+    stats = med.join(mad, "driverId")
+    return (rows.join(stats, "driverId")
+            .where((F.col("mad") > 0) & (F.abs(F.col("hours_logged") - F.col("med")) > threshold * F.col("mad")))
+            .select("driverId", "week", "hours_logged", "med", "mad"))

@@ -70,6 +70,11 @@ def driver_latest_review(spark: SparkSession, folder: str) -> DataFrame:
                                  tables.read(spark, folder, tables.ROSTER))
 
 
+def timesheet_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries whose hours lie far from the driver's usual hours (median and MAD)."""
+    return reports.hours_outliers(tables.read(spark, folder, tables.TIMESHEETS))
+
+
 # Reference SQL (DuckDB dialect) over the source tables, stating what each job returns.
 
 DRIVER_TOTALS_SQL = """
@@ -148,3 +153,13 @@ n AS (SELECT driverId, max(trim(name)) AS name FROM driver_roster GROUP BY drive
 SELECT c.driverId, n.name, c.reviews, v.verdict, v.reviewed_at
 FROM c LEFT JOIN v ON c.driverId = v.driverId AND v.rn = 1 LEFT JOIN n ON c.driverId = n.driverId
 """
+
+TIMESHEET_OUTLIERS_SQL = """
+WITH t AS (SELECT driverId, week, hours_logged FROM driver_timesheets
+           WHERE driverId IS NOT NULL AND hours_logged IS NOT NULL),
+m AS (SELECT driverId, median(hours_logged) AS med FROM t GROUP BY driverId),
+d AS (SELECT t.driverId, median(abs(t.hours_logged - m.med)) AS mad FROM t JOIN m USING (driverId) GROUP BY t.driverId)
+SELECT t.driverId, t.week, t.hours_logged, CAST(m.med AS DOUBLE) AS med, CAST(d.mad AS DOUBLE) AS mad
+FROM t JOIN m USING (driverId) JOIN d USING (driverId)
+WHERE d.mad > 0 AND abs(t.hours_logged - m.med) > 5 * d.mad
+"""

@@ -20,6 +20,7 @@ CASES = [
     ("orphan_timesheets", jobs.ORPHAN_TIMESHEETS_SQL),
     ("driver_roster_dedup", jobs.DRIVER_ROSTER_DEDUP_SQL),
     ("driver_latest_review", jobs.DRIVER_LATEST_REVIEW_SQL),
+    ("timesheet_outliers", jobs.TIMESHEET_OUTLIERS_SQL),
 ]
 
 
@@ -54,3 +55,10 @@ def test_totals_equal_before_and_after_join(spark, sf001):
             .groupBy("driverId", "name")
             .agg(F.sum("hours_logged").alias("HOURS_LOGGED"), F.sum("miles_logged").alias("MILES_LOGGED")))
     assert eager.exceptAll(lazy).count() == 0 and lazy.exceptAll(eager).count() == 0
+
+
+def test_median_from_counts_even_and_odd(spark):
+    counts = spark.createDataFrame([(1, 1, 1), (1, 2, 1), (1, 10, 2), (2, 3, 3), (2, 8, 1)],
+                                   "g int, v int, n long")
+    got = {r.g: r.median for r in reports.median_from_counts(counts, "g", "v").collect()}
+    assert got == {1: 6.0, 2: 3.0}
