@@ -138,3 +138,18 @@ def test_upserts_equal_dict_model(spark, tmp_path_factory, batches):
             elif v is not None:
                 model[k] = v
     assert {r.k: r.v for r in table.scan().collect()} == model
+
+
+def test_compacted_table_answers_like_the_original(spark, sf001, tmp_dir):
+    table = jobs.load_batches(spark, sf001, f"{tmp_dir}/orig")
+    compact = table.compact(f"{tmp_dir}/compact")
+    assert compact.batches() == [1]
+    for parts in ({"driverId": 7}, {"driverId": 7, "truckId": 13}):
+        a, b = table.lookup(**parts), compact.lookup(**parts)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    extra = jobs.keyed_rows(spark.read.parquet(f"{sf001}/truck_events_extra.parquet")) \
+        .withColumn("eventType", F.lit("later"))
+    table.write_batch(extra)
+    compact.write_batch(extra)
+    a, b = table.scan(), compact.scan()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fleetlake.functions.payload import parse_event_payload
 from fleetlake.plans import stream_jobs as jobs
 from fleetlake.sources.topic import read_topic_files
 from tests import reference_topic as ref
@@ -176,3 +177,32 @@ def test_keyed_upsert_independent_of_batching(spark, sf001, tmp_dir):
 def test_latest_start_skips_stored_records(spark, sf001, tmp_dir):
     got = jobs.topic_subscribe(spark, sf001, starting="latest", work=f"{tmp_dir}/latest")
     assert got.count() == 0
+
+
+def test_archive_hand_made_payloads(spark, tmp_dir):
+    # Made-up topic records covering each payload shape the archive must keep.
+    payloads = [b"a,b", b'{"k":1}', None, b"", b"\xffA"]
+    base = dt.datetime(2026, 1, 5)
+    table = pa.table({
+        "topic": ["fleet-driver-events"] * 5, "part": pa.array([0] * 5, pa.int32()),
+        "pos": pa.array(range(5), pa.int64()), "key": pa.array([b"7"] * 5, pa.binary()),
+        "value": pa.array(payloads, pa.binary()),
+        "msg_time": pa.array([base] * 5, pa.timestamp("us", tz="UTC")),
+        "msg_time_type": pa.array([0] * 5, pa.int32())})
+    landing = f"{tmp_dir}/topic"
+    os.makedirs(landing)
+    pq.write_table(table, f"{landing}/event_messages.parquet")
+    work = f"{tmp_dir}/work"
+    got = sorted((r.value is None, r.value or "") for r in jobs.topic_archive_job(spark, landing, work=work).collect())
+    assert got == sorted([(False, "a,b"), (False, '{"k":1}'), (True, ""), (False, ""), (False, "�A")])
+    lines = sorted(line.strip() for name in os.listdir(f"{work}/archive") if name.endswith(".json")
+                   for line in open(f"{work}/archive/{name}", encoding="utf-8"))
+    assert lines == sorted(['{"value":"a,b"}', '{"value":"{\\"k\\":1}"}', "{}", '{"value":""}', '{"value":"�A"}'])
+    # One more record, then a restart on the same checkpoint: six lines in all.
+    more = table.slice(0, 1).set_column(2, "pos", pa.array([5], pa.int64()))
+    pq.write_table(more, f"{landing}/event_messages-2.parquet")
+    assert jobs.topic_archive_job(spark, landing, work=work).count() == 6
+    checked = parse_event_payload(spark.createDataFrame([(p,) for p in payloads], "value binary"))
+    reasons = {None if r.value is None else bytes(r.value): r.reason for r in checked.collect()}
+    assert reasons[None] == "null_value" and reasons[b""] == "empty"
+    assert reasons[b"\xffA"] == "not_utf8" and reasons[b"a,b"] == "field_count"

@@ -66,3 +66,19 @@ def test_folder_listing_rules(spark, tmp_dir):
     with pytest.raises(ValueError):
         list_csv_tables(spark, folder)
     assert table_name_for_file("Extra Driver.v2.csv") == "extra_driver_v2"
+
+
+def test_event_table_prunes_partitions(spark, sf001, tmp_dir):
+    from fleetlake.sources import tables
+    db = "events_by_day"
+    wh.ensure_database(spark, db, f"{tmp_dir}/{db}")
+    rows = spark.read.parquet(f"{sf001}/truck_events.parquet").limit(500)
+    from pyspark.sql import functions as F
+    tagged = rows.withColumns({"batch": F.lit("base"), "event_date": F.to_date("eventTime")})
+    wh.load_table(tagged, db, "events", location=f"{tmp_dir}/events", partition_by=["event_date"])
+    one_day = wh.read_table(spark, db, "events").where(F.col("event_date") == F.lit("2026-01-06").cast("date"))
+    plan = one_day._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan
+    files = one_day.inputFiles()
+    assert files and all("event_date=2026-01-06" in f for f in files)
+    assert tables.EVENT_COLUMNS[0] == "eventId"
