@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from fleetlake.functions.payload import PAYLOAD_FIELDS
 from fleetlake.operators.events import with_row_key
 from fleetlake.operators.keyed import KeyedTable
-from fleetlake.operators.sequences import sessionize
 from fleetlake.session import scratch_path
 from fleetlake.sources import tables
 from fleetlake.sources.topic import EVENT_TOPIC, ENVELOPE_SCHEMA, read_topic_files
 from fleetlake.streaming import events as sev
+from fleetlake.streaming.sessions import OUTPUT_SCHEMA as SESSION_UPDATE_SCHEMA
+from fleetlake.streaming.sessions import current_sessions, session_updates
 from fleetlake.streaming.sinks import (append_files, archive_json, finish, latest_per_key, read_epochs,
                                        start, to_epoch_table)
 
@@ -174,17 +175,14 @@ def stream_session_windows(spark: SparkSession, folder: str, work: str | None =
                            gap_seconds: int = 30 * 60) -> DataFrame:
     """Driver sessions from the topic, closing after thirty minutes without events.
 
-    The stream appends each on-time event (driver, id, time) exactly once to
-    a file sink; sessions are then cut over the accumulated events with the
-    skew-safe ordered scan, so their boundaries are final however the stream
-    was batched and however late within the on-time limit an event came.
+    On-time events feed a stateful session operator whose per-micro-batch
+    updates (new, grown and merged-away sessions) go to an epoch table; the
+    newest version of each session is the answer, whatever the batching.
     """
     w = _work(spark, "session-windows", work)
-    feed = sev.on_time_events(_valid(spark, folder)).where(F.col("driverId").isNotNull()) \
-        .select("driverId", "eventId", "eventTime")
-    finish(append_files(feed, f"{w}/events", f"{w}/checkpoint"))
-    stored = spark.read.schema("driverId bigint, eventId bigint, eventTime timestamp").parquet(f"{w}/events")
-    return sessionize(stored.distinct(), "driverId", F.col("eventTime"), gap_seconds)
+    feed = sev.on_time_events(_valid(spark, folder)).select("driverId", "eventId", "eventTime")
+    finish(to_epoch_table(session_updates(feed, gap_seconds), f"{w}/sessions", f"{w}/checkpoint"))
+    return current_sessions(read_epochs(spark, f"{w}/sessions", SESSION_UPDATE_SCHEMA))
 
 
 STREAM_SEQUENCE = (("msg_time", "timestamp"), ("part", "int"), ("pos", "bigint"))

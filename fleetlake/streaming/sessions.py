@@ -1,0 +1,97 @@
+"""Incremental driver sessions on a stream, with ``applyInPandasWithState``.
+
+Each driver's open sessions live in the state store.  Every micro-batch
+merges the driver's new event times into them (a session ends when the next
+event is more than the gap later) and emits each session that is new or
+changed, plus a deletion for each session that disappeared because a late
+event joined it to another.  Written into an epoch table, the newest row
+per (driver, session start) that is not a deletion is the session list.
+
+Sessions that end more than the gap before the watermark can no longer
+change (later events are at least at the watermark) and are dropped from
+state, so state holds only recent sessions.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+MICROS = 1_000_000
+
+OUTPUT_SCHEMA = "driverId long, session_start long, session_end long, n_events long, deleted boolean"
+STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>"
+
+
+def merge_sessions(starts, ends, counts, times, gap_us: int):
+    """Merge stored sessions with new event times; returns sorted (starts, ends, counts)."""
+    s = np.concatenate([np.asarray(starts, dtype=np.int64), times])
+    e = np.concatenate([np.asarray(ends, dtype=np.int64), times])
+    c = np.concatenate([np.asarray(counts, dtype=np.int64), np.ones(len(times), dtype=np.int64)])
+    order = np.lexsort((e, s))
+    s, e, c = s[order], e[order], c[order]
+    out_s, out_e, out_c = [], [], []
+    for a, b, n in zip(s.tolist(), e.tolist(), c.tolist()):
+        if out_s and a - out_e[-1] <= gap_us:
+            out_e[-1] = max(out_e[-1], b)
+            out_c[-1] += n
+        else:
+            out_s.append(int(a))
+            out_e.append(int(b))
+            out_c.append(int(n))
+    return out_s, out_e, out_c
+
+
+def _updater(gap_us: int):
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        driver = int(key[0])
+        if state.hasTimedOut:
+            state.remove()
+            return
+        old_s, old_e, old_c = ([int(v) for v in x] for x in state.get) if state.exists else ([], [], [])
+        times = np.concatenate([b["t"].to_numpy(dtype=np.int64) for b in batches] or [np.array([], np.int64)])
+        new_s, new_e, new_c = merge_sessions(old_s, old_e, old_c, times, gap_us)
+        before = dict(zip(old_s, zip(old_e, old_c)))
+        rows = [(driver, a, b, n, False) for a, b, n in zip(new_s, new_e, new_c) if before.get(a) != (b, n)]
+        kept = set(new_s)
+        rows += [(driver, a, b, n, True) for a, (b, n) in before.items() if a not in kept]
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        live = [i for i, b in enumerate(new_e) if b + gap_us >= watermark_us]
+        if live:
+            state.update(([new_s[i] for i in live], [new_e[i] for i in live], [new_c[i] for i in live]))
+            state.setTimeoutTimestamp((max(new_e[i] for i in live) + gap_us) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if rows:
+            yield pd.DataFrame(rows, columns=["driverId", "session_start", "session_end", "n_events", "deleted"])
+    return update
+
+
+def session_updates(events: DataFrame, gap_seconds: int = 30 * 60, watermark: str = "1 day") -> DataFrame:
+    """Session upserts and deletions from a stream of (driverId, eventId, eventTime).
+
+    Repeats of one (driver, event id, time) count once; the watermark bounds
+    both the deduplication state and how late an event may arrive.
+    """
+    rows = (events.where(F.col("driverId").isNotNull() & F.col("eventTime").isNotNull())
+            .withWatermark("eventTime", watermark)
+            .dropDuplicates(["driverId", "eventId", "eventTime"])
+            .select("driverId", "eventTime", F.unix_micros("eventTime").alias("t")))
+    return rows.groupBy("driverId").applyInPandasWithState(
+        _updater(gap_seconds * MICROS), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+        GroupStateTimeout.EventTimeTimeout)
+
+
+def current_sessions(updates: DataFrame) -> DataFrame:
+    """The session list from an epoch table of session updates."""
+    latest = (updates.groupBy("driverId", "session_start")
+              .agg(F.max_by(F.struct("session_end", "n_events", "deleted"), F.col("epoch")).alias("__s")))
+    return (latest.where(~F.col("__s.deleted"))
+            .select("driverId", F.timestamp_micros("session_start").alias("session_start"),
+                    F.timestamp_micros("__s.session_end").alias("session_end"),
+                    F.col("__s.n_events").alias("n_events")))

@@ -206,3 +206,19 @@ def test_archive_hand_made_payloads(spark, tmp_dir):
     reasons = {None if r.value is None else bytes(r.value): r.reason for r in checked.collect()}
     assert reasons[None] == "null_value" and reasons[b""] == "empty"
     assert reasons[b"\xffA"] == "not_utf8" and reasons[b"a,b"] == "field_count"
+
+
+def test_sessions_independent_of_batching(spark, sf001, model, tmp_dir):
+    landing = f"{tmp_dir}/landing"
+    _split_topic(sf001, landing, 6)
+    for i, name in enumerate(sorted(os.listdir(landing))):
+        os.utime(f"{landing}/{name}", (1_000_000 + i, 1_000_000 + i))
+    from fleetlake.streaming import events as sev
+    from fleetlake.streaming.sessions import OUTPUT_SCHEMA, current_sessions, session_updates
+    from fleetlake.streaming.sinks import finish, read_epochs, to_epoch_table
+    feed = sev.on_time_events(sev.valid_events(read_topic_files(spark, landing, max_files_per_trigger=1)))
+    finish(to_epoch_table(session_updates(feed.select("driverId", "eventId", "eventTime")),
+                          f"{tmp_dir}/s", f"{tmp_dir}/ck"))
+    many = current_sessions(read_epochs(spark, f"{tmp_dir}/s", OUTPUT_SCHEMA))
+    one = jobs.stream_session_windows(spark, sf001)
+    assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0
