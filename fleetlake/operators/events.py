@@ -18,9 +18,6 @@ from fleetlake.functions.columns import (canonical_event_type, comparable_name,
 from fleetlake.functions.timefmt import utc_date, utc_hour, utc_text
 from fleetlake.operators.reports import roster_ids
 
-KEY_PARTS = ("driverId", "truckId", "eventId", "eventTime")
-
-
 def with_row_key(df: DataFrame, name: str = "rowkeyid", time_column: str = "eventTime") -> DataFrame:
     """Cast the event time to its key text in place and add the composite row key
     ``driverId|truckId|eventId|time``; NULL when any part is NULL."""

@@ -31,6 +31,11 @@ VALID_SCHEMA = ("part int, pos bigint, msg_time timestamp, eventId bigint, drive
 REJECTED_SCHEMA = "part int, pos bigint, value binary, reason string"
 
 
+def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
+    """Records a parse job rejected, with their raw payload and reason."""
+    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{work.rstrip('/')}/quarantine")
+
+
 def _work(spark: SparkSession, label: str, work: str | None) -> str:
     return (work or scratch_path(spark, label)).rstrip("/")
 

@@ -20,8 +20,28 @@ ENVELOPE = ["topic", "part", "pos", "key", "value", "msg_time", "msg_time_type"]
 EVENT_TOPIC = "fleet-driver-events"
 
 
+def topic_options(servers: str, topic: str, starting_offsets: str = "earliest",
+                  fail_on_data_loss: bool = True, max_offsets_per_trigger: int | None = None,
+                  min_partitions: int | None = None) -> dict[str, str]:
+    """Kafka source options for one topic.
+
+    ``max_offsets_per_trigger`` caps a micro-batch, so a catch-up after a
+    long stop runs as many bounded batches instead of one huge one.
+    ``min_partitions`` splits busy Kafka partitions over more Spark tasks,
+    which spreads the payload parsing without a shuffle.
+    """
+    opts = {"kafka.bootstrap.servers": servers, "subscribe": topic,
+            "startingOffsets": starting_offsets, "failOnDataLoss": str(fail_on_data_loss).lower()}
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
+    return opts
+
+
 def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest",
-               fail_on_data_loss: bool = True, options: dict[str, str] | None = None) -> DataFrame:
+               fail_on_data_loss: bool = True, max_offsets_per_trigger: int | None = None,
+               min_partitions: int | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to one Kafka topic and return its records with the envelope columns.
 
     ``starting_offsets`` is ``earliest``, ``latest`` or Kafka's JSON offsets;
@@ -30,11 +50,10 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
     whose offsets were deleted by retention stops instead of skipping data.
     Needs the Spark Kafka connector on the classpath.
     """
-    reader = (spark.readStream.format("kafka")
-              .option("kafka.bootstrap.servers", servers)
-              .option("subscribe", topic)
-              .option("startingOffsets", starting_offsets)
-              .option("failOnDataLoss", str(fail_on_data_loss).lower()))
+    reader = spark.readStream.format("kafka")
+    for k, v in topic_options(servers, topic, starting_offsets, fail_on_data_loss,
+                              max_offsets_per_trigger, min_partitions).items():
+        reader = reader.option(k, v)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     return reader.load().select(

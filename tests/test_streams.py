@@ -222,3 +222,22 @@ def test_sessions_independent_of_batching(spark, sf001, model, tmp_dir):
     many = current_sessions(read_epochs(spark, f"{tmp_dir}/s", OUTPUT_SCHEMA))
     one = jobs.stream_session_windows(spark, sf001)
     assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0
+
+
+def test_parse_and_quarantine_on_odd_rows(spark, odd, tmp_dir):
+    records = ref.records(odd)
+    valid = {(e["part"], e["pos"]) for e in ref.valid_events(odd)}
+    work = f"{tmp_dir}/parse"
+    got = {(r.part, r.pos) for r in jobs.stream_parse_payload(spark, odd, work=work).collect()}
+    assert got == valid
+    rejected = {(r.part, r.pos): r.reason for r in jobs.read_quarantine(spark, work).collect()}
+    want = {(r["part"], r["pos"]): ref.parse(r["value"])[0] for r in records}
+    assert rejected == {k: v for k, v in want.items() if v is not None}
+
+
+def test_kafka_options():
+    from fleetlake.sources.topic import topic_options
+    opts = topic_options("broker:9092", "fleet-driver-events", "latest", True, 100000, 64)
+    assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "fleet-driver-events",
+                    "startingOffsets": "latest", "failOnDataLoss": "true",
+                    "maxOffsetsPerTrigger": "100000", "minPartitions": "64"}
