@@ -37,13 +37,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     for _ in range(max_rounds):
         offers = (links.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "offer"), "b")
                   .groupBy("a").agg(F.min("offer").alias("offer")))
+        # Labels only decrease, so a round changed something exactly when some
+        # offer undercut a label; the flag is computed in the same pass.
         updated = (labels.join(offers.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least("label", "offer").alias("label"))
+                   .select("node", F.least("label", "offer").alias("label"),
+                           F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("__changed"))
                    .checkpoint())
-        changed = (updated.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = updated
-        if changed == 0:
+        labels = updated.select("node", "label")
+        if updated.where("__changed").limit(1).count() == 0:
             return labels.withColumnRenamed("label", "component")
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
