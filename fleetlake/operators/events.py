@@ -259,3 +259,29 @@ def stratified_sample(events: DataFrame, dangerous_fraction: float = 0.1,
     return (distinct.where(t.isNotNull())
             .where(uniform_from_hash([F.col(c) for c in events.columns], seed) < p)
             .select(*events.columns))
+
+
+def weekly_risk(roster: DataFrame, events: DataFrame, timesheets: DataFrame,
+                span_start_epoch: int, weeks: int = 13) -> DataFrame:
+    """Per roster driver and week of the span: dangerous events (copies once), plausible
+    miles logged for that week, and dangerous events per thousand miles.
+
+    Only (driver, week) pairs with miles above 0 appear.  Weeks of events are
+    counted from ``span_start_epoch`` (seconds), seven days each.
+    """
+    week_of_event = (F.floor((F.unix_seconds("eventTime") - F.lit(span_start_epoch)) / F.lit(7 * 86400)) + 1)
+    danger = (events.distinct()
+              .where(F.col("driverId").isNotNull() & F.col("eventTime").isNotNull() & is_dangerous(F.col("eventType")))
+              .select("driverId", week_of_event.cast("int").alias("week"))
+              .where(F.col("week").between(1, weeks))
+              .groupBy("driverId", "week").agg(F.count(F.lit(1)).alias("dangerous")))
+    miles = (timesheets.distinct()
+             .where(F.col("driverId").isNotNull() & F.col("week").between(1, weeks)
+                    & F.col("miles_logged").between(0, 10000))
+             .groupBy("driverId", "week").agg(F.sum("miles_logged").cast("bigint").alias("miles"))
+             .where(F.col("miles") > 0))
+    return (roster_ids(roster).join(miles, "driverId")
+            .join(danger, ["driverId", "week"], "left")
+            .select("driverId", "week",
+                    F.coalesce(F.col("dangerous"), F.lit(0)).cast("bigint").alias("dangerous"), "miles")
+            .withColumn("rate", F.lit(1000.0) * F.col("dangerous") / F.col("miles")))

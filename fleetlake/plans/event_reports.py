@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.operators import events as ev
 from fleetlake.operators import sequences as seq
+from fleetlake.operators.reports import SPAN_START
 from fleetlake.session import scratch_path
 from fleetlake.sources import tables
 from fleetlake.sources.quarantine import write_split
@@ -127,6 +130,14 @@ def event_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
     return seq.gap_stats(_events(spark, folder))
 
 
+def driver_weekly_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Dangerous events per thousand plausible miles for each roster driver and week,
+    to follow whether a driver's risk falls or rises over the span."""
+    start = int(dt.datetime(SPAN_START.year, SPAN_START.month, SPAN_START.day, tzinfo=dt.timezone.utc).timestamp())
+    return ev.weekly_risk(tables.read(spark, folder, tables.ROSTER), _events(spark, folder),
+                          tables.read(spark, folder, tables.TIMESHEETS), start)
+
+
 # Reference SQL (DuckDB dialect) over the source tables.
 
 CANONICAL_TYPE_SQL = """CASE lower(trim(eventType))
@@ -304,3 +315,20 @@ s AS (SELECT driverId, eventTime,
 SELECT driverId, min(eventTime) AS session_start, max(eventTime) AS session_end, count(*) AS n_events
 FROM s GROUP BY driverId, sid
 """
+
+DRIVER_WEEKLY_RISK_TREND_SQL = f"""
+WITH d AS (SELECT driverId,
+                  CAST(floor((epoch(eventTime) - epoch(TIMESTAMPTZ '2026-01-05 00:00:00+00')) / 604800) + 1 AS INTEGER) AS week,
+                  count(*) AS dangerous
+           FROM (SELECT DISTINCT * FROM truck_events)
+           WHERE driverId IS NOT NULL AND eventTime IS NOT NULL AND {DANGEROUS_SQL}
+           GROUP BY 1, 2),
+m AS (SELECT driverId, week, CAST(sum(miles_logged) AS BIGINT) AS miles
+      FROM (SELECT DISTINCT * FROM driver_timesheets)
+      WHERE driverId IS NOT NULL AND week BETWEEN 1 AND 13 AND miles_logged BETWEEN 0 AND 10000
+      GROUP BY 1, 2 HAVING sum(miles_logged) > 0),
+r AS (SELECT DISTINCT driverId FROM driver_roster)
+SELECT m.driverId, m.week, CAST(coalesce(d.dangerous, 0) AS BIGINT) AS dangerous, m.miles,
+       1000.0 * coalesce(d.dangerous, 0) / m.miles AS rate
+FROM m JOIN r ON m.driverId = r.driverId LEFT JOIN d ON m.driverId = d.driverId AND m.week = d.week
+"""

@@ -26,6 +26,7 @@ CASES = [
     ("duplicate_key_report", jobs.DUPLICATE_KEY_REPORT_SQL),
     ("event_dedup", jobs.EVENT_DEDUP_SQL),
     ("event_batch_validation", jobs.EVENT_BATCH_VALIDATION_SQL),
+    ("driver_weekly_risk_trend", jobs.DRIVER_WEEKLY_RISK_TREND_SQL),
 ]
 
 
