@@ -22,14 +22,18 @@ MODULES = (driver_reports, event_reports, keyed_jobs, warehouse_jobs, graph_jobs
 
 
 def jobs() -> dict:
-    """Every public function of the plan modules that takes (spark, folder)."""
+    """Every public plan function that takes (spark, folder), needs nothing else,
+    and returns a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "folder"]:
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            if ([p.name for p in params[:2]] == ["spark", "folder"]
+                    and all(p.default is not inspect.Parameter.empty for p in params[2:])
+                    and sig.return_annotation in ("DataFrame", "DataFrame | None")):
                 found[name] = fn
     return found
 
