@@ -75,7 +75,7 @@ def timesheet_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hours_outliers(tables.read(spark, folder, tables.TIMESHEETS))
 
 
-# Reference SQL (DuckDB dialect) over the source tables, stating what each job returns.
+# Expected results as SQL (DuckDB dialect) over the source tables, one statement per job.
 
 DRIVER_TOTALS_SQL = """
 SELECT r.driverId, r.name,

@@ -14,7 +14,7 @@ from fleetlake.session import scratch_path
 from fleetlake.sources import tables
 from fleetlake.sources.quarantine import write_split
 
-# Route renamed by default, from the original job's example.
+# Name a renamed route gets by default.
 DEFAULT_NEW_ROUTE = "Los Angeles to Santa Clara"
 
 
@@ -138,7 +138,7 @@ def driver_weekly_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
                           tables.read(spark, folder, tables.TIMESHEETS), start)
 
 
-# Reference SQL (DuckDB dialect) over the source tables.
+# Expected results as SQL (DuckDB dialect) over the source tables.
 
 CANONICAL_TYPE_SQL = """CASE lower(trim(eventType))
   WHEN 'normal' THEN 'Normal' WHEN 'overspeed' THEN 'Overspeed'

@@ -181,7 +181,7 @@ def keyed_event_job(spark: SparkSession, csv_folder: str, table_path: str,
     return table.scan()
 
 
-# Reference SQL (DuckDB dialect).  The expected table state is stated without
+# Expected results as SQL (DuckDB dialect).  The table state is stated without
 # any merge logic: each batch keyed and deduplicated, conflicting keys
 # dropped, then the extra batch's non-NULL cells over the base batch's.
 

@@ -1,4 +1,4 @@
-"""Comparison helpers: run reference SQL in DuckDB and compare row multisets."""
+"""Comparison helpers: run expected-result SQL in DuckDB and compare row multisets."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Driver and timesheet reports against reference SQL, plus hand-made edge cases."""
+"""Driver and timesheet reports against expected-result SQL, plus hand-made edge cases."""
 
 from __future__ import annotations
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_expected_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql)
 

@@ -1,4 +1,4 @@
-"""Event analytics against reference SQL, and laws for the approximate and sampled ones."""
+"""Event analytics against expected-result SQL, and laws for the approximate and sampled ones."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_expected_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql)
 

@@ -1,4 +1,4 @@
-"""Graph jobs against recursive reference SQL and hand-made graphs."""
+"""Graph jobs against recursive expected-result SQL and hand-made graphs."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf0001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_expected_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql)
 

@@ -1,4 +1,4 @@
-"""Keyed event table: reference SQL at scale, hand-made cases and a dict-model property."""
+"""Keyed event table: expected-result SQL at scale, hand-made cases and a dict-model property."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_expected_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql)
 
@@ -58,7 +58,7 @@ def test_hand_made_job(spark, tmp_dir):
     table = KeyedTable(spark, f"{tmp_dir}/t").create()
     table.write_batch(jobs.keyed_rows(_events(spark, BASE)))
     table.write_batch(jobs.keyed_rows(_events(spark, EXTRA)))
-    # The original lookup names driver, event and time but no truck; it is a prefix plus columns.
+    # A lookup by driver, event and time without the truck is a key prefix plus column tests.
     hit = table.lookup(driverId=78, eventId=1, eventTime="2016-09-23 03:25:03.567")
     assert [r.rowkeyid for r in hit.collect()] == ["78|14|1|2016-09-23 03:25:03.567"]
     jobs.rename_driver_route(table, 78, "Santa Clara to San Diego", "Los Angeles to Santa Clara")

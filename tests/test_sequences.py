@@ -1,4 +1,4 @@
-"""Sessions, streaks and gaps: reference SQL, plus forced splitting of one driver over many tasks."""
+"""Sessions, streaks and gaps: expected-result SQL, plus forced splitting of one driver over many tasks."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, sql):
+def test_matches_expected_sql(spark, request, which, name, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql)
 

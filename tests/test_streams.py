@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.payload import parse_event_payload
 from fleetlake.plans import stream_jobs as jobs
 from fleetlake.sources.topic import read_topic_files
-from tests import reference_topic as ref
+from tests import topic_model as ref
 from tests.helpers import assert_same_rows, rows_of
 
 

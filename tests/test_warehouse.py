@@ -1,4 +1,4 @@
-"""Warehouse loads: reference SQL, registration over existing files, overwrite in place."""
+"""Warehouse loads: expected-result SQL, registration over existing files, overwrite in place."""
 
 from __future__ import annotations
 
@@ -22,7 +22,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql):
+def test_matches_expected_sql(spark, sf001, name, sql):
     assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql)
 
 
