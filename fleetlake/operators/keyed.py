@@ -195,10 +195,11 @@ class KeyedTable:
         return self
 
     def batches(self) -> list[int]:
+        """Numbers of the finished batches (those whose write committed)."""
         out = []
-        for e in fs.list_dir(self.spark, self.path):
-            m = _BATCH_DIR.match(e.name)
-            if e.is_dir and m and fs.exists(self.spark, f"{e.path}/_SUCCESS"):
+        for marker in fs.glob(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS"):
+            m = _BATCH_DIR.match(marker.rsplit("/", 2)[-2])
+            if m:
                 out.append(int(m.group(1)))
         return sorted(out)
 

@@ -36,6 +36,12 @@ def ranged(df: DataFrame, key: str, order: Sequence[str], partitions: int | None
             .withColumn("__part", F.spark_partition_id()))
 
 
+def _tiebreak(columns: Sequence[str]) -> Column:
+    """A hash of the whole row, appended to the range key so that even many
+    events of one driver at the same instant can be split over tasks."""
+    return F.xxhash64(*[F.col(f"`{c}`") for c in columns]).alias("tb")
+
+
 def _key_runs(k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end offsets of runs of equal keys in a sorted array."""
     starts = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
@@ -92,8 +98,9 @@ def gap_stats(events: DataFrame) -> DataFrame:
     """Per driver with two or more events: the shortest, longest and mean gap in seconds."""
     rows = (events.distinct()
             .where(F.col("driverId").isNotNull() & F.col("eventTime").isNotNull())
-            .select(F.col("driverId").alias("k"), F.unix_micros("eventTime").alias("t")))
-    pieces = ranged(rows, "k", ["t"]).mapInPandas(_gap_pieces, GAP_PIECE_SCHEMA)
+            .select(F.col("driverId").alias("k"), F.unix_micros("eventTime").alias("t"),
+                    _tiebreak(events.columns)))
+    pieces = ranged(rows, "k", ["t", "tb"]).mapInPandas(_gap_pieces, GAP_PIECE_SCHEMA)
     w = Window.partitionBy("k").orderBy("part")
     stitched = pieces.withColumn("__edge", F.col("first") - F.lag("last").over(w))
     return (stitched.groupBy("k")
@@ -237,8 +244,8 @@ def sessionize(rows: DataFrame, key: str, time: Column, gap_seconds: int = 30 *
     of each stretch are merged with their neighbours in a small second step.
     """
     gap_us = gap_seconds * MICROS_PER_SECOND
-    base = rows.select(F.col(key).alias("k"), F.unix_micros(time).alias("t"))
-    pieces = ranged(base, "k", ["t"]).mapInPandas(_session_pieces(gap_us), SESSION_PIECE_SCHEMA)
+    base = rows.select(F.col(key).alias("k"), F.unix_micros(time).alias("t"), _tiebreak(rows.columns))
+    pieces = ranged(base, "k", ["t", "tb"]).mapInPandas(_session_pieces(gap_us), SESSION_PIECE_SCHEMA)
     interior = pieces.where(~F.col("is_first") & ~F.col("is_last")).select("k", "start", "end", "n")
     w = Window.partitionBy("k").orderBy("start", "part")
     edges = (pieces.where(F.col("is_first") | F.col("is_last"))

@@ -65,3 +65,10 @@ def touch(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     if not fs.exists(hpath):
         fs.create(hpath, False).close()
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, in one listing call."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = fs.globStatus(hpath)
+    return sorted(s.getPath().toString() for s in found) if found is not None else []
