@@ -3,8 +3,9 @@
 Both iterate joins and aggregates until nothing changes.  Each round's
 result is checkpointed (written to the shared checkpoint folder), which cuts
 the growing lineage and keeps a lost executor from replaying all earlier
-rounds.  Rounds grow with the graph's diameter, not its size; each round is
-a join and an aggregate with map-side partial minima.
+rounds.  Each round is a few joins and aggregates with map-side partial
+minima; components need a number of rounds logarithmic in the component
+size, breadth-first distances one round per hop.
 """
 
 from __future__ import annotations
@@ -21,31 +22,41 @@ def undirected(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFram
     return e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
 
 
+def _star_state(links: DataFrame) -> DataFrame:
+    """Per node: its least neighbour and its number of neighbours."""
+    return links.groupBy("a").agg(F.min("b").alias("low"), F.count(F.lit(1)).alias("degree"))
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         max_rounds: int = 1000) -> DataFrame:
+                         max_rounds: int = 200) -> DataFrame:
     """(node, component) for every node on an edge; the component is the least
     node reachable from it (itself included).
 
-    Min-label propagation: every node repeatedly takes the least label among
-    itself and its neighbours.
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected
+    Components in MapReduce and Beyond", SoCC 2014) rewire each component into
+    a star around its least node in a number of rounds logarithmic in the
+    component size, whatever its shape.  The graph is a forest of such stars
+    once every node with a smaller neighbour has exactly one neighbour.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    links = undirected(edges, src, dst).checkpoint()
-    labels = (links.groupBy("a").agg(F.least(F.first("a"), F.min("b")).alias("label"))
-              .withColumnRenamed("a", "node").checkpoint())
+    links = undirected(edges, src, dst).where(F.col("a") != F.col("b")).checkpoint()
     for _ in range(max_rounds):
-        offers = (links.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "offer"), "b")
-                  .groupBy("a").agg(F.min("offer").alias("offer")))
-        # Labels only decrease, so a round changed something exactly when some
-        # offer undercut a label; the flag is computed in the same pass.
-        updated = (labels.join(offers.withColumnRenamed("a", "node"), "node", "left")
-                   .select("node", F.least("label", "offer").alias("label"),
-                           F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("__changed"))
-                   .checkpoint())
-        labels = updated.select("node", "label")
-        if updated.where("__changed").limit(1).count() == 0:
-            return labels.withColumnRenamed("label", "component")
+        state = _star_state(links)
+        settled = state.where((F.col("low") < F.col("a")) & (F.col("degree") > 1)).limit(1).count() == 0
+        if settled:
+            return state.select(F.col("a").alias("node"), F.least("a", "low").alias("component"))
+        # Large star: every larger neighbour of a node is linked to the node's least neighbour-or-self.
+        local_min = state.select("a", F.least("a", "low").alias("m"))
+        large = (links.where(F.col("b") > F.col("a")).join(local_min, "a")
+                 .select(F.col("b").alias("src"), F.col("m").alias("dst")))
+        large = undirected(large).checkpoint()
+        # Small star: a node and its smaller neighbours are linked to the least of them.
+        lower = large.where(F.col("b") < F.col("a"))
+        low_min = lower.groupBy("a").agg(F.min("b").alias("m"))
+        small = (lower.join(low_min, "a").select(F.col("b").alias("src"), F.col("m").alias("dst"))
+                 .unionByName(low_min.select(F.col("a").alias("src"), F.col("m").alias("dst"))))
+        links = undirected(small).where(F.col("a") != F.col("b")).checkpoint()
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
 

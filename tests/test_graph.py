@@ -29,3 +29,14 @@ def test_components_and_hops_on_a_chain(spark):
     hops = {r.node: r.hops for r in hop_distances(edges, 5).collect()}
     assert hops == {5: 0, 4: 1, 3: 2, 2: 3, 1: 4}
     assert hop_distances(edges, 99).count() == 0
+
+
+def test_long_chain_settles_in_few_rounds(spark):
+    n = 300
+    # Node ids shuffled along the chain so the least id sits in the middle.
+    order = list(range(n))
+    order = order[150:] + order[:150]
+    edges = spark.createDataFrame([(order[i], order[i + 1]) for i in range(n - 1)], "src long, dst long")
+    comp = connected_components(edges, max_rounds=20)
+    assert {r.component for r in comp.collect()} == {0}
+    assert comp.count() == n
