@@ -50,7 +50,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
         local_min = state.select("a", F.least("a", "low").alias("m"))
         large = (links.where(F.col("b") > F.col("a")).join(local_min, "a")
                  .select(F.col("b").alias("src"), F.col("m").alias("dst")))
-        large = undirected(large).checkpoint()
+        large = undirected(large)
         # Small star: a node and its smaller neighbours are linked to the least of them.
         lower = large.where(F.col("b") < F.col("a"))
         low_min = lower.groupBy("a").agg(F.min("b").alias("m"))
