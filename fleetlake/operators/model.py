@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import DANGEROUS_TYPES, canonical_event_type
@@ -59,16 +58,33 @@ def driver_features(events: DataFrame, timesheets: DataFrame) -> DataFrame:
         *[safe(f"n_{i}", "n_events").alias(f"share_{i}") for i in range(len(DANGEROUS_TYPES))])
 
 
-def train_and_score(features: DataFrame, labels: DataFrame, drivers: DataFrame,
-                    holdout_modulus: int = 5, reg: float = 0.01) -> DataFrame:
-    """Fit on labelled drivers outside the hold-out (driverId mod ``holdout_modulus`` = 0)
-    and score every driver in ``drivers`` with P(unsafe)."""
+def fit(features: DataFrame, labels: DataFrame, holdout_modulus: int = 5,
+        reg: float = 0.01) -> tuple[list[float], float]:
+    """Fit a logistic regression on labelled drivers outside the hold-out
+    (driverId mod ``holdout_modulus`` = 0); returns coefficients and intercept
+    on the original feature scale."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, regParam=reg,
                             elasticNetParam=0.0, standardization=True)
     train = (features.join(labels, "driverId")
              .where(F.pmod(F.col("driverId"), F.lit(holdout_modulus)) != 0))
-    model = Pipeline(stages=[assembler, lr]).fit(train)
+    model = Pipeline(stages=[assembler, lr]).fit(train).stages[-1]
+    return [float(c) for c in model.coefficients.toArray()], float(model.intercept)
+
+
+def probability(coefficients: list[float], intercept: float) -> Column:
+    """P(unsafe) as a built-in expression: the logistic of the linear margin."""
+    margin = F.lit(intercept)
+    for name, w in zip(FEATURES, coefficients):
+        margin = margin + F.lit(w) * F.col(name)
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
+
+
+def train_and_score(features: DataFrame, labels: DataFrame, drivers: DataFrame,
+                    holdout_modulus: int = 5, reg: float = 0.01) -> DataFrame:
+    """Fit on labelled drivers outside the hold-out and score every driver in
+    ``drivers`` with P(unsafe).  Scoring is a plain column expression, so it
+    runs in generated code without shipping the model to the tasks."""
+    coefficients, intercept = fit(features, labels, holdout_modulus, reg)
     everyone = drivers.select("driverId").distinct().join(features, "driverId", "left").na.fill(0.0, FEATURES)
-    return (model.transform(everyone)
-            .select("driverId", vector_to_array("probability")[1].alias("p_unsafe")))
+    return everyone.select("driverId", probability(coefficients, intercept).alias("p_unsafe"))
