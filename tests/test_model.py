@@ -27,3 +27,13 @@ def test_heldout_auc_and_shape(spark, sf001):
     assert value >= 0.62, value
     again = {r.driverId: r.p_unsafe for r in unsafe_driver_classifier(spark, folder).collect()}
     assert again == rows
+
+
+def test_scores_after_observed_metrics_in_the_same_session(spark, sf001):
+    from pyspark.sql import Observation
+    from pyspark.sql import functions as F
+    seen = Observation("rows")
+    spark.range(10).observe(seen, F.count(F.lit(1)).alias("n")).write.format("noop").mode("overwrite").save()
+    assert seen.get["n"] == 10
+    scores = unsafe_driver_classifier(spark, sf001)
+    assert scores.where("p_unsafe < 0 OR p_unsafe > 1").count() == 0
