@@ -170,12 +170,33 @@ def _streak_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([carry], columns=STREAK_COLUMNS)
 
 
-def _fold_streaks(pdf: pd.DataFrame) -> pd.DataFrame:
-    rows = pdf.sort_values("part").to_dict("records")
-    acc = rows[0]
-    for r in rows[1:]:
-        acc = _combine_streaks(acc, r)
-    return pd.DataFrame([{"driverId": acc["k"], "events": acc["n"], "longest_streak": acc["best"]}])
+def fold_streak_pieces(pieces: DataFrame) -> DataFrame:
+    """Combine per-stretch run summaries into each driver's longest run.
+
+    A run crossing stretch boundaries is the run carried out of the previous
+    stretch plus the leading run of the next.  The carried run is the
+    trailing run of the last stretch that is not entirely dangerous, plus the
+    lengths of the wholly dangerous stretches after it; window functions
+    over the (few) stretches of each driver compute it without Python.
+    """
+    w = Window.partitionBy("k").orderBy("part")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    full = F.col("prefix") == F.col("n")
+    grouped = pieces.withColumn("__g", F.sum(F.when(full, 0).otherwise(1)).over(upto))
+    in_group = Window.partitionBy("k", "__g").orderBy("part").rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)
+    carried = grouped.withColumn(
+        "__carry",
+        F.when(~full, F.col("suffix")).otherwise(
+            F.coalesce(F.first(F.when(~full, F.col("suffix")), ignorenulls=True).over(in_group), F.lit(0))
+            + F.sum(F.when(full, F.col("n")).otherwise(0)).over(in_group)))
+    crossing = F.lag("__carry").over(w) + F.col("prefix")
+    return (carried.withColumn("__cross", crossing)
+            .groupBy("k")
+            .agg(F.sum("n").alias("events"),
+                 F.max(F.greatest(F.col("best"), F.coalesce(F.col("__cross"), F.lit(0)))).alias("longest_streak"))
+            .select(F.col("k").alias("driverId"), F.col("events").cast("bigint").alias("events"),
+                    F.col("longest_streak").cast("bigint").alias("longest_streak")))
 
 
 def incident_streaks(events: DataFrame) -> DataFrame:
@@ -188,8 +209,7 @@ def incident_streaks(events: DataFrame) -> DataFrame:
                     F.col("eventId").alias("i"), F.col("eventType").alias("ty"),
                     (t != F.lit("Normal")).alias("bad")))
     pieces = ranged(rows, "k", ["t", "i", "ty"]).mapInPandas(_streak_pieces, STREAK_PIECE_SCHEMA)
-    # Each driver has at most a few pieces per range partition, so the fold is small.
-    return pieces.groupBy("k").applyInPandas(_fold_streaks, "driverId long, events long, longest_streak long")
+    return fold_streak_pieces(pieces)
 
 
 # -- sessions -------------------------------------------------------------------

@@ -79,3 +79,21 @@ def test_many_range_partitions_same_answer(spark, sf001, name, sql):
         assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, sql)
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_streak_fold_matches_a_sequential_fold(spark):
+    # Made-up pieces of one driver: (part, n, prefix, suffix, best).
+    import itertools
+    flags_by_part = [[1, 1], [1, 1, 1], [0, 1], [1], [1, 1, 0, 1, 1], [1, 1], [0], [1]]
+    rows = []
+    for part, flags in enumerate(flags_by_part):
+        n = len(flags)
+        prefix = next((i for i, f in enumerate(flags) if not f), n)
+        suffix = next((i for i, f in enumerate(reversed(flags)) if not f), n)
+        best = max((len(list(g)) for f, g in itertools.groupby(flags) if f), default=0)
+        rows.append((1, part, n, prefix, suffix, best))
+    pieces = spark.createDataFrame(rows, seq.STREAK_PIECE_SCHEMA)
+    got = seq.fold_streak_pieces(pieces).collect()[0]
+    all_flags = [f for flags in flags_by_part for f in flags]
+    want = max(len(list(g)) for f, g in itertools.groupby(all_flags) if f)
+    assert (got.events, got.longest_streak) == (len(all_flags), want)
