@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 OUTCOME = "outcome"
 
@@ -21,9 +22,11 @@ def write_split(checked: DataFrame, reason_column: str, out: str) -> DataFrame:
     return spark.read.schema(checked.schema).parquet(out).select(*checked.columns)
 
 
-def clean_rows(out: str, spark, schema) -> DataFrame:
+def clean_rows(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+    """Rows that passed every check, as written by ``write_split``."""
     return spark.read.schema(schema).parquet(f"{out}/{OUTCOME}=clean")
 
 
-def quarantined_rows(out: str, spark, schema) -> DataFrame:
+def quarantined_rows(spark: SparkSession, out: str, schema: StructType | str) -> DataFrame:
+    """Rows that broke a rule, with their reason, as written by ``write_split``."""
     return spark.read.schema(schema).parquet(f"{out}/{OUTCOME}=quarantine")

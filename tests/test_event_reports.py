@@ -89,3 +89,19 @@ def test_stratified_sample_laws(spark, sf001):
             continue
         p = 0.01 if ty == "normal" else 0.1
         assert abs(k_by.get(ty, 0) - n * p) <= 4 * math.sqrt(n * p * (1 - p)) + 2
+
+
+@pytest.mark.parametrize("name,sql", [c for c in CASES if c[0] in
+                                      ("event_row_keys", "hourly_event_profile", "daily_fleet_activity")],
+                         ids=["event_row_keys", "hourly_event_profile", "daily_fleet_activity"])
+def test_utc_answers_in_a_non_utc_session(spark, sf001, name, sql):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    from tests.helpers import duck
+    _, want = duck(sf001, sql)
+    from collections import Counter
+    assert Counter(tuple(r) for r in rows) == Counter(tuple(r) for r in want)
