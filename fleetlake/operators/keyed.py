@@ -412,13 +412,31 @@ class KeyedTable:
                 .select(key, "__cell.column", "__cell.old_value", "__cell.new_value", "__cell.change"))
 
     def compact(self, new_path: str) -> "KeyedTable":
-        """Rewrite the current state as the single batch of a new table at ``new_path``."""
+        """Rewrite the table as the single batch of a new table at ``new_path``.
+
+        A plain table keeps one row per key (its current state).  A table with
+        a sequence keeps, per key, only the rows that still supply the newest
+        value of some column, with their sequence, so later writes carrying
+        older sequence values resolve exactly as they would have before.
+        """
         target = KeyedTable(self.spark, new_path, self.mapping, self.key_parts, self.sep, self.sequence)
-        state = self.scan()
-        if self.sequence:
-            raise ValueError("compact a sequenced table by loading its scan into a plain table")
         target.create()
-        target._write_stored(self.mapping.to_stored(state), 1)
+        if not self.sequence:
+            target._write_stored(self.mapping.to_stored(self.scan()), 1)
+            return target
+        rows, _ = self._read_batches()
+        key = self.mapping.key
+        seq = [n for n, _ in self.sequence]
+        stamp = F.struct(*[F.col(n) for n in seq], F.col(BATCH))
+        names = self.mapping.names
+        newest = rows.groupBy(key).agg(
+            *[F.max(F.when(F.col(c).isNotNull(), stamp)).alias(f"__w{i}") for i, c in enumerate(names)])
+        supplies = None
+        for i, c in enumerate(names):
+            hit = F.col(c).isNotNull() & (stamp == F.col(f"__w{i}"))
+            supplies = hit if supplies is None else supplies | hit
+        kept = rows.join(newest, key).where(supplies).select(key, *names, *seq)
+        target._write_stored(self.mapping.to_stored(kept, [F.col(n) for n in seq]), 1)
         return target
 
 

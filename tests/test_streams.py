@@ -241,3 +241,30 @@ def test_kafka_options():
     assert opts == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "fleet-driver-events",
                     "startingOffsets": "latest", "failOnDataLoss": "true",
                     "maxOffsetsPerTrigger": "100000", "minPartitions": "64"}
+
+
+def test_compacting_a_stream_fed_table_keeps_its_answers(spark, sf001, tmp_dir):
+    table = jobs.stream_keyed_table(spark, f"{tmp_dir}/t")
+    source = read_topic_files(spark, sf001)
+    from fleetlake.streaming.sinks import finish
+    finish(jobs.upsert_topic(spark, source, table, f"{tmp_dir}/q", f"{tmp_dir}/ck"))
+    compact = table.compact(f"{tmp_dir}/c")
+    assert compact.batches() == [1]
+    a, b = table.scan(), compact.scan()
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    stored = spark.read.parquet(compact.batch_path(1)).count()
+    assert stored < spark.read.parquet(table.batch_path(1)).count()
+    # A late write whose records carry old broker times must not override newer cells.
+    from fleetlake.operators.events import with_row_key
+    from fleetlake.streaming import events as sev
+    old = with_row_key(sev.valid_events(spark.read.parquet(f"{sf001}/event_messages.parquet"))
+                       .where("driverId IS NOT NULL AND truckId IS NOT NULL AND eventTime IS NOT NULL")
+                       .withColumn("msg_time", F.col("msg_time") - F.expr("INTERVAL 3650 DAYS"))
+                       .withColumn("eventType", F.lit("stale")))
+    empty_before = {r.rowkeyid for r in table.scan().where("eventType IS NULL").collect()}
+    table.write_batch(old)
+    compact.write_batch(old)
+    a, b = table.scan(), compact.scan()
+    # Old records only fill cells that held no value.
+    assert {r.rowkeyid for r in a.where("eventType = 'stale'").collect()} <= empty_before
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
