@@ -41,6 +41,7 @@ def test_dedup_matches_sql(spark, sf001):
 def test_decode_and_json_archive(spark, sf001, model, tmp_dir):
     want = Counter(_decode(r["value"]) for r in model["records"])
     assert Counter(r.value for r in jobs.stream_decode_value(spark, sf001).collect()) == want
+    assert Counter(r.value for r in jobs.stream_json_sink(spark, sf001).collect()) == want
     work = f"{tmp_dir}/archive"
     got = jobs.topic_archive_job(spark, sf001, work=work)
     assert Counter(r.value for r in got.collect()) == want
