@@ -12,10 +12,12 @@ together afterwards.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ from fleetlake.functions.columns import canonical_event_type
 
 MICROS_PER_SECOND = 1_000_000
 
+# The pandas functions below run in executor Python workers.  Shipping this
+# module by value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def ranged(df: DataFrame, key: str, order: Sequence[str], partitions: int | None = None) -> DataFrame:
     """Rows range-partitioned and sorted by (key, *order), tagged with their partition index.
@@ -266,16 +272,21 @@ def sessionize(rows: DataFrame, key: str, time: Column, gap_seconds: int = 30 *
     gap_us = gap_seconds * MICROS_PER_SECOND
     base = rows.select(F.col(key).alias("k"), F.unix_micros(time).alias("t"), _tiebreak(rows.columns))
     pieces = ranged(base, "k", ["t", "tb"]).mapInPandas(_session_pieces(gap_us), SESSION_PIECE_SCHEMA)
-    interior = pieces.where(~F.col("is_first") & ~F.col("is_last")).select("k", "start", "end", "n")
-    w = Window.partitionBy("k").orderBy("start", "part")
-    edges = (pieces.where(F.col("is_first") | F.col("is_last"))
-             .withColumn("__new", F.coalesce(F.col("start") - F.lag("end").over(w) > gap_us, F.lit(True)))
-             .withColumn("__sid", F.sum(F.col("__new").cast("int")).over(
-                 w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-             .groupBy("k", "__sid")
-             .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
-             .drop("__sid"))
-    return (interior.unionByName(edges)
+    # Sessions inside a stretch are final; each keeps its own group.  The
+    # first and last session of every stretch (a few per driver and task) are
+    # windowed per driver and merged across stretches where the gap allows.
+    # One pass over the pieces, one shuffle keyed by driver and group.
+    edge = F.col("is_first") | F.col("is_last")
+    grouped = pieces.withColumn("__g", F.when(edge, F.lit(-1)).otherwise(F.col("part")))
+    w = Window.partitionBy("k", "__g").orderBy("start", "part")
+    new_session = F.coalesce(F.col("start") - F.lag("end").over(w) > gap_us, F.lit(True))
+    numbered = grouped.withColumn(
+        "__sid",
+        F.when(edge, F.sum(new_session.cast("long")).over(w.rowsBetween(Window.unboundedPreceding,
+                                                                         Window.currentRow)))
+         .otherwise(F.col("start")))
+    return (numbered.groupBy("k", "__g", "__sid")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n").alias("n"))
             .select(F.col("k").alias(key),
                     F.timestamp_micros("start").alias("session_start"),
                     F.timestamp_micros("end").alias("session_end"),

@@ -14,16 +14,22 @@ state, so state holds only recent sessions.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 MICROS = 1_000_000
 
+# The pandas functions below run in executor Python workers.  Shipping this
+# module by value lets them run where the package is not installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = "driverId long, session_start long, session_end long, n_events long, deleted boolean"
 STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>"
 
