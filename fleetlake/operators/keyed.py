@@ -309,7 +309,7 @@ class KeyedTable:
         stored = stored.withColumn(BATCH, F.col(BATCH).cast("int"))
         return self.mapping.from_stored(stored, [BATCH, *[n for n, _ in self.sequence]]), len(batches)
 
-    def _resolve(self, rows: DataFrame, n_batches: int, until: int | None = None) -> DataFrame:
+    def _resolve(self, rows: DataFrame, n_batches: int) -> DataFrame:
         key = self.mapping.key
         names = self.mapping.names
         if n_batches <= 1 and not self.sequence:
