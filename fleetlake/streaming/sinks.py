@@ -10,6 +10,7 @@ for the same epoch again, so the read result does not change.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,12 +72,51 @@ def to_epoch_table(updates: DataFrame, path: str, checkpoint: str, output_mode:
     return start(writer, checkpoint, None, available_now)
 
 
+BASE = "_base"
+_THROUGH = re.compile(r"^through=(\d+)$")
+
+
+def _latest_base(spark: SparkSession, path: str) -> int | None:
+    marks = fs.glob(spark, f"{path}/{BASE}/through=*/_SUCCESS")
+    found = [int(m.group(1)) for p in marks if (m := _THROUGH.match(p.rsplit("/", 2)[-2]))]
+    return max(found) if found else None
+
+
 def read_epochs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All rows of an epoch table with their epoch number (empty if none yet)."""
+    """All rows of an epoch table with their epoch number (empty if none yet).
+
+    If the table was compacted, the newest compacted base stands for every
+    epoch up to its own, and only later epoch folders are read (the epoch
+    filter prunes the others without listing their files' contents).
+    """
     full = f"{schema}, {EPOCH} bigint"
     if not fs.exists(spark, path):
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(path)
+    rows = spark.read.schema(full).parquet(path)
+    through = _latest_base(spark, path)
+    if through is None:
+        return rows
+    base = spark.read.schema(schema).parquet(f"{path}/{BASE}/through={through}") \
+        .withColumn(EPOCH, F.lit(through).cast("bigint"))
+    return base.unionByName(rows.where(F.col(EPOCH) > through))
+
+
+def compact_epochs(spark: SparkSession, path: str, schema: str,
+                   reduce: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write the reduced state of every epoch so far as a base under ``<path>/_base``.
+
+    ``reduce`` turns the rows of all epochs into the rows the table stands
+    for (for example the newest row per key).  Later reads start from the
+    base and read only newer epochs; the epoch folders themselves are kept.
+    Returns the last epoch the base covers, or None for an empty table.
+    """
+    rows = read_epochs(spark, path, schema)
+    top = rows.agg(F.max(EPOCH)).first()[0]
+    if top is None:
+        return None
+    reduce(rows.where(F.col(EPOCH) <= top)).select(*[c.split()[0] for c in schema.split(",")]) \
+        .write.parquet(f"{path}/{BASE}/through={top}")
+    return int(top)
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

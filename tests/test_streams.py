@@ -269,3 +269,23 @@ def test_compacting_a_stream_fed_table_keeps_its_answers(spark, sf001, tmp_dir):
     # Old records only fill cells that held no value.
     assert {r.rowkeyid for r in a.where("eventType = 'stale'").collect()} <= empty_before
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_compacted_epoch_table_reads_the_same(spark, sf001, tmp_dir):
+    from fleetlake.streaming.sinks import compact_epochs, latest_per_key, read_epochs, to_epoch_table
+    from fleetlake.streaming import events as sev
+    landing = f"{tmp_dir}/landing"
+    _split_topic(sf001, landing, 4)
+    for i, name in enumerate(sorted(os.listdir(landing))):
+        os.utime(f"{landing}/{name}", (1_000_000 + i, 1_000_000 + i))
+    schema = "driverId bigint, events bigint, dangerous bigint"
+
+    from fleetlake.streaming.sinks import finish
+    feed = sev.driver_counts(sev.valid_events(read_topic_files(spark, landing, max_files_per_trigger=1)))
+    finish(to_epoch_table(feed, f"{tmp_dir}/counts", f"{tmp_dir}/ck"))
+    before = latest_per_key(read_epochs(spark, f"{tmp_dir}/counts", schema), ["driverId"])
+    through = compact_epochs(spark, f"{tmp_dir}/counts", schema, lambda r: latest_per_key(r, ["driverId"]))
+    assert through == 3
+    after = latest_per_key(read_epochs(spark, f"{tmp_dir}/counts", schema), ["driverId"])
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
+    assert jobs.stream_driver_counts(spark, sf001).exceptAll(after).count() == 0
