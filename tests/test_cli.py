@@ -1,7 +1,9 @@
-"""The command-line runner lists jobs and writes a job's result."""
+"""The command-line runner lists jobs, runs a job, and runs the standing jobs."""
 
 from __future__ import annotations
 
+import os
+
 import pyarrow.parquet as pq
 
 from fleetlake.__main__ import jobs, main
@@ -16,6 +18,26 @@ def test_lists_only_runnable_jobs(capsys):
 
 
 def test_runs_a_job(spark, sf0001, tmp_dir):
-    assert main(["driver_totals", sf0001, f"{tmp_dir}/out"]) == 0
+    assert main(["run", "driver_totals", sf0001, f"{tmp_dir}/out"]) == 0
     assert pq.read_table(f"{tmp_dir}/out").num_rows == spark.read.parquet(
         f"{sf0001}/driver_roster.parquet").select("driverId", "name").distinct().count()
+
+
+def test_standing_jobs(spark, sf0001, tmp_dir):
+    # Made-up CSV exports for the warehouse report.
+    folder = f"{tmp_dir}/csv"
+    os.makedirs(folder)
+    with open(f"{folder}/drivers.csv", "w") as f:
+        f.write('driverId,name\n10,Ana Ruiz\n11,"Lee, Sam"\n12,Noor Haddad\n')
+    with open(f"{folder}/timesheet.csv", "w") as f:
+        f.write("driverId,hours-logged,miles-logged\n10,40,2000\n10,35,1800\n11,50,\n99,10,100\n,5,50\n")
+    assert main(["warehouse-report", folder, "cli_wh", f"{tmp_dir}/wh", f"{tmp_dir}/report"]) == 0
+    got = {r["driverId"]: (r["HOURS_LOGGED"], r["MILES_LOGGED"])
+           for r in pq.read_table(f"{tmp_dir}/report").to_pylist()}
+    assert got == {10: (75, 3800), 11: (50, None), 12: (None, None)}
+
+    assert main(["archive-topic", "--archive", f"{tmp_dir}/a", "--checkpoint", f"{tmp_dir}/c",
+                 "--replay", sf0001, "--until-caught-up"]) == 0
+    archived = spark.read.schema("value string").json(f"{tmp_dir}/a").count()
+    topic = spark.read.parquet(f"{sf0001}/event_messages.parquet").where("topic = 'fleet-driver-events'").count()
+    assert archived == topic
