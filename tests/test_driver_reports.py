@@ -32,6 +32,7 @@ def test_matches_expected_sql(spark, request, which, name, sql):
 
 
 def test_totals_hand_made(spark):
+    # Made-up roster and timesheets with NULL measures, an unknown and a NULL driver.
     roster = spark.createDataFrame(
         [(10, "Ana Ruiz"), (11, "Lee, Sam"), (12, "Noor Haddad"), (13, "Kim Osei")],
         "driverId bigint, name string")

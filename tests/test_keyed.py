@@ -43,6 +43,7 @@ def _events(spark, rows):
     return spark.createDataFrame(parsed, EVENT_DDL)
 
 
+# Made-up event batches for the tests: names, places and times are invented.
 BASE = [
     (1, 78, "Ana Ruiz", "2016-09-23 03:25:03.567", "Overspeed", 37.25, -121.5, 7, "Santa Clara to San Diego", 14),
     (2, 78, "Ana Ruiz", "2016-09-23 03:30:00.500", "Hard Brake", 36.5, -120.75, 7, "SANTA CLARA TO SAN DIEGO", 14),
