@@ -159,9 +159,9 @@ def test_compacted_table_answers_like_the_original(spark, sf001, tmp_dir):
 def test_order_by_picks_the_last_row_of_a_repeated_key(spark, tmp_dir):
     from fleetlake.functions.columns import replace_value
     rows = BASE + [(1, 78, "Ana Ruiz", "2016-09-23 03:25:03.567", "Normal", 37.25, -121.5, 7, "later", 14)]
-    df = jobs.keyed_rows(_events(spark, rows)).withColumn("seq", F.monotonically_increasing_id())
+    df = jobs.keyed_rows(_events(spark, rows))
     table = KeyedTable(spark, f"{tmp_dir}/o").create()
-    table.write_batch(df.drop("seq"), order_by=[F.col("routeName") == "later"])
+    table.write_batch(df, order_by=[F.col("routeName") == "later"])
     state = {r.rowkeyid: r for r in table.scan().collect()}
     assert len(state) == 3 and state["78|14|1|2016-09-23 03:25:03.567"].routeName == "later"
     routes = _events(spark, BASE).select(
