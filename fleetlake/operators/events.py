@@ -28,14 +28,17 @@ def with_row_key(df: DataFrame, name: str = "rowkeyid", time_column: str = "even
 
 
 def event_row_keys(events: DataFrame) -> DataFrame:
+    """Each event's id, its time as key text and its composite row key (copies kept)."""
     return with_row_key(events).select("eventId", "eventTime", "rowkeyid")
 
 
 def rename_route(events: DataFrame, old: str, new: str, keep_unmatched: bool = True) -> DataFrame:
+    """Each event's id and route, renamed where it equals ``old`` ignoring case."""
     return events.select("eventId", replace_value(F.col("routeName"), old, new, keep_unmatched).alias("routeName"))
 
 
 def type_counts_by_driver(events: DataFrame) -> DataFrame:
+    """Distinct events per driver and canonical event type."""
     t = canonical_event_type(F.col("eventType"))
     return (events.distinct()
             .where(F.col("driverId").isNotNull())
@@ -52,6 +55,7 @@ def plausible_miles(timesheets: DataFrame, low: int = 0, high: int = 10000) -> D
 
 
 def dangerous_counts(events: DataFrame) -> DataFrame:
+    """Distinct dangerous events per driver."""
     return (events.distinct()
             .where(F.col("driverId").isNotNull() & is_dangerous(F.col("eventType")))
             .groupBy("driverId").agg(F.count(F.lit(1)).alias("dangerous")))
@@ -87,6 +91,7 @@ def top_risk(roster: DataFrame, events: DataFrame, timesheets: DataFrame,
 
 
 def route_summary(events: DataFrame) -> DataFrame:
+    """Per normalised route: events, dangerous events, distinct drivers and trucks."""
     return (events.distinct()
             .withColumn("route", route_key(F.col("routeName")))
             .where(F.col("route").isNotNull())
@@ -98,6 +103,7 @@ def route_summary(events: DataFrame) -> DataFrame:
 
 
 def truck_activity(events: DataFrame) -> DataFrame:
+    """Per truck: distinct events, distinct drivers, first and last event time."""
     return (events.distinct()
             .where(F.col("truckId").isNotNull())
             .groupBy("truckId")
@@ -108,6 +114,7 @@ def truck_activity(events: DataFrame) -> DataFrame:
 
 
 def hourly_profile(events: DataFrame) -> DataFrame:
+    """Distinct events per UTC hour of the day and canonical event type."""
     spark = events.sparkSession
     return (events.distinct()
             .where(F.col("eventTime").isNotNull())
@@ -138,6 +145,7 @@ def valid_position(lat: Column, lon: Column) -> Column:
 
 
 def grid_hotspots(events: DataFrame, n: int = 25, cells_per_degree: int = 10) -> DataFrame:
+    """The ``n`` map cells with most distinct dangerous events, ranked (a top-k)."""
     lat, lon = F.col("latitudeColumn"), F.col("longitudeColumn")
     cells = (events.distinct()
              .where(is_dangerous(F.col("eventType")) & valid_position(lat, lon))
@@ -151,6 +159,7 @@ def grid_hotspots(events: DataFrame, n: int = 25, cells_per_degree: int = 10) ->
 
 
 def orphan_events(events: DataFrame, roster: DataFrame) -> DataFrame:
+    """Per driver id missing from the roster: its events and first and last event time."""
     return (events.where(F.col("driverId").isNotNull())
             .join(roster_ids(roster), "driverId", "left_anti")
             .groupBy("driverId")
