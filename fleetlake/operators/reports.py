@@ -14,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import strip_ws
@@ -160,21 +160,14 @@ def latest_review(reviews: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def median_from_counts(counts: DataFrame, group: str, value: str, n: str = "n") -> DataFrame:
-    """Exact median per group from (group, value, count) rows with distinct values.
+    """Exact median per group from (group, value, count) rows.
 
-    The middle positions of the sorted values are found on cumulative
-    counts; for an even total the two middle values are averaged.  The
-    window sees one row per distinct value of a group, not one per entry.
+    ``percentile`` with a frequency column keeps one count per distinct value
+    in its buffer and merges buffers map-side, so a group with very many
+    entries costs only its number of distinct values.  For an even total it
+    averages the two middle values.
     """
-    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    c = (counts.withColumn("__cum", F.sum(n).over(ordered))
-         .withColumn("__total", F.sum(n).over(Window.partitionBy(group))))
-    lo = F.floor((F.col("__total") + 1) / 2)
-    hi = F.floor(F.col("__total") / 2) + 1
-    return (c.groupBy(group)
-            .agg(F.min(F.when(F.col("__cum") >= lo, F.col(value))).alias("__lo"),
-                 F.min(F.when(F.col("__cum") >= hi, F.col(value))).alias("__hi"))
-            .select(group, ((F.col("__lo") + F.col("__hi")) / 2.0).alias("median")))
+    return counts.groupBy(group).agg(F.percentile(F.col(value), 0.5, F.col(n)).alias("median"))
 
 
 def hours_outliers(timesheets: DataFrame, threshold: float = 5.0) -> DataFrame:
