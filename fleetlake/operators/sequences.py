@@ -298,3 +298,58 @@ def event_sessions(events: DataFrame, gap_seconds: int = 30 * 60) -> DataFrame:
     rows = (events.distinct()
             .where(F.col("driverId").isNotNull() & F.col("eventTime").isNotNull()))
     return sessionize(rows, "driverId", F.col("eventTime"), gap_seconds)
+
+
+# -- driver changes -------------------------------------------------------------
+
+HANDOFF_PIECE_SCHEMA = "k long, part int, n long, first_d long, last_d long, changes long"
+HANDOFF_COLUMNS = ["k", "part", "n", "first_d", "last_d", "changes"]
+
+
+def _combine_handoffs(a: dict, b: dict) -> dict:
+    return {"k": a["k"], "part": a["part"], "n": a["n"] + b["n"], "first_d": a["first_d"],
+            "last_d": b["last_d"], "changes": a["changes"] + b["changes"] + int(a["last_d"] != b["first_d"])}
+
+
+def _handoff_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    carry = None
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        part = int(pdf["__part"].iloc[0])
+        k = pdf["k"].to_numpy()
+        d = pdf["d"].to_numpy()
+        starts, ends = _key_runs(k)
+        pieces = [{"k": int(k[s]), "part": part, "n": int(e - s), "first_d": int(d[s]), "last_d": int(d[e - 1]),
+                   "changes": int(np.count_nonzero(d[s + 1:e] != d[s:e - 1]))}
+                  for s, e in zip(starts, ends)]
+        if carry is not None:
+            if carry["k"] == pieces[0]["k"]:
+                pieces[0] = _combine_handoffs(carry, pieces[0])
+            else:
+                pieces.insert(0, carry)
+        carry = pieces.pop()
+        if pieces:
+            yield pd.DataFrame(pieces, columns=HANDOFF_COLUMNS)
+    if carry is not None:
+        yield pd.DataFrame([carry], columns=HANDOFF_COLUMNS)
+
+
+def truck_handoffs(events: DataFrame) -> DataFrame:
+    """Per truck, over its distinct events with a driver and a time, in order of
+    time, then event id, then driver: events, distinct drivers, and handoffs,
+    the number of consecutive events whose drivers differ."""
+    rows = (events.distinct()
+            .where(F.col("truckId").isNotNull() & F.col("driverId").isNotNull() & F.col("eventTime").isNotNull())
+            .select(F.col("truckId").alias("k"), F.unix_micros("eventTime").alias("t"),
+                    F.col("eventId").alias("i"), F.col("driverId").alias("d"), _tiebreak(events.columns)))
+    pieces = ranged(rows, "k", ["t", "i", "d", "tb"]).mapInPandas(_handoff_pieces, HANDOFF_PIECE_SCHEMA)
+    w = Window.partitionBy("k").orderBy("part")
+    stitched = (pieces.withColumn("__edge", (F.lag("last_d").over(w) != F.col("first_d")).cast("long"))
+                .groupBy("k")
+                .agg(F.sum("n").alias("events"),
+                     (F.sum("changes") + F.coalesce(F.sum("__edge"), F.lit(0))).alias("handoffs")))
+    drivers = rows.groupBy("k").agg(F.countDistinct("d").alias("drivers"))
+    return (stitched.join(drivers, "k")
+            .select(F.col("k").alias("truckId"), F.col("events").cast("bigint").alias("events"),
+                    "drivers", F.col("handoffs").cast("bigint").alias("handoffs")))

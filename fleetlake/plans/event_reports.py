@@ -130,6 +130,12 @@ def event_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
     return seq.gap_stats(_events(spark, folder))
 
 
+def truck_handoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each truck changes hands between consecutive events: pooled
+    trucks have many handoffs, assigned trucks few."""
+    return seq.truck_handoffs(_events(spark, folder))
+
+
 def driver_weekly_risk_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Dangerous events per thousand plausible miles for each roster driver and week,
     to follow whether a driver's risk falls or rises over the span."""
@@ -332,3 +338,14 @@ SELECT m.driverId, m.week, CAST(coalesce(d.dangerous, 0) AS BIGINT) AS dangerous
        1000.0 * coalesce(d.dangerous, 0) / m.miles AS rate
 FROM m JOIN r ON m.driverId = r.driverId LEFT JOIN d ON m.driverId = d.driverId AND m.week = d.week
 """
+
+TRUCK_HANDOFFS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM truck_events
+           WHERE truckId IS NOT NULL AND driverId IS NOT NULL AND eventTime IS NOT NULL),
+o AS (SELECT truckId, driverId,
+             lag(driverId) OVER (PARTITION BY truckId ORDER BY eventTime, eventId, driverId) AS prev
+      FROM e)
+SELECT truckId, count(*) AS events, count(DISTINCT driverId) AS drivers,
+       CAST(count(*) FILTER (WHERE prev IS NOT NULL AND prev <> driverId) AS BIGINT) AS handoffs
+FROM o GROUP BY truckId
+"""

@@ -16,6 +16,7 @@ CASES = [
     ("event_gap_stats", jobs.EVENT_GAP_STATS_SQL),
     ("incident_streaks", jobs.INCIDENT_STREAKS_SQL),
     ("driver_event_sessions", jobs.DRIVER_EVENT_SESSIONS_SQL),
+    ("truck_handoffs", jobs.TRUCK_HANDOFFS_SQL),
 ]
 
 
