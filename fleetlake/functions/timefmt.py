@@ -36,10 +36,12 @@ def utc_text(spark: SparkSession, ts: Column) -> Column:
 
 
 def utc_date(spark: SparkSession, ts: Column) -> Column:
+    """The UTC calendar date of an instant."""
     return F.to_date(utc_wallclock(spark, ts))
 
 
 def utc_hour(spark: SparkSession, ts: Column) -> Column:
+    """The UTC hour of the day (0 to 23) of an instant."""
     return F.hour(utc_wallclock(spark, ts))
 
 

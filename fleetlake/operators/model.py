@@ -30,6 +30,8 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def driver_features(events: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """Per-driver features: event volume and the share of each dangerous type (distinct events),
+    plausible miles and hours, and dangerous events per thousand miles."""
     t = canonical_event_type(F.col("eventType"))
     ev = (events.distinct().where(F.col("driverId").isNotNull())
           .withColumn("__t", t)

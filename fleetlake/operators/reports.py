@@ -71,6 +71,7 @@ def preview(df: DataFrame, n: int = 20, order_by: Sequence[Column | str] | None
 
 
 def report_preview(totals: DataFrame, n: int = 20) -> DataFrame:
+    """The first ``n`` totals rows by driver id, then name with NULL first."""
     return preview(totals, n, [F.col("driverId").asc(), F.col("name").asc_nulls_first()])
 
 

@@ -38,10 +38,12 @@ def driver_totals_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_driver_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Entries, hours and miles per driver and week, reloaded copies counted once."""
     return reports.weekly_driver_totals(tables.read(spark, folder, tables.TIMESHEETS))
 
 
 def timesheet_late_submissions(spark: SparkSession, folder: str) -> DataFrame:
+    """Timesheet entries sent more than a week after the end of the week they cover."""
     return reports.late_submissions(tables.read(spark, folder, tables.TIMESHEETS))
 
 
@@ -57,15 +59,18 @@ def timesheet_validation(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def orphan_timesheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Timesheet entries naming drivers missing from the roster, per unknown driver."""
     return reports.orphan_timesheets(tables.read(spark, folder, tables.TIMESHEETS),
                                      tables.read(spark, folder, tables.ROSTER))
 
 
 def driver_roster_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean roster row per driver: copies collapsed, names trimmed, copies counted."""
     return reports.roster_dedup(tables.read(spark, folder, tables.ROSTER))
 
 
 def driver_latest_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Each reviewed driver's review count and latest verdict, with the roster name."""
     return reports.latest_review(tables.read(spark, folder, tables.REVIEWS),
                                  tables.read(spark, folder, tables.ROSTER))
 

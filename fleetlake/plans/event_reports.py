@@ -43,49 +43,61 @@ def route_rename(spark: SparkSession, folder: str, old: str | None = None,
 
 
 def event_type_counts_by_driver(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of each canonical type per driver in the base batch, copies once."""
     return ev.type_counts_by_driver(_events(spark, folder))
 
 
 def driver_incident_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Dangerous events per thousand plausible miles for each roster driver with miles."""
     return ev.incident_rate(tables.read(spark, folder, tables.ROSTER), _events(spark, folder),
                             tables.read(spark, folder, tables.TIMESHEETS))
 
 
 def top_risk_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty riskiest roster drivers among those with at least 5000 miles."""
     return ev.top_risk(tables.read(spark, folder, tables.ROSTER), _events(spark, folder),
                        tables.read(spark, folder, tables.TIMESHEETS))
 
 
 def route_event_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, dangerous events, drivers and trucks per route, names matched regardless of case and
+    spacing."""
     return ev.route_summary(_events(spark, folder))
 
 
 def truck_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, drivers and first and last event time per truck."""
     return ev.truck_activity(_events(spark, folder))
 
 
 def hourly_event_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per UTC hour of the day and event type, to show when dangerous driving happens."""
     return ev.hourly_profile(_events(spark, folder))
 
 
 def daily_fleet_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, dangerous events, active drivers and trucks per UTC day over both batches."""
     return ev.daily_activity(tables.both_event_batches(spark, folder))
 
 
 def geo_grid_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The 25 tenth-of-a-degree map cells with the most dangerous events."""
     return ev.grid_hotspots(_events(spark, folder))
 
 
 def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Events of either batch whose driver is missing from the roster, per unknown driver."""
     return ev.orphan_events(tables.both_event_batches(spark, folder),
                             tables.read(spark, folder, tables.ROSTER))
 
 
 def driver_name_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver, typed name spellings and rows whose name differs from the roster's."""
     return ev.name_mismatch(_events(spark, folder), tables.read(spark, folder, tables.ROSTER))
 
 
 def duplicate_key_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Row keys held by several rows of the base batch, with row and version counts."""
     return ev.duplicate_keys(_events(spark, folder))
 
 
@@ -105,15 +117,18 @@ def event_batch_validation(spark: SparkSession, folder: str, out: str | None = N
 
 
 def approx_distinct_drivers_per_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct drivers per route over both batches, in one pass with small memory."""
     return ev.approx_drivers_per_route(tables.both_event_batches(spark, folder))
 
 
 def approx_hours_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of hours per entry, per week and wage plan."""
     return ev.approx_hours_percentiles(tables.read(spark, folder, tables.TIMESHEETS),
                                        tables.read(spark, folder, tables.ROSTER))
 
 
 def stratified_event_sample(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """A reproducible sample: one in ten dangerous events, one in a hundred normal ones."""
     return ev.stratified_sample(_events(spark, folder), seed=seed)
 
 
@@ -123,10 +138,12 @@ def driver_event_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incident_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver, the longest run of consecutive dangerous events in time order."""
     return seq.incident_streaks(_events(spark, folder))
 
 
 def event_gap_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per driver, the shortest, longest and mean time between consecutive events."""
     return seq.gap_stats(_events(spark, folder))
 
 

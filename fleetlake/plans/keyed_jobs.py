@@ -157,6 +157,7 @@ def apply_route_corrections(table: KeyedTable, corrections: DataFrame) -> DataFr
 
 
 def route_corrections_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the route-name corrections table to a freshly loaded keyed event table."""
     table = load_batches(spark, folder)
     return apply_route_corrections(table, tables.read(spark, folder, tables.CORRECTIONS))
 

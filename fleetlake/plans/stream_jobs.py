@@ -67,6 +67,7 @@ def archive_topic(spark: SparkSession, records: DataFrame, archive: str, checkpo
 
 
 def read_archive(spark: SparkSession, archive: str) -> DataFrame:
+    """An archive of JSON lines read back as one ``value`` column (NULL for ``{}``)."""
     return spark.read.schema("value string").json(archive)
 
 
@@ -170,6 +171,7 @@ def stream_driver_counts(spark: SparkSession, folder: str, work: str | None = No
 
 def stream_approx_distinct_drivers_per_hour(spark: SparkSession, folder: str,
                                             work: str | None = None) -> DataFrame:
+    """Estimated distinct active drivers per UTC hour of event time from the topic stream."""
     w = _work(spark, "drivers-per-hour", work)
     finish(to_epoch_table(sev.approx_drivers_per_hour(_valid(spark, folder)), f"{w}/counts", f"{w}/checkpoint"))
     rows = read_epochs(spark, f"{w}/counts", "window_start timestamp, window_end timestamp, drivers double")
@@ -225,6 +227,8 @@ def upsert_topic(spark: SparkSession, records: DataFrame, table: KeyedTable, qua
 
 
 def stream_keyed_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Upsert the topic's parsed events into a keyed table micro-batch by micro-batch; read it
+    back."""
     w = _work(spark, "stream-keyed-upsert", work)
     table = stream_keyed_table(spark, f"{w}/table")
     finish(upsert_topic(spark, _topic(spark, folder), table, f"{w}/quarantine", f"{w}/checkpoint"))

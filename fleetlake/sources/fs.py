@@ -28,6 +28,7 @@ def _fs_and_path(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists."""
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))
 
@@ -45,11 +46,13 @@ def list_dir(spark: SparkSession, path: str) -> list[Entry]:
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents (no error if it exists)."""
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
 
 
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Move ``src`` to ``dst``; True on success."""
     fs, src_path = _fs_and_path(spark, src)
     return bool(fs.rename(src_path, spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst)))
 

@@ -31,10 +31,12 @@ ROSTER_SCHEMA = "driverId bigint, name string, location string, certified string
 
 
 def table_path(folder: str, name: str) -> str:
+    """Where source table ``name`` lives in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read source table ``name`` from ``folder``."""
     return spark.read.parquet(table_path(folder, name))
 
 

@@ -38,10 +38,12 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def is_on_time(event_time: str = "eventTime", msg_time: str = "msg_time") -> Column:
+    """True when the record reached the topic at most two hours after the event."""
     return F.col(msg_time) <= F.col(event_time) + F.expr(ON_TIME_LIMIT)
 
 
 def on_time_events(events: DataFrame) -> DataFrame:
+    """Events with a time that reached the topic on time."""
     return events.where(F.col("eventTime").isNotNull() & is_on_time())
 
 
@@ -89,6 +91,7 @@ def driver_counts(events: DataFrame) -> DataFrame:
 
 
 def payload_error_counts(records: DataFrame) -> DataFrame:
+    """Rejected records counted by the first rule they break."""
     return rejected_records(records).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -102,6 +105,7 @@ def earliest_copies(records: DataFrame) -> DataFrame:
 
 
 def archive_lines_by_day(records: DataFrame) -> DataFrame:
+    """Archive lines (part, pos, decoded payload) with the UTC day of broker time."""
     spark = records.sparkSession
     return records.select(utc_date(spark, F.col("msg_time")).alias("day"), "part", "pos",
                           decode_value(F.col("value")).alias("value"))
