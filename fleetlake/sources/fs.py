@@ -63,13 +63,6 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file (overwriting none: an existing file is kept)."""
-    fs, hpath = _fs_and_path(spark, path)
-    if not fs.exists(hpath):
-        fs.create(hpath, False).close()
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """Paths matching a Hadoop glob pattern, in one listing call."""
     fs, hpath = _fs_and_path(spark, pattern)
