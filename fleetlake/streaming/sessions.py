@@ -9,7 +9,10 @@ per (driver, session start) that is not a deletion is the session list.
 
 Sessions that end more than the gap before the watermark can no longer
 change (later events are at least at the watermark) and are dropped from
-state, so state holds only recent sessions.
+state, so state holds only recent sessions.  Each micro-batch hands a
+driver's new events to one call, so bound micro-batches at the source
+(``max_offsets_per_trigger`` for Kafka, ``max_files_per_trigger`` for a
+replay) to bound the work of one call for a very busy driver.
 """
 
 from __future__ import annotations
