@@ -178,8 +178,9 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, mapping: TableMapping = EVENT_MAPPING,
                  key_parts: Sequence[str] = EVENT_KEY_PARTS, sep: str = KEY_SEPARATOR,
-                 sequence: Sequence[tuple[str, str]] = ()):
+                 sequence: Sequence[tuple[str, str]] = (), delta_ratio: float = 0.25):
         self.spark = spark
+        self.delta_ratio = delta_ratio
         self.path = path.rstrip("/")
         self.mapping = mapping
         self.key_parts = tuple(key_parts)
@@ -298,8 +299,10 @@ class KeyedTable:
 
     # -- reads ----------------------------------------------------------------
 
-    def _read_batches(self, as_of: int | None = None) -> tuple[DataFrame, int]:
-        batches = [b for b in self.batches() if as_of is None or b <= as_of]
+    def _read_batches(self, as_of: int | None = None,
+                      batches: Sequence[int] | None = None) -> tuple[DataFrame, int]:
+        if batches is None:
+            batches = [b for b in self.batches() if as_of is None or b <= as_of]
         schema = self._stored_schema()
         if not batches:
             empty = self.spark.createDataFrame([], schema.add(BATCH, T.IntegerType()))
@@ -319,14 +322,36 @@ class KeyedTable:
                 .agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in names])
                 .select(key, *names))
 
+    def _small_deltas(self, batches: Sequence[int]) -> bool:
+        """Whether the batches after the first are small next to it (by bytes on disk)."""
+        base = fs.size(self.spark, self.batch_path(batches[0]))
+        later = sum(fs.size(self.spark, self.batch_path(b)) for b in batches[1:])
+        return base > 0 and later <= self.delta_ratio * base
+
     def scan(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
         """The current state (or the state after batch ``as_of``), one row per key.
 
         ``where`` may only test the key and its parts, which never change for
-        a key; it is applied before the per-key aggregate so that it reaches
-        the Parquet scan.  Filters on other columns belong after ``scan``.
+        a key; it is applied before the per-key merge so that it reaches the
+        Parquet scan.  Filters on other columns belong after ``scan``.
+
+        When the batches after the first are small next to it (a compacted
+        base plus recent writes), keys the later batches do not touch are
+        read straight from the first batch, and only touched keys are
+        merged: the large first batch is then not shuffled by key.
         """
-        rows, n = self._read_batches(as_of)
+        batches = [b for b in self.batches() if as_of is None or b <= as_of]
+        if len(batches) > 1 and not self.sequence and self._small_deltas(batches):
+            base, _ = self._read_batches(batches=batches[:1])
+            later, n_later = self._read_batches(batches=batches[1:])
+            if where is not None:
+                base, later = base.where(where), later.where(where)
+            key = self.mapping.key
+            touched = later.select(key).distinct()
+            untouched = base.join(touched, key, "left_anti").select(key, *self.mapping.names)
+            merged = self._resolve(base.join(touched, key, "left_semi").unionByName(later), n_later + 1)
+            return untouched.unionByName(merged)
+        rows, n = self._read_batches(batches=batches)
         if where is not None:
             rows = rows.where(where)
         return self._resolve(rows, n)

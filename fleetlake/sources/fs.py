@@ -68,3 +68,9 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     fs, hpath = _fs_and_path(spark, pattern)
     found = fs.globStatus(hpath)
     return sorted(s.getPath().toString() for s in found) if found is not None else []
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """Total bytes stored under ``path`` (one metadata call)."""
+    fs, hpath = _fs_and_path(spark, path)
+    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0

@@ -168,3 +168,17 @@ def test_order_by_picks_the_last_row_of_a_repeated_key(spark, tmp_dir):
         replace_value(F.col("routeName"), "santa clara to san diego", "X").alias("kept"),
         replace_value(F.col("routeName"), "santa clara to san diego", "X", keep_unmatched=False).alias("literal"))
     assert [tuple(r) for r in routes.collect()] == [("X", "X"), ("X", "X"), ("Fresno to Reno", None)]
+
+
+def test_base_plus_deltas_read_equals_full_merge(spark, sf001, tmp_dir):
+    table = jobs.load_batches(spark, sf001, f"{tmp_dir}/d")
+    jobs.rename_driver_route(table, 7, None, "Renamed Route")
+    full = KeyedTable(spark, table.path, delta_ratio=0.0)
+    split = KeyedTable(spark, table.path, delta_ratio=10.0)
+    assert split._small_deltas(split.batches()) and not full._small_deltas(full.batches())
+    for kwargs in ({}, {"as_of": 2}, {"where": F.col("rowkeyid").startswith("7|")}):
+        a, b = full.scan(**kwargs), split.scan(**kwargs)
+        assert a.count() == b.count()
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = split.scan()._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan
