@@ -68,31 +68,50 @@ def _combine_gaps(a: dict, b: dict) -> dict:
             "min_gap": min(mins), "max_gap": max(maxs)}
 
 
+def _per_run_extremes(k: np.ndarray, v: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Least and greatest of ``v[i]`` over positions i whose row and next row share a key,
+    per run of equal keys (vectorised; runs without such a pair get the fill values)."""
+    lengths = np.diff(np.r_[starts, len(k)])
+    run_of = np.repeat(np.arange(len(starts)), lengths)[:-1]
+    same = k[1:] == k[:-1]
+    lo = np.full(len(starts), np.iinfo(np.int64).max, dtype=np.int64)
+    hi = np.full(len(starts), np.iinfo(np.int64).min, dtype=np.int64)
+    np.minimum.at(lo, run_of[same], v[same])
+    np.maximum.at(hi, run_of[same], v[same])
+    return lo, hi
+
+
+def _stitch_batch(frame: pd.DataFrame, carry: dict | None, combine) -> tuple[pd.DataFrame, dict | None]:
+    """Join the summary carried from the previous batch to this batch's per-key
+    summaries (sorted by key); returns the finished rows and the new carry,
+    the batch's last key, which may continue in the next batch."""
+    if carry is not None:
+        first = frame.iloc[0].to_dict()
+        if carry["k"] == first["k"]:
+            merged = combine(carry, first)
+            frame = pd.concat([pd.DataFrame([merged], columns=frame.columns), frame.iloc[1:]], ignore_index=True)
+        else:
+            frame = pd.concat([pd.DataFrame([carry], columns=frame.columns), frame], ignore_index=True)
+    return frame.iloc[:-1], frame.iloc[-1].to_dict()
+
+
 def _gap_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     carry = None
     for pdf in batches:
         if pdf.empty:
             continue
-        part = int(pdf["__part"].iloc[0])
         k = pdf["k"].to_numpy()
         t = pdf["t"].to_numpy()
         starts, ends = _key_runs(k)
-        d = np.diff(t)
-        same = k[1:] == k[:-1]
-        pieces = []
-        for s, e in zip(starts, ends):
-            inner = d[s:e - 1][same[s:e - 1]] if e - s > 1 else d[:0]
-            pieces.append({"k": int(k[s]), "part": part, "n": int(e - s), "first": int(t[s]), "last": int(t[e - 1]),
-                           "min_gap": int(inner.min()) if inner.size else None,
-                           "max_gap": int(inner.max()) if inner.size else None})
-        if carry is not None:
-            if carry["k"] == pieces[0]["k"]:
-                pieces[0] = _combine_gaps(carry, pieces[0])
-            else:
-                pieces.insert(0, carry)
-        carry = pieces.pop()
-        if pieces:
-            yield pd.DataFrame(pieces, columns=GAP_PIECE_SCHEMA_COLUMNS)
+        lo, hi = _per_run_extremes(k, np.diff(t), starts)
+        has = (ends - starts) > 1
+        frame = pd.DataFrame({"k": k[starts], "part": int(pdf["__part"].iloc[0]), "n": ends - starts,
+                              "first": t[starts], "last": t[ends - 1],
+                              "min_gap": np.where(has, lo, None), "max_gap": np.where(has, hi, None)},
+                             columns=GAP_PIECE_SCHEMA_COLUMNS)
+        done, carry = _stitch_batch(frame, carry, _combine_gaps)
+        if len(done):
+            yield done
     if carry is not None:
         yield pd.DataFrame([carry], columns=GAP_PIECE_SCHEMA_COLUMNS)
 
@@ -316,21 +335,19 @@ def _handoff_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for pdf in batches:
         if pdf.empty:
             continue
-        part = int(pdf["__part"].iloc[0])
         k = pdf["k"].to_numpy()
         d = pdf["d"].to_numpy()
         starts, ends = _key_runs(k)
-        pieces = [{"k": int(k[s]), "part": part, "n": int(e - s), "first_d": int(d[s]), "last_d": int(d[e - 1]),
-                   "changes": int(np.count_nonzero(d[s + 1:e] != d[s:e - 1]))}
-                  for s, e in zip(starts, ends)]
-        if carry is not None:
-            if carry["k"] == pieces[0]["k"]:
-                pieces[0] = _combine_handoffs(carry, pieces[0])
-            else:
-                pieces.insert(0, carry)
-        carry = pieces.pop()
-        if pieces:
-            yield pd.DataFrame(pieces, columns=HANDOFF_COLUMNS)
+        run_of = np.repeat(np.arange(len(starts)), ends - starts)[:-1]
+        same = k[1:] == k[:-1]
+        changes = np.zeros(len(starts), dtype=np.int64)
+        np.add.at(changes, run_of[same], (d[1:] != d[:-1])[same].astype(np.int64))
+        frame = pd.DataFrame({"k": k[starts], "part": int(pdf["__part"].iloc[0]), "n": ends - starts,
+                              "first_d": d[starts], "last_d": d[ends - 1], "changes": changes},
+                             columns=HANDOFF_COLUMNS)
+        done, carry = _stitch_batch(frame, carry, _combine_handoffs)
+        if len(done):
+            yield done
     if carry is not None:
         yield pd.DataFrame([carry], columns=HANDOFF_COLUMNS)
 

@@ -98,3 +98,27 @@ def test_streak_fold_matches_a_sequential_fold(spark):
     all_flags = [f for flags in flags_by_part for f in flags]
     want = max(len(list(g)) for f, g in itertools.groupby(all_flags) if f)
     assert (got.events, got.longest_streak) == (len(all_flags), want)
+
+
+def test_piece_functions_carry_keys_across_small_batches():
+    import numpy as np
+    import pandas as pd
+    # Made-up sorted rows of one range partition, cut into batches of seven.
+    rnd = random.Random(1)
+    k = np.sort(np.array([rnd.choice([1, 2, 2, 3, 3, 3, 7]) for _ in range(60)]))
+    t = np.concatenate([np.sort([rnd.randint(0, 1000) for _ in range(int((k == v).sum()))]) for v in np.unique(k)])
+    d = np.array([rnd.choice([10, 11]) for _ in range(60)])
+    pdf = pd.DataFrame({"k": k, "t": t, "d": d, "__part": 0})
+    batches = [pdf.iloc[i:i + 7] for i in range(0, 60, 7)]
+    gaps = pd.concat(list(seq._gap_pieces(iter(batches))))
+    hand = pd.concat(list(seq._handoff_pieces(iter(batches))))
+    for v in np.unique(k):
+        tv, dv = t[k == v], d[k == v]
+        g = gaps[gaps.k == v]
+        h = hand[hand.k == v]
+        assert len(g) == 1 and len(h) == 1
+        g, h = g.iloc[0], h.iloc[0]
+        assert (g.n, g["first"], g["last"]) == (len(tv), tv[0], tv[-1])
+        if len(tv) > 1:
+            assert (g.min_gap, g.max_gap) == (np.diff(tv).min(), np.diff(tv).max())
+        assert (h.n, h.changes) == (len(dv), int((dv[1:] != dv[:-1]).sum()))
