@@ -169,28 +169,40 @@ def _runs_summary(flags: np.ndarray) -> tuple[int, int, int]:
     return prefix, suffix, best
 
 
+def _streak_summary(k: np.ndarray, flags: np.ndarray, starts: np.ndarray, ends: np.ndarray):
+    """Per run of equal keys: leading, trailing and longest run of True flags (vectorised)."""
+    n = len(k)
+    seg_new = np.r_[True, (flags[1:] != flags[:-1]) | (k[1:] != k[:-1])]
+    seg_starts = np.flatnonzero(seg_new)
+    seg_ends = np.r_[seg_starts[1:], n]
+    seg_len = seg_ends - seg_starts
+    seg_true = flags[seg_starts]
+    run_of_seg = np.searchsorted(starts, seg_starts, side="right") - 1
+    best = np.zeros(len(starts), dtype=np.int64)
+    np.maximum.at(best, run_of_seg[seg_true], seg_len[seg_true])
+    prefix = np.zeros(len(starts), dtype=np.int64)
+    at_start = seg_true & (seg_starts == starts[run_of_seg])
+    prefix[run_of_seg[at_start]] = seg_len[at_start]
+    suffix = np.zeros(len(starts), dtype=np.int64)
+    at_end = seg_true & (seg_ends == ends[run_of_seg])
+    suffix[run_of_seg[at_end]] = seg_len[at_end]
+    return prefix, suffix, best
+
+
 def _streak_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     carry = None
     for pdf in batches:
         if pdf.empty:
             continue
-        part = int(pdf["__part"].iloc[0])
         k = pdf["k"].to_numpy()
         flags = pdf["bad"].to_numpy(dtype=bool)
         starts, ends = _key_runs(k)
-        pieces = []
-        for s, e in zip(starts, ends):
-            prefix, suffix, best = _runs_summary(flags[s:e])
-            pieces.append({"k": int(k[s]), "part": part, "n": int(e - s),
-                           "prefix": prefix, "suffix": suffix, "best": best})
-        if carry is not None:
-            if carry["k"] == pieces[0]["k"]:
-                pieces[0] = _combine_streaks(carry, pieces[0])
-            else:
-                pieces.insert(0, carry)
-        carry = pieces.pop()
-        if pieces:
-            yield pd.DataFrame(pieces, columns=STREAK_COLUMNS)
+        prefix, suffix, best = _streak_summary(k, flags, starts, ends)
+        frame = pd.DataFrame({"k": k[starts], "part": int(pdf["__part"].iloc[0]), "n": ends - starts,
+                              "prefix": prefix, "suffix": suffix, "best": best}, columns=STREAK_COLUMNS)
+        done, carry = _stitch_batch(frame, carry, _combine_streaks)
+        if len(done):
+            yield done
     if carry is not None:
         yield pd.DataFrame([carry], columns=STREAK_COLUMNS)
 
@@ -243,39 +255,38 @@ SESSION_PIECE_SCHEMA = "k long, part int, start long, end long, n long, is_first
 SESSION_COLUMNS = ["k", "part", "start", "end", "n", "is_first", "is_last"]
 
 
+def _join_open_session(carry: dict, head: dict, gap_us: int) -> list[dict]:
+    """The open session of the previous batch followed by this batch's first session."""
+    if carry["k"] != head["k"]:
+        return [carry, head]
+    if head["start"] - carry["end"] <= gap_us:
+        return [dict(head, start=carry["start"], n=carry["n"] + head["n"], is_first=carry["is_first"])]
+    return [dict(carry, is_last=False), dict(head, is_first=False)]
+
+
 def _session_pieces(gap_us: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        carry = None  # the open session: dict of SESSION_COLUMNS
+        carry = None  # the open session, a dict of SESSION_COLUMNS
         for pdf in batches:
             if pdf.empty:
                 continue
-            part = int(pdf["__part"].iloc[0])
             k = pdf["k"].to_numpy()
             t = pdf["t"].to_numpy()
             new = np.r_[True, (k[1:] != k[:-1]) | (np.diff(t) > gap_us)]
             starts = np.flatnonzero(new)
             ends = np.r_[starts[1:], len(k)]
-            sessions = [{"k": int(k[s]), "part": part, "start": int(t[s]), "end": int(t[e - 1]),
-                         "n": int(e - s), "is_first": True, "is_last": True}
-                        for s, e in zip(starts, ends)]
-            for a, b in zip(sessions, sessions[1:]):
-                if a["k"] == b["k"]:
-                    a["is_last"] = False
-                    b["is_first"] = False
+            sk = k[starts]
+            frame = pd.DataFrame({"k": sk, "part": int(pdf["__part"].iloc[0]), "start": t[starts],
+                                  "end": t[ends - 1], "n": ends - starts,
+                                  "is_first": np.r_[True, sk[1:] != sk[:-1]],
+                                  "is_last": np.r_[sk[1:] != sk[:-1], True]}, columns=SESSION_COLUMNS)
             if carry is not None:
-                head = sessions[0]
-                if carry["k"] == head["k"]:
-                    if head["start"] - carry["end"] <= gap_us:
-                        head.update(start=carry["start"], n=carry["n"] + head["n"], is_first=carry["is_first"])
-                    else:
-                        carry["is_last"] = False
-                        head["is_first"] = False
-                        sessions.insert(0, carry)
-                else:
-                    sessions.insert(0, carry)
-            carry = sessions.pop()
-            if sessions:
-                yield pd.DataFrame(sessions, columns=SESSION_COLUMNS)
+                joined = _join_open_session(carry, frame.iloc[0].to_dict(), gap_us)
+                frame = pd.concat([pd.DataFrame(joined, columns=SESSION_COLUMNS), frame.iloc[1:]],
+                                  ignore_index=True)
+            carry = frame.iloc[-1].to_dict()
+            if len(frame) > 1:
+                yield frame.iloc[:-1]
         if carry is not None:
             yield pd.DataFrame([carry], columns=SESSION_COLUMNS)
     return run

@@ -122,3 +122,41 @@ def test_piece_functions_carry_keys_across_small_batches():
         if len(tv) > 1:
             assert (g.min_gap, g.max_gap) == (np.diff(tv).min(), np.diff(tv).max())
         assert (h.n, h.changes) == (len(dv), int((dv[1:] != dv[:-1]).sum()))
+
+
+def test_streak_and_session_pieces_across_small_batches():
+    import itertools
+
+    import numpy as np
+    import pandas as pd
+    # Made-up sorted rows of one range partition, cut into batches of five.
+    rnd = random.Random(4)
+    k = np.sort(np.array([rnd.choice([1, 1, 2, 5, 5, 5, 9]) for _ in range(70)]))
+    t = np.concatenate([np.sort([rnd.randint(0, 60) * 600_000_000 for _ in range(int((k == v).sum()))])
+                        for v in np.unique(k)])
+    bad = np.array([rnd.random() < 0.6 for _ in range(70)])
+    pdf = pd.DataFrame({"k": k, "t": t, "bad": bad, "__part": 3})
+    batches = [pdf.iloc[i:i + 5] for i in range(0, 70, 5)]
+    streaks = pd.concat(list(seq._streak_pieces(iter(batches))))
+    gap = 1800 * 1_000_000
+    sessions = pd.concat(list(seq._session_pieces(gap)(iter(batches))))
+    for v in np.unique(k):
+        fv, tv = bad[k == v], t[k == v]
+        s = streaks[streaks.k == v]
+        assert len(s) == 1
+        s = s.iloc[0]
+        runs = [len(list(g)) for f, g in itertools.groupby(fv) if f]
+        lead = next((i for i, f in enumerate(fv) if not f), len(fv))
+        trail = next((i for i, f in enumerate(fv[::-1]) if not f), len(fv))
+        assert (s.n, s.prefix, s.suffix, s.best) == (len(fv), lead, trail, max(runs, default=0))
+        want, start, prev, n = [], tv[0], tv[0], 1
+        for x in tv[1:]:
+            if x - prev > gap:
+                want.append((start, prev, n))
+                start, n = x, 0
+            prev, n = x, n + 1
+        want.append((start, prev, n))
+        got = sessions[sessions.k == v]
+        assert [tuple(r) for r in got[["start", "end", "n"]].itertuples(index=False)] == want
+        assert list(got.is_first) == [True] + [False] * (len(want) - 1)
+        assert list(got.is_last) == [False] * (len(want) - 1) + [True]
