@@ -21,11 +21,12 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -269,14 +270,18 @@ class KeyedTable:
                 self._write_quarantine(null_keys.drop("__order"), batch)
             return batch
         # One shuffle by key: equal least and greatest rows mean all copies agree.
-        grouped = (valid.groupBy(key)
+        # Rejected rows are counted while the winners are written, so the
+        # quarantine job runs only when there is something to set aside.
+        seen = Observation(f"rejects-{uuid.uuid4().hex}")
+        counted = stored.observe(seen, F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"))
+        agreed = F.col("__lo").eqNullSafe(F.col("__hi"))
+        grouped = (counted.where(F.col(key).isNotNull()).groupBy(key)
                    .agg(F.min(F.struct(*values)).alias("__lo"), F.max(F.struct(*values)).alias("__hi"))
                    .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            winners = grouped.where(F.col("__lo").eqNullSafe(F.col("__hi"))).select(key, "__lo.*")
-            self._write_stored(winners, batch)
-            if quarantine:
-                conflicts = grouped.where(~F.col("__lo").eqNullSafe(F.col("__hi"))).select(key)
+            self._write_stored(grouped.where(agreed).select(key, "__lo.*"), batch)
+            conflicts = grouped.where(~agreed).select(key)
+            if quarantine and (seen.get["null_keys"] > 0 or conflicts.limit(1).count() > 0):
                 rejected = null_keys.unionByName(
                     valid.join(conflicts, key, "left_semi").withColumn("reason", F.lit("conflicting_rows")))
                 self._write_quarantine(rejected, batch)
@@ -292,6 +297,8 @@ class KeyedTable:
         base = f"{self.path}/{QUARANTINE}"
         schema = self._stored_schema().add("reason", "string")
         if batch is not None:
+            if not fs.exists(self.spark, self.quarantine_path(batch)):
+                return self.spark.createDataFrame([], schema)
             return self.spark.read.schema(schema).parquet(self.quarantine_path(batch))
         if not fs.exists(self.spark, base):
             return self.spark.createDataFrame([], schema)

@@ -182,3 +182,9 @@ def test_base_plus_deltas_read_equals_full_merge(spark, sf001, tmp_dir):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     plan = split.scan()._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" in plan
+
+
+def test_clean_batch_has_an_empty_quarantine(spark, tmp_dir):
+    table = KeyedTable(spark, f"{tmp_dir}/clean").create()
+    b = table.write_batch(jobs.keyed_rows(_events(spark, BASE)))
+    assert table.quarantined(b).count() == 0 and table.quarantined().count() == 0
