@@ -34,6 +34,7 @@ from fleetlake.functions.columns import KEY_SEPARATOR
 from fleetlake.sources import fs
 
 BATCH = "batch_id"
+BUCKET = "bucket"
 QUARANTINE = "_quarantine"
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
 
@@ -171,7 +172,10 @@ class KeyedTable:
     """A keyed table at ``path`` with a declared mapping.
 
     ``key_parts`` names the columns the row key is built from, in order;
-    they cannot be assigned by ``update``.  With ``sequence`` columns a batch
+    they cannot be assigned by ``update``.  Each batch folder is split into
+    ``buckets`` folders by a hash of the key's leading part, so a lookup that
+    names it (a driver, for event keys) reads one bucket; ``buckets=0``
+    keeps one flat folder per batch.  With ``sequence`` columns a batch
     may hold several rows per key, and every read orders cells by that
     sequence (then by batch) instead of by batch alone; the sequence is stored
     with the rows.
@@ -179,9 +183,11 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, path: str, mapping: TableMapping = EVENT_MAPPING,
                  key_parts: Sequence[str] = EVENT_KEY_PARTS, sep: str = KEY_SEPARATOR,
-                 sequence: Sequence[tuple[str, str]] = (), delta_ratio: float = 0.25):
+                 sequence: Sequence[tuple[str, str]] = (), delta_ratio: float = 0.25,
+                 buckets: int = 16):
         self.spark = spark
         self.delta_ratio = delta_ratio
+        self.buckets = buckets
         self.path = path.rstrip("/")
         self.mapping = mapping
         self.key_parts = tuple(key_parts)
@@ -219,12 +225,24 @@ class KeyedTable:
 
     # -- writes ---------------------------------------------------------------
 
+    def bucket_of(self, leading: Column) -> Column:
+        """The bucket of a key whose leading part has the text ``leading``."""
+        return F.pmod(F.xxhash64(leading.cast("string")), F.lit(self.buckets)).cast("int")
+
     def _write_stored(self, stored: DataFrame, batch: int, mode: str = "errorifexists") -> None:
-        """Write one batch folder.  Stream micro-batches use ``mode="append"``: a
-        re-run of the same micro-batch adds identical rows, which reads resolve
-        to the same cells."""
-        (stored.sortWithinPartitions(self.mapping.key)
-         .write.mode(mode).parquet(self.batch_path(batch)))
+        """Write one batch folder, files sorted by key (within each bucket).
+
+        Stream micro-batches use ``mode="append"``: a re-run of the same
+        micro-batch adds identical rows, which reads resolve to the same cells.
+        """
+        key = self.mapping.key
+        if self.buckets:
+            leading = F.substring_index(F.col(key), self.sep, 1)
+            (stored.withColumn(BUCKET, self.bucket_of(leading))
+             .sortWithinPartitions(BUCKET, key)
+             .write.mode(mode).partitionBy(BUCKET).parquet(self.batch_path(batch)))
+        else:
+            stored.sortWithinPartitions(key).write.mode(mode).parquet(self.batch_path(batch))
 
     def next_batch(self) -> int:
         """One more than the highest batch folder, finished or not, so a write
@@ -306,17 +324,22 @@ class KeyedTable:
 
     # -- reads ----------------------------------------------------------------
 
-    def _read_batches(self, as_of: int | None = None,
-                      batches: Sequence[int] | None = None) -> tuple[DataFrame, int]:
+    def _read_batches(self, as_of: int | None = None, batches: Sequence[int] | None = None,
+                      bucket: Column | None = None) -> tuple[DataFrame, int]:
         if batches is None:
             batches = [b for b in self.batches() if as_of is None or b <= as_of]
-        schema = self._stored_schema()
+        schema = self._stored_schema().add(BATCH, T.IntegerType())
+        if self.buckets:
+            schema = schema.add(BUCKET, T.IntegerType())
         if not batches:
-            empty = self.spark.createDataFrame([], schema.add(BATCH, T.IntegerType()))
+            empty = self.spark.createDataFrame([], schema)
             return self.mapping.from_stored(empty, [BATCH, *[n for n, _ in self.sequence]]), 0
+        # Declaring the folder columns keeps them even for a batch with no rows.
         stored = (self.spark.read.schema(schema).option("basePath", self.path)
                   .parquet(*[self.batch_path(b) for b in batches]))
         stored = stored.withColumn(BATCH, F.col(BATCH).cast("int"))
+        if bucket is not None and self.buckets:
+            stored = stored.where(F.col(BUCKET) == bucket)
         return self.mapping.from_stored(stored, [BATCH, *[n for n, _ in self.sequence]]), len(batches)
 
     def _resolve(self, rows: DataFrame, n_batches: int) -> DataFrame:
@@ -335,7 +358,8 @@ class KeyedTable:
         later = sum(fs.size(self.spark, self.batch_path(b)) for b in batches[1:])
         return base > 0 and later <= self.delta_ratio * base
 
-    def scan(self, as_of: int | None = None, where: Column | None = None) -> DataFrame:
+    def scan(self, as_of: int | None = None, where: Column | None = None,
+             bucket: Column | None = None) -> DataFrame:
         """The current state (or the state after batch ``as_of``), one row per key.
 
         ``where`` may only test the key and its parts, which never change for
@@ -346,11 +370,14 @@ class KeyedTable:
         base plus recent writes), keys the later batches do not touch are
         read straight from the first batch, and only touched keys are
         merged: the large first batch is then not shuffled by key.
+
+        ``bucket`` restricts the read to one bucket folder; lookups pass the
+        bucket of the key's leading part.
         """
         batches = [b for b in self.batches() if as_of is None or b <= as_of]
         if len(batches) > 1 and not self.sequence and self._small_deltas(batches):
-            base, _ = self._read_batches(batches=batches[:1])
-            later, n_later = self._read_batches(batches=batches[1:])
+            base, _ = self._read_batches(batches=batches[:1], bucket=bucket)
+            later, n_later = self._read_batches(batches=batches[1:], bucket=bucket)
             if where is not None:
                 base, later = base.where(where), later.where(where)
             key = self.mapping.key
@@ -358,7 +385,7 @@ class KeyedTable:
             untouched = base.join(touched, key, "left_anti").select(key, *self.mapping.names)
             merged = self._resolve(base.join(touched, key, "left_semi").unionByName(later), n_later + 1)
             return untouched.unionByName(merged)
-        rows, n = self._read_batches(batches=batches)
+        rows, n = self._read_batches(batches=batches, bucket=bucket)
         if where is not None:
             rows = rows.where(where)
         return self._resolve(rows, n)
@@ -378,8 +405,9 @@ class KeyedTable:
             raise ValueError(f"not key parts: {sorted(unknown)}")
         given = {p: v for p, v in parts.items() if v is not None}
         key = F.col(self.mapping.key)
+        bucket = self._bucket_for(given)
         if len(given) == len(self.key_parts):
-            return self.scan(where=key == F.lit(self.key_for(given)))
+            return self.scan(where=key == F.lit(self.key_for(given)), bucket=bucket)
         leading = []
         for p in self.key_parts:
             if p not in given:
@@ -391,7 +419,15 @@ class KeyedTable:
         for p in self.key_parts[len(leading):]:
             if p in given:
                 cond = cond & (F.col(p) == F.lit(given[p]))
-        return self.scan(where=cond)
+        return self.scan(where=cond, bucket=bucket)
+
+    def _bucket_for(self, given: Mapping[str, object]) -> Column | None:
+        """The bucket holding keys with the given leading part, when it is given,
+        as a constant expression (folded at planning, so it prunes folders)."""
+        first = self.key_parts[0]
+        if not self.buckets or first not in given:
+            return None
+        return self.bucket_of(F.lit(str(given[first])))
 
     # -- changes --------------------------------------------------------------
 
@@ -451,7 +487,8 @@ class KeyedTable:
         value of some column, with their sequence, so later writes carrying
         older sequence values resolve exactly as they would have before.
         """
-        target = KeyedTable(self.spark, new_path, self.mapping, self.key_parts, self.sep, self.sequence)
+        target = KeyedTable(self.spark, new_path, self.mapping, self.key_parts, self.sep, self.sequence,
+                            self.delta_ratio, self.buckets)
         target.create()
         if not self.sequence:
             target._write_stored(self.mapping.to_stored(self.scan()), 1)

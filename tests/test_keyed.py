@@ -188,3 +188,18 @@ def test_clean_batch_has_an_empty_quarantine(spark, tmp_dir):
     table = KeyedTable(spark, f"{tmp_dir}/clean").create()
     b = table.write_batch(jobs.keyed_rows(_events(spark, BASE)))
     assert table.quarantined(b).count() == 0 and table.quarantined().count() == 0
+
+
+def test_driver_lookup_reads_one_bucket(spark, sf001, tmp_dir):
+    table = jobs.load_batches(spark, sf001, f"{tmp_dir}/b")
+    hit = table.lookup(driverId=7)
+    plan = hit._jdf.queryExecution().executedPlan().toString()
+    # The bucket test is folded to a constant and prunes folders at the scan.
+    import re
+    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", plan), plan
+    flat = KeyedTable(spark, f"{tmp_dir}/flat", buckets=0).create()
+    for b in (1, 2):
+        rows = spark.read.parquet(f"{sf001}/truck_events.parquet" if b == 1 else f"{sf001}/truck_events_extra.parquet")
+        flat.write_batch(jobs.keyed_rows(rows))
+    a, c = hit, flat.lookup(driverId=7)
+    assert a.count() > 0 and a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
