@@ -172,10 +172,12 @@ class KeyedTable:
     """A keyed table at ``path`` with a declared mapping.
 
     ``key_parts`` names the columns the row key is built from, in order;
-    they cannot be assigned by ``update``.  Each batch folder is split into
-    ``buckets`` folders by a hash of the key's leading part, so a lookup that
-    names it (a driver, for event keys) reads one bucket; ``buckets=0``
-    keeps one flat folder per batch.  With ``sequence`` columns a batch
+    they cannot be assigned by ``update``.  With ``buckets`` > 0 each batch
+    folder is split into that many folders by a hash of the key's leading
+    part, so a lookup that names it (a driver, for event keys) reads one
+    bucket; writes then pay one more shuffle to size the files per bucket.
+    The default, 0, keeps one flat folder per batch, which suits tables read
+    mostly in full.  With ``sequence`` columns a batch
     may hold several rows per key, and every read orders cells by that
     sequence (then by batch) instead of by batch alone; the sequence is stored
     with the rows.
@@ -184,7 +186,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, mapping: TableMapping = EVENT_MAPPING,
                  key_parts: Sequence[str] = EVENT_KEY_PARTS, sep: str = KEY_SEPARATOR,
                  sequence: Sequence[tuple[str, str]] = (), delta_ratio: float = 0.25,
-                 buckets: int = 16):
+                 buckets: int = 0):
         self.spark = spark
         self.delta_ratio = delta_ratio
         self.buckets = buckets
@@ -238,7 +240,10 @@ class KeyedTable:
         key = self.mapping.key
         if self.buckets:
             leading = F.substring_index(F.col(key), self.sep, 1)
+            # Rebalancing on the bucket lets adaptive execution write few,
+            # well-sized files per bucket and split a very large bucket.
             (stored.withColumn(BUCKET, self.bucket_of(leading))
+             .hint("rebalance", BUCKET)
              .sortWithinPartitions(BUCKET, key)
              .write.mode(mode).partitionBy(BUCKET).parquet(self.batch_path(batch)))
         else:

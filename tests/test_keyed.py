@@ -191,7 +191,9 @@ def test_clean_batch_has_an_empty_quarantine(spark, tmp_dir):
 
 
 def test_driver_lookup_reads_one_bucket(spark, sf001, tmp_dir):
-    table = jobs.load_batches(spark, sf001, f"{tmp_dir}/b")
+    table = KeyedTable(spark, f"{tmp_dir}/b", buckets=16).create()
+    for name in ("truck_events", "truck_events_extra"):
+        table.write_batch(jobs.keyed_rows(spark.read.parquet(f"{sf001}/{name}.parquet")))
     hit = table.lookup(driverId=7)
     plan = hit._jdf.queryExecution().executedPlan().toString()
     # The bucket test is folded to a constant and prunes folders at the scan.
@@ -203,3 +205,6 @@ def test_driver_lookup_reads_one_bucket(spark, sf001, tmp_dir):
         flat.write_batch(jobs.keyed_rows(rows))
     a, c = hit, flat.lookup(driverId=7)
     assert a.count() > 0 and a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
+    for x, y in ((table.scan(), flat.scan()), (table.scan(as_of=1), flat.scan(as_of=1)),
+                 (table.diff(1, 2), flat.diff(1, 2)), (table.lookup(driverId=7, truckId=13), flat.lookup(driverId=7, truckId=13))):
+        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
