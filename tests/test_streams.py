@@ -289,3 +289,14 @@ def test_compacted_epoch_table_reads_the_same(spark, sf001, tmp_dir):
     after = latest_per_key(read_epochs(spark, f"{tmp_dir}/counts", schema), ["driverId"])
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     assert jobs.stream_driver_counts(spark, sf001).exceptAll(after).count() == 0
+
+
+def test_compacted_dedup_copies_keep_the_earliest(spark, sf001, tmp_dir):
+    from fleetlake.streaming import events as sev
+    from fleetlake.streaming.sinks import compact_epochs, read_epochs
+    schema = "msg_time timestamp, part int, pos bigint, key binary, value binary"
+    before = jobs.stream_dedup_messages(spark, sf001, work=f"{tmp_dir}/w")
+    through = compact_epochs(spark, f"{tmp_dir}/w/copies", schema, sev.earliest_copies)
+    assert through is not None
+    after = sev.earliest_copies(read_epochs(spark, f"{tmp_dir}/w/copies", schema)).select("part", "pos", "key", "value")
+    assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
