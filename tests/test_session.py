@@ -6,8 +6,8 @@ from fleetlake.session import checkpoint_root, new_database_name, scratch_path
 
 
 def test_scratch_paths_live_under_the_checkpoint_dir(spark):
-    root = spark.conf.get("spark.checkpoint.dir")
-    assert checkpoint_root(spark) == root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert root and checkpoint_root(spark) == root.rstrip("/")
     a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert a.startswith(root.rstrip("/") + "/fleetlake/job-") and a != b
     assert new_database_name() != new_database_name()
