@@ -82,3 +82,9 @@ def test_event_table_prunes_partitions(spark, sf001, tmp_dir):
     files = one_day.inputFiles()
     assert files and all("event_date=2026-01-06" in f for f in files)
     assert tables.EVENT_COLUMNS[0] == "eventId"
+
+
+def test_missing_folder_ingests_nothing(spark, tmp_dir):
+    out = jobs.ingest_directory(spark, f"{tmp_dir}/no-such-folder", "empty_ingest", f"{tmp_dir}/wh")
+    assert out.count() == 0 and out.columns == ["table_name", "n_rows"]
+    assert [t.name for t in spark.catalog.listTables("empty_ingest")] == []
