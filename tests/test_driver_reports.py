@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fleetlake.operators import reports
@@ -63,3 +65,20 @@ def test_median_from_counts_even_and_odd(spark):
                                    "g int, v int, n long")
     got = {r.g: r.median for r in reports.median_from_counts(counts, "g", "v").collect()}
     assert got == {1: 6.0, 2: 3.0}
+
+
+DRIVER = st.one_of(st.none(), st.integers(1, 5))
+MEASURE = st.one_of(st.none(), st.integers(-5, 999))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(st.integers(1, 4), st.sampled_from(["a", "b"])), min_size=1, max_size=6),
+       st.lists(st.tuples(DRIVER, MEASURE, MEASURE), max_size=12))
+def test_eager_totals_equal_totals_after_the_join(spark, roster_rows, sheet_rows):
+    # Made-up rosters and timesheets with repeats, NULLs and unknown drivers.
+    roster = spark.createDataFrame(roster_rows, "driverId bigint, name string")
+    sheets = spark.createDataFrame(sheet_rows, "driverId bigint, hours_logged int, miles_logged int")
+    eager = reports.driver_totals(roster, sheets)
+    lazy = (roster.join(sheets, "driverId", "left").groupBy("driverId", "name")
+            .agg(F.sum("hours_logged").alias("HOURS_LOGGED"), F.sum("miles_logged").alias("MILES_LOGGED")))
+    assert sorted(eager.collect()) == sorted(lazy.collect())
