@@ -41,3 +41,20 @@ def test_standing_jobs(spark, sf0001, tmp_dir):
     archived = spark.read.schema("value string").json(f"{tmp_dir}/a").count()
     topic = spark.read.parquet(f"{sf0001}/event_messages.parquet").where("topic = 'fleet-driver-events'").count()
     assert archived == topic
+
+
+def test_keyed_events_command(spark, sf0001, tmp_dir):
+    from fleetlake.operators.keyed import KeyedTable
+    folder = f"{tmp_dir}/events"
+    os.makedirs(folder)
+    for source, name in (("truck_events", "dangerous-driver.csv"), ("truck_events_extra", "extra-driver.csv")):
+        pdf = pq.read_table(f"{sf0001}/{source}.parquet").to_pandas()
+        pdf["eventTime"] = pdf["eventTime"].dt.tz_convert("UTC").dt.strftime("%Y-%m-%d %H:%M:%S.%f").str[:-3]
+        for c in ("driverId", "routeId", "truckId"):
+            pdf[c] = pdf[c].astype("Int64")
+        pdf.to_csv(f"{folder}/{name}", index=False)
+    table_path = f"{tmp_dir}/table"
+    assert main(["keyed-events", folder, table_path, "--driver", "7", "--new", "Renamed"]) == 0
+    table = KeyedTable(spark, table_path)
+    assert table.batches() == [1, 2, 3]
+    assert table.scan().where("driverId = 7 AND routeName = 'Renamed'").count() > 0
