@@ -6,6 +6,7 @@
     python -m fleetlake keyed-events <csv-folder> <table-path> [--driver 7 --old NAME --new NAME]
     python -m fleetlake archive-topic --archive PATH --checkpoint PATH
                                       (--servers HOSTS --topic NAME | --replay FOLDER) [--until-caught-up]
+                                      [--starting-offsets earliest|latest] [--max-offsets-per-trigger N]
 
 ``run`` executes a job over a folder of source tables (``<table>.parquet``)
 and writes its result.  The other three are the fleet's standing jobs:
@@ -73,6 +74,10 @@ def _parser() -> argparse.ArgumentParser:
     archive.add_argument("--servers")
     archive.add_argument("--topic", default="fleet-driver-events")
     archive.add_argument("--replay", help="folder of stored topic records instead of a broker")
+    archive.add_argument("--starting-offsets", default="earliest",
+                         help="where a new subscription starts: earliest or latest")
+    archive.add_argument("--max-offsets-per-trigger", type=int, default=None,
+                         help="cap on records per micro-batch when reading from Kafka")
     archive.add_argument("--until-caught-up", action="store_true",
                          help="stop once everything available is archived")
     return parser
@@ -105,9 +110,10 @@ def main(argv: list[str] | None = None) -> int:
         from fleetlake.sources.topic import read_topic, read_topic_files
         from fleetlake.streaming.sinks import finish
         if args.replay:
-            records = read_topic_files(spark, args.replay, args.topic)
+            records = read_topic_files(spark, args.replay, args.topic, starting=args.starting_offsets)
         elif args.servers:
-            records = read_topic(spark, args.servers, args.topic)
+            records = read_topic(spark, args.servers, args.topic, args.starting_offsets,
+                                 max_offsets_per_trigger=args.max_offsets_per_trigger)
         else:
             parser.error("archive-topic needs --servers or --replay")
         query = stream_jobs.archive_topic(spark, records, args.archive, args.checkpoint,
