@@ -96,3 +96,10 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     if len(words) == 0:
         return words
     return np.unique(window_hashes(words, min(size, len(words))))
+
+
+def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the given ranges of word hashes, of any lengths."""
+    sums = np.zeros(len(words) + 1, dtype=np.uint64)
+    np.cumsum(words * _power_table(_BASE, len(words))[:len(words)], out=sums[1:])
+    return sum_hashes(sums, starts, ends)
