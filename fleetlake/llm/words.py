@@ -103,3 +103,8 @@ def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     sums = np.zeros(len(words) + 1, dtype=np.uint64)
     np.cumsum(words * _power_table(_BASE, len(words))[:len(words)], out=sums[1:])
     return sum_hashes(sums, starts, ends)
+
+
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """Bytes with A-Z turned into a-z."""
+    return _LOWER[data]
