@@ -33,6 +33,8 @@ PREFIX = 6
 #: Above the word number, a place holds a mark of its text, which tells apart
 #: rows that share a doc_id.
 _PLACE_BITS = 40
+#: Documents unpacked at a time.
+_ROWS = 100
 
 
 def _mark(data: bytes) -> int:
@@ -80,26 +82,39 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([zlib.compress(x, 1) for x in data], pa.binary())], names=["doc_id", "mark", "packed"])
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, _ROWS):
+            yield batch.slice(start, _ROWS)
+
+
+def _spans(spans: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and lengths from a list of (start, many)."""
+    if not spans.is_valid:
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    return tuple(x.to_numpy() for x in spans.values.flatten())
+
+
 def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The single windows of the listed runs."""
-    for batch in batches:
-        for doc_id, mark, packed, runs in zip(*(batch.column(n).to_pylist() for n in ("doc_id", "mark", "packed", "runs"))):
-            hashes = window_hashes(word_hashes(zlib.decompress(packed).decode("utf-8", "surrogatepass")), window)
-            at = np.concatenate([np.arange(r["start"], r["start"] + r["many"]) for r in runs])
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(at), doc_id)), pa.array(at + mark), pa.array(hashes[at].view(np.int64))],
-                                             names=["doc_id", "place", "window"])
+    for batch in _slices(batches):
+        for doc_id, mark, packed, runs in zip(*(batch.column(n) for n in ("doc_id", "mark", "packed", "runs"))):
+            hashes = window_hashes(word_hashes(zlib.decompress(packed.as_py()).decode("utf-8", "surrogatepass")), window)
+            start, many = _spans(runs)
+            at = np.repeat(start - np.cumsum(many) + many, many) + np.arange(many.sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(at), doc_id.as_py())), pa.array(at + mark.as_py()), pa.array(hashes[at].view(np.int64))],
+                names=["doc_id", "place", "window"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in _slices(batches):
         rows = []
-        for packed, repeats in zip(batch.column("packed").to_pylist(), batch.column("repeats").to_pylist()):
-            text = zlib.decompress(packed)
+        for packed, repeats in zip(batch.column("packed"), batch.column("repeats")):
+            text = zlib.decompress(packed.as_py())
             starts, ends = word_spans(np.frombuffer(text, dtype=np.uint8))
-            edges = np.zeros(len(starts) + 1, dtype=np.int64)
-            for r in repeats or []:
-                edges[r["start"]] += 1
-                edges[r["start"] + r["many"]] -= 1
+            first, many = _spans(repeats)
+            edges = np.bincount(first, minlength=len(starts) + 1) - np.bincount(first + many, minlength=len(starts) + 1)
             kept = np.flatnonzero(edges.cumsum()[:-1] == 0)
             rows.append((len(starts), len(starts) - len(kept),
                          b" ".join([text[a:b] for a, b in zip(starts[kept].tolist(), ends[kept].tolist())])))
