@@ -20,11 +20,11 @@ PAYLOAD_FIELDS = ["eventId", "driverId", "driverName", "eventTime", "eventType",
 # does not start with a quote and holds no comma or line break.  Possessive
 # quantifiers keep the match linear in the line length.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n][^,\r\n]*+|)'
-TEN_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{9}}$"
+TEN_FIELDS = rf"^{_FIELD}(?:,{_FIELD}){{9}}\z"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
-_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
+_EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 _CSV_OPTIONS = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false",
                 "ignoreTrailingWhiteSpace": "false", "nullValue": "", "mode": "PERMISSIVE"}
@@ -78,15 +78,14 @@ def parse_event_payload(records: DataFrame, value: str = "value") -> DataFrame:
     ``field_count`` (not exactly ten CSV fields), ``bad_field`` (a field
     breaks its type rule).
 
-    The whole check is one expression over a one-element array, so the line
-    is split once per evaluation even where the optimizer copies the check
-    into a pushed-down filter.
+    A line is split only once it has ten fields, since the CSV parser stops at
+    lines with tens of thousands.  The check is one generated row per record,
+    which the optimizer does not copy into filters, so each line is parsed once.
     """
     raw_bytes = F.col(value)
     text = raw_bytes.cast("string")
-    split = F.array(F.from_csv(text, _RAW_SCHEMA, _CSV_OPTIONS))
-    checked = F.transform(split, lambda f: _checked(f, raw_bytes, text))[0]
-    out = records.withColumn("__p", checked)
-    valid = F.col("__p.reason").isNull()
-    return out.select(*records.columns, F.col("__p.reason").alias("reason"),
-                      *[F.when(valid, F.col(f"__p.{n}")).alias(n) for n in PAYLOAD_FIELDS])
+    split = F.array(F.from_csv(F.when(text.rlike(TEN_FIELDS), text), _RAW_SCHEMA, _CSV_OPTIONS))
+    checked = F.transform(split, lambda f: _checked(f, raw_bytes, text))
+    typed = F.transform(checked, lambda p: F.struct(
+        p["reason"].alias("reason"), *[F.when(p["reason"].isNull(), p[n]).alias(n) for n in PAYLOAD_FIELDS]))
+    return records.select(*records.columns, F.inline_outer(typed))

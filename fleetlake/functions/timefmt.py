@@ -12,17 +12,17 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
-def _session_tz(spark: SparkSession) -> str:
-    return spark.conf.get("spark.sql.session.timeZone") or "UTC"
-
-
 def utc_wallclock(spark: SparkSession, ts: Column) -> Column:
-    """The UTC wall-clock time of an instant, as ``timestamp_ntz``."""
-    tz = _session_tz(spark)
-    local = ts.cast("timestamp_ntz")
-    if tz in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
-        return local
-    return F.convert_timezone(F.lit(tz), F.lit("UTC"), local)
+    """The UTC wall-clock time of an instant, as ``timestamp_ntz``.
+
+    Outside UTC it is counted from the epoch: local time would not tell apart
+    the two passes through the hour that clocks repeat in autumn.
+    """
+    if (spark.conf.get("spark.sql.session.timeZone") or "UTC") in ("UTC", "Etc/UTC", "Z", "+00:00", "GMT"):
+        return ts.cast("timestamp_ntz")
+    seconds = (F.unix_micros(ts).cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    none = F.lit(0)
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(none, none, none, seconds)
 
 
 def utc_text(spark: SparkSession, ts: Column) -> Column:

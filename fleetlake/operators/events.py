@@ -161,10 +161,10 @@ def grid_hotspots(events: DataFrame, n: int = 25, cells_per_degree: int = 10) ->
 def orphan_events(events: DataFrame, roster: DataFrame) -> DataFrame:
     """Per driver id missing from the roster: its events and first and last event time."""
     return (events.where(F.col("driverId").isNotNull())
-            .join(roster_ids(roster), "driverId", "left_anti")
             .groupBy("driverId")
             .agg(F.count(F.lit(1)).alias("n_events"),
-                 F.min("eventTime").alias("first_time"), F.max("eventTime").alias("last_time")))
+                 F.min("eventTime").alias("first_time"), F.max("eventTime").alias("last_time"))
+            .join(roster_ids(roster), "driverId", "left_anti"))
 
 
 def name_mismatch(events: DataFrame, roster: DataFrame) -> DataFrame:
@@ -172,14 +172,14 @@ def name_mismatch(events: DataFrame, roster: DataFrame) -> DataFrame:
     differs from the roster's once case and spacing are ignored."""
     names = roster.groupBy("driverId").agg(F.max(F.col("name")).alias("__roster_name"))
     typed = events.where(F.col("driverId").isNotNull() & F.col("driverName").isNotNull()) \
-        .select("driverId", "driverName")
+        .groupBy("driverId", "driverName").agg(F.count(F.lit(1)).alias("__n"))
     joined = typed.join(names, "driverId")
     differs = (F.col("__roster_name").isNull()
                | (comparable_name(F.col("driverName")) != comparable_name(F.col("__roster_name"))))
     return (joined.groupBy("driverId")
             .agg(F.max(strip_ws(F.col("__roster_name"))).alias("roster_name"),
-                 F.countDistinct("driverName").alias("spellings"),
-                 F.count(F.when(differs, 1)).alias("mismatches")))
+                 F.count(F.lit(1)).alias("spellings"),
+                 F.coalesce(F.sum(F.when(differs, F.col("__n"))), F.lit(0)).alias("mismatches")))
 
 
 def duplicate_keys(events: DataFrame) -> DataFrame:

@@ -40,12 +40,16 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    links = undirected(edges, src, dst).where(F.col("a") != F.col("b")).checkpoint()
+    named = undirected(edges, src, dst).checkpoint()
+    links = named.where(F.col("a") != F.col("b"))
+    alone = (named.where(F.col("a") == F.col("b")).join(links.select("a").distinct(), "a", "left_anti")
+             .select(F.col("a").alias("node"), F.col("b").alias("component")))
     for _ in range(max_rounds):
         state = _star_state(links)
         settled = state.where((F.col("low") < F.col("a")) & (F.col("degree") > 1)).limit(1).count() == 0
         if settled:
-            return state.select(F.col("a").alias("node"), F.least("a", "low").alias("component"))
+            found = state.select(F.col("a").alias("node"), F.least("a", "low").alias("component"))
+            return found.unionByName(alone)
         # Large star: every larger neighbour of a node is linked to the node's least neighbour-or-self.
         local_min = state.select("a", F.least("a", "low").alias("m"))
         large = (links.where(F.col("b") > F.col("a")).join(local_min, "a")

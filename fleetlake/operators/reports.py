@@ -127,10 +127,10 @@ def validate_timesheets(timesheets: DataFrame, roster: DataFrame, weeks: int = S
 def orphan_timesheets(timesheets: DataFrame, roster: DataFrame) -> DataFrame:
     """Per driver id missing from the roster: its rows and first and last week."""
     return (timesheets.where(F.col("driverId").isNotNull())
-            .join(roster_ids(roster), "driverId", "left_anti")
             .groupBy("driverId")
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.min("week").alias("first_week"), F.max("week").alias("last_week")))
+                 F.min("week").alias("first_week"), F.max("week").alias("last_week"))
+            .join(roster_ids(roster), "driverId", "left_anti"))
 
 
 def roster_dedup(roster: DataFrame) -> DataFrame:

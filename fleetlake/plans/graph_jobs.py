@@ -43,21 +43,21 @@ def driver_truck_components(spark: SparkSession, folder: str) -> DataFrame:
     """Crews: drivers linked through shared trucks, with each crew's least driver
     and its numbers of drivers and trucks.
 
-    Drivers and trucks are nodes of one graph; a driver id d is node 2d and a
-    truck id t is node 2t + 1, so the two kinds never collide.
+    Drivers and trucks are nodes of one graph: a node is a kind (0 for drivers,
+    1 for trucks) and an id, so the two never collide and drivers come first.
     """
     pairs = (tables.both_event_batches(spark, folder)
              .where(F.col("driverId").isNotNull() & F.col("truckId").isNotNull())
              .select("driverId", "truckId").distinct())
-    edges = pairs.select((F.col("driverId") * 2).alias("src"), (F.col("truckId") * 2 + 1).alias("dst"))
-    comp = connected_components(edges)
-    is_driver = F.pmod(F.col("node"), F.lit(2)) == 0
+    node = lambda kind, column: F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id"))
+    comp = connected_components(pairs.select(node(0, "driverId").alias("src"), node(1, "truckId").alias("dst")))
+    is_driver = F.col("node.kind") == 0
     crews = (comp.groupBy("component")
-             .agg(F.min(F.when(is_driver, F.col("node") / 2)).cast("bigint").alias("crew"),
+             .agg(F.min(F.when(is_driver, F.col("node.id"))).alias("crew"),
                   F.count(F.when(is_driver, 1)).alias("drivers"),
                   F.count(F.when(~is_driver, 1)).alias("trucks")))
     return (comp.where(is_driver).join(crews, "component")
-            .select((F.col("node") / 2).cast("bigint").alias("driverId"), "crew", "drivers", "trucks"))
+            .select(F.col("node.id").alias("driverId"), "crew", "drivers", "trucks"))
 
 
 _TOWN_LINKS_SQL = """

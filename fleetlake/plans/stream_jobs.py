@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 from fleetlake.functions.payload import PAYLOAD_FIELDS
 from fleetlake.operators.events import with_row_key
 from fleetlake.operators.keyed import KeyedTable
+from fleetlake.operators.sequences import sessionize
 from fleetlake.session import scratch_path
 from fleetlake.sources import tables
 from fleetlake.sources.topic import EVENT_TOPIC, ENVELOPE_SCHEMA, read_topic_files
 from fleetlake.streaming import events as sev
-from fleetlake.streaming.sessions import OUTPUT_SCHEMA as SESSION_UPDATE_SCHEMA
-from fleetlake.streaming.sessions import current_sessions, session_updates
-from fleetlake.streaming.sinks import (append_files, archive_json, finish, latest_per_key, read_epochs,
-                                       start, to_epoch_table)
+from fleetlake.streaming.sinks import (append_files, archive_json, finish, read_epochs, start,
+                                       to_epoch_table)
 
 VALID_SCHEMA = ("part int, pos bigint, msg_time timestamp, eventId bigint, driverId bigint, "
                 "driverName string, eventTime timestamp, eventType string, latitudeColumn double, "
@@ -40,8 +39,8 @@ def _work(spark: SparkSession, label: str, work: str | None) -> str:
     return (work or scratch_path(spark, label)).rstrip("/")
 
 
-def _topic(spark: SparkSession, folder: str, starting: str = "earliest") -> DataFrame:
-    return read_topic_files(spark, folder, EVENT_TOPIC, starting=starting)
+def _topic(spark: SparkSession, folder: str, starting: str = "earliest", positions: str | None = None) -> DataFrame:
+    return read_topic_files(spark, folder, EVENT_TOPIC, starting=starting, positions=positions)
 
 
 def topic_subscribe(spark: SparkSession, folder: str, starting: str = "earliest",
@@ -49,7 +48,7 @@ def topic_subscribe(spark: SparkSession, folder: str, starting: str = "earliest"
     """The driver-event topic's records with their envelope columns."""
     w = _work(spark, "topic-subscribe", work)
     cols = ["topic", "part", "pos", "key", "value", "msg_time"]
-    finish(append_files(_topic(spark, folder, starting).select(*cols), f"{w}/out", f"{w}/checkpoint"))
+    finish(append_files(_topic(spark, folder, starting, f"{w}/start").select(*cols), f"{w}/out", f"{w}/checkpoint"))
     return spark.read.schema(ENVELOPE_SCHEMA).parquet(f"{w}/out").select(*cols)
 
 
@@ -117,8 +116,8 @@ def stream_parse_payload(spark: SparkSession, folder: str, work: str | None = No
 def stream_payload_error_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Records that fail parsing, counted by the first rule they break."""
     w = _work(spark, "payload-errors", work)
-    finish(to_epoch_table(sev.payload_error_counts(_topic(spark, folder)), f"{w}/counts", f"{w}/checkpoint"))
-    return latest_per_key(read_epochs(spark, f"{w}/counts", "reason string, n bigint"), ["reason"])
+    finish(to_epoch_table(_topic(spark, folder), f"{w}/counts", f"{w}/checkpoint", sev.payload_error_counts))
+    return sev.summed(read_epochs(spark, f"{w}/counts", "reason string, n bigint"), ["reason"], ["n"])
 
 
 def stream_dedup_messages(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -129,12 +128,7 @@ def stream_dedup_messages(spark: SparkSession, folder: str, work: str | None = N
     stream was cut or how far apart copies arrived.
     """
     w = _work(spark, "dedup-messages", work)
-
-    def write(batch: DataFrame, epoch: int) -> None:
-        sev.earliest_copies(batch).write.mode("append").parquet(f"{w}/copies/epoch={epoch}")
-
-    writer = _topic(spark, folder).writeStream.outputMode("append").foreachBatch(write)
-    finish(start(writer, f"{w}/checkpoint"))
+    finish(to_epoch_table(_topic(spark, folder), f"{w}/copies", f"{w}/checkpoint", sev.earliest_copies))
     stored = read_epochs(spark, f"{w}/copies", "msg_time timestamp, part int, pos bigint, key binary, value binary")
     return sev.earliest_copies(stored).select("part", "pos", "key", "value")
 
@@ -143,14 +137,18 @@ def _valid(spark: SparkSession, folder: str) -> DataFrame:
     return sev.valid_events(_topic(spark, folder))
 
 
+def _per_batch(partial):
+    """``partial`` of the valid events in a micro-batch of topic records."""
+    return lambda records: partial(sev.valid_events(records))
+
+
 def stream_windowed_type_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """On-time events per hour of event time and event type."""
     w = _work(spark, "windowed-type-counts", work)
-    finish(to_epoch_table(sev.windowed_type_counts(_valid(spark, folder)), f"{w}/counts", f"{w}/checkpoint"))
+    finish(to_epoch_table(_topic(spark, folder), f"{w}/counts", f"{w}/checkpoint", _per_batch(sev.windowed_type_counts)))
     rows = read_epochs(spark, f"{w}/counts",
                        "window_start timestamp, window_end timestamp, eventType string, n bigint")
-    return latest_per_key(rows, ["window_start", "eventType"]) \
-        .select("window_start", "window_end", "eventType", "n")
+    return sev.summed(rows, ["window_start", "window_end", "eventType"], ["n"])
 
 
 def stream_late_events(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -164,32 +162,35 @@ def stream_late_events(spark: SparkSession, folder: str, work: str | None = None
 def stream_driver_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Running counts of events and dangerous events per driver."""
     w = _work(spark, "driver-counts", work)
-    finish(to_epoch_table(sev.driver_counts(_valid(spark, folder)), f"{w}/counts", f"{w}/checkpoint"))
-    return latest_per_key(read_epochs(spark, f"{w}/counts", "driverId bigint, events bigint, dangerous bigint"),
-                          ["driverId"])
+    finish(to_epoch_table(_topic(spark, folder), f"{w}/counts", f"{w}/checkpoint", _per_batch(sev.driver_counts)))
+    rows = read_epochs(spark, f"{w}/counts", "driverId bigint, events bigint, dangerous bigint")
+    return sev.summed(rows, ["driverId"], ["events", "dangerous"])
 
 
 def stream_approx_distinct_drivers_per_hour(spark: SparkSession, folder: str,
                                             work: str | None = None) -> DataFrame:
     """Estimated distinct active drivers per UTC hour of event time from the topic stream."""
     w = _work(spark, "drivers-per-hour", work)
-    finish(to_epoch_table(sev.approx_drivers_per_hour(_valid(spark, folder)), f"{w}/counts", f"{w}/checkpoint"))
-    rows = read_epochs(spark, f"{w}/counts", "window_start timestamp, window_end timestamp, drivers double")
-    return latest_per_key(rows, ["window_start"]).select("window_start", "window_end", "drivers")
+    finish(to_epoch_table(_topic(spark, folder), f"{w}/sketches", f"{w}/checkpoint", _per_batch(sev.driver_sketches)))
+    return sev.estimated_drivers(read_epochs(
+        spark, f"{w}/sketches", "window_start timestamp, window_end timestamp, sketch binary"))
 
 
 def stream_session_windows(spark: SparkSession, folder: str, work: str | None = None,
                            gap_seconds: int = 30 * 60) -> DataFrame:
     """Driver sessions from the topic, closing after thirty minutes without events.
 
-    On-time events feed a stateful session operator whose per-micro-batch
-    updates (new, grown and merged-away sessions) go to an epoch table; the
-    newest version of each session is the answer, whatever the batching.
+    Each micro-batch stores its distinct on-time events.  Sessions are cut when
+    read, so the answer depends neither on the batching nor on the order in
+    which events arrive, and a busy driver's events are spread over many tasks.
     """
     w = _work(spark, "session-windows", work)
-    feed = sev.on_time_events(_valid(spark, folder)).select("driverId", "eventId", "eventTime")
-    finish(to_epoch_table(session_updates(feed, gap_seconds), f"{w}/sessions", f"{w}/checkpoint"))
-    return current_sessions(read_epochs(spark, f"{w}/sessions", SESSION_UPDATE_SCHEMA))
+    feed = _per_batch(lambda events: sev.on_time_events(events).where(F.col("driverId").isNotNull())
+                      .select("driverId", "eventId", "eventTime").distinct())
+    finish(to_epoch_table(_topic(spark, folder), f"{w}/events", f"{w}/checkpoint", feed))
+    events = read_epochs(spark, f"{w}/events", "driverId bigint, eventId bigint, eventTime timestamp")
+    return sessionize(events.select("driverId", "eventId", "eventTime").distinct(), "driverId",
+                      F.col("eventTime"), gap_seconds)
 
 
 STREAM_SEQUENCE = (("msg_time", "timestamp"), ("part", "int"), ("pos", "bigint"))

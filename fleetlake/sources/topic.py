@@ -13,11 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.sources import fs
+
 ENVELOPE_SCHEMA = ("topic string, part int, pos bigint, key binary, value binary, "
                    "msg_time timestamp, msg_time_type int")
 ENVELOPE = ["topic", "part", "pos", "key", "value", "msg_time", "msg_time_type"]
 
 EVENT_TOPIC = "fleet-driver-events"
+#: Spark's file source ignores files older than a week, and forgets which ones
+#: it took; a limit beyond any real age makes every file count exactly once.
+ANY_AGE = "36500d"
 
 
 def topic_options(servers: str, topic: str, starting_offsets: str = "earliest",
@@ -62,25 +67,38 @@ def read_topic(spark: SparkSession, servers: str, topic: str, starting_offsets:
         F.col("timestampType").alias("msg_time_type"))
 
 
-def _start_positions(spark: SparkSession, folder: str, pattern: str, topic: str) -> dict[int, int]:
-    """Highest stored offset per partition of ``topic`` (one row per partition)."""
-    rows = (spark.read.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
-            .where(F.col("topic") == topic).groupBy("part").agg(F.max("pos").alias("pos")).collect())
-    return {r["part"]: r["pos"] for r in rows}
+def _start_positions(spark: SparkSession, folder: str, pattern: str, topic: str,
+                     positions: str | None) -> dict[int, int]:
+    """Highest stored offset per partition of ``topic`` (one row per partition).
+
+    With ``positions``, those of the first start are kept in that folder and
+    used again, so a restart delivers what arrived in between.
+    """
+    if positions and fs.exists(spark, f"{positions}/_SUCCESS"):
+        found = spark.read.schema("part int, pos bigint").parquet(positions)
+    else:
+        found = (spark.read.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", pattern).parquet(folder)
+                 .where(F.col("topic") == topic).groupBy("part").agg(F.max("pos").alias("pos")))
+        if positions:
+            found.write.mode("append").parquet(positions)
+            found = spark.read.schema("part int, pos bigint").parquet(positions)
+    return {r["part"]: r["pos"] for r in found.collect()}
 
 
 def read_topic_files(spark: SparkSession, folder: str, topic: str | None = EVENT_TOPIC,
                      pattern: str = "event_messages*.parquet", starting: str = "earliest",
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, positions: str | None = None) -> DataFrame:
     """Replay topic records stored as Parquet files in ``folder`` as a stream.
 
     Files matching ``pattern`` are picked up once each, also when they land
     after the query started; progress is kept in the query's checkpoint.
     With ``topic`` only that topic's records are delivered.  ``starting =
     "latest"`` skips the records already stored when the subscription starts:
-    only higher offsets of each partition are delivered.
+    only higher offsets of each partition are delivered.  ``positions`` names a
+    folder beside the query's checkpoint that keeps that start for restarts.
     """
-    reader = spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", pattern)
+    reader = (spark.readStream.schema(ENVELOPE_SCHEMA).option("pathGlobFilter", pattern)
+              .option("maxFileAge", ANY_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     records = reader.parquet(folder)
@@ -89,7 +107,7 @@ def read_topic_files(spark: SparkSession, folder: str, topic: str | None = EVENT
     if starting == "latest":
         if topic is None:
             raise ValueError("starting='latest' needs a topic")
-        start = _start_positions(spark, folder, pattern, topic)
+        start = _start_positions(spark, folder, pattern, topic, positions)
         if start:
             pairs = [x for p, o in start.items() for x in (F.lit(p), F.lit(o))]
             records = records.where(F.col("pos") > F.coalesce(F.create_map(*pairs)[F.col("part")], F.lit(-1)))

@@ -55,41 +55,45 @@ def late_events(events: DataFrame) -> DataFrame:
                     lateness.cast("bigint").alias("lateness_seconds")))
 
 
-def windowed_type_counts(events: DataFrame, watermark: str = "1 day") -> DataFrame:
-    """On-time events per UTC hour window of event time and canonical event type.
-
-    The watermark bounds how long a window's count is kept in state; records
-    older than it are ignored, so it must exceed how far behind the newest
-    event an on-time record can arrive.
-    """
+def windowed_type_counts(events: DataFrame) -> DataFrame:
+    """On-time events per UTC hour window of event time and canonical event type."""
     t = canonical_event_type(F.col("eventType"))
     return (on_time_events(events).where(t.isNotNull())
             .withColumn("eventType", t)
-            .withWatermark("eventTime", watermark)
             .groupBy(F.window("eventTime", "1 hour"), "eventType")
             .agg(F.count(F.lit(1)).alias("n"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "eventType", "n"))
 
 
-def approx_drivers_per_hour(events: DataFrame, watermark: str = "1 day", rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct drivers per UTC hour of event time (a HyperLogLog++ sketch per window)."""
+def driver_sketches(events: DataFrame, precision: int = 13) -> DataFrame:
+    """A HyperLogLog sketch of the drivers in each UTC hour of event time."""
     return (on_time_events(events).where(F.col("driverId").isNotNull())
-            .withWatermark("eventTime", watermark)
             .groupBy(F.window("eventTime", "1 hour"))
-            .agg(F.approx_count_distinct("driverId", rsd).cast("double").alias("drivers"))
+            .agg(F.hll_sketch_agg("driverId", precision).alias("sketch"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "drivers"))
+                    "sketch"))
+
+
+def estimated_drivers(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct drivers per window, over all sketches of it."""
+    return (sketches.groupBy("window_start", "window_end")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("drivers")))
 
 
 def driver_counts(events: DataFrame) -> DataFrame:
-    """Running count of events and of dangerous events per driver."""
+    """Events and dangerous events per driver."""
     return (events.where(F.col("driverId").isNotNull())
             .groupBy("driverId")
             .agg(F.count(F.lit(1)).alias("events"),
                  F.count(F.when(is_dangerous(F.col("eventType")), 1)).alias("dangerous")))
 
 
+def summed(rows: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
+    """Partial counts of several micro-batches added up per key."""
+    return rows.groupBy(*keys).agg(*[F.sum(v).alias(v) for v in values])
+
+
 def payload_error_counts(records: DataFrame) -> DataFrame:
     """Rejected records counted by the first rule they break."""
     return rejected_records(records).groupBy("reason").agg(F.count(F.lit(1)).alias("n"))

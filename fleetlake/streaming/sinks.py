@@ -11,6 +11,7 @@ for the same epoch again, so the read result does not change.
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,18 +58,32 @@ def append_files(records: DataFrame, path: str, checkpoint: str, fmt: str = "par
 
 
 def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function appending each micro-batch (optionally
-    transformed) under ``<path>/epoch=<id>``."""
+    """A ``foreachBatch`` function storing each micro-batch (optionally
+    transformed) once, as ``<path>/epoch=<id>``.
+
+    Rows are written aside and moved into place whole, and a micro-batch that
+    a restart repeats is left as it was stored, so sums over epochs are safe.
+    """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        rows = transform(batch) if transform else batch
-        rows.write.mode("append").parquet(f"{path}/{EPOCH}={epoch_id}")
+        spark, target = batch.sparkSession, f"{path}/{EPOCH}={epoch_id}"
+        if fs.exists(spark, target):
+            return
+        aside = f"{path}/_aside/{uuid.uuid4().hex}"
+        (transform(batch) if transform else batch).write.parquet(aside)
+        if not fs.rename(spark, aside, target):
+            raise OSError(f"could not move a stored micro-batch to {target}")
     return write
 
 
-def to_epoch_table(updates: DataFrame, path: str, checkpoint: str, output_mode: str = "update",
+def to_epoch_table(records: DataFrame, path: str, checkpoint: str,
+                   transform: Callable[[DataFrame], DataFrame] | None = None,
                    available_now: bool = True) -> StreamingQuery:
-    """Write a stateful query's updated rows into an epoch table."""
-    writer = updates.writeStream.outputMode(output_mode).foreachBatch(epoch_writer(path))
+    """Store what ``transform`` makes of each micro-batch in an epoch table.
+
+    No state is kept between micro-batches and nothing is ever too late:
+    readers combine the epochs.
+    """
+    writer = records.writeStream.outputMode("append").foreachBatch(epoch_writer(path, transform))
     return start(writer, checkpoint, None, available_now)
 
 
@@ -117,11 +132,3 @@ def compact_epochs(spark: SparkSession, path: str, schema: str,
     reduce(rows.where(F.col(EPOCH) <= top)).select(*[c.split()[0] for c in schema.split(",")]) \
         .write.parquet(f"{path}/{BASE}/through={top}")
     return int(top)
-
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The row of the newest epoch for each key."""
-    values = [c for c in rows.columns if c not in keys and c != EPOCH]
-    return (rows.groupBy(*keys)
-            .agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("__row"))
-            .select(*keys, *[F.col(f"__row.{v}").alias(v) for v in values]))

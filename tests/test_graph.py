@@ -40,3 +40,24 @@ def test_long_chain_settles_in_few_rounds(spark):
     comp = connected_components(edges, max_rounds=20)
     assert {r.component for r in comp.collect()} == {0}
     assert comp.count() == n
+
+
+def test_self_link_is_a_component_of_its_own(spark):
+    from fleetlake.operators.graph import connected_components
+    edges = spark.createDataFrame([("a", "b"), ("c", "c"), ("b", "b")], "src string, dst string")
+    assert {(r.node, r.component) for r in connected_components(edges).collect()} == {("a", "a"), ("b", "a"), ("c", "c")}
+
+
+def test_utc_text_tells_both_autumn_hours_apart(spark):
+    import datetime as dt
+    from pyspark.sql import functions as F
+    from fleetlake.functions.timefmt import utc_text
+    old = spark.conf.get("spark.sql.session.timeZone")
+    rows = spark.createDataFrame([(1_793_511_000_000_000,), (1_793_514_600_250_000,)], "us bigint")
+    want = [dt.datetime.fromtimestamp(us // 10 ** 6, dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S") + tail
+            for us, tail in ((1_793_511_000_000_000, ""), (1_793_514_600_250_000, ".25"))]
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert [r[0] for r in rows.select(utc_text(spark, F.timestamp_micros("us"))).collect()] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)

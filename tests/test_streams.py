@@ -176,8 +176,18 @@ def test_keyed_upsert_independent_of_batching(spark, sf001, tmp_dir):
 
 
 def test_latest_start_skips_stored_records(spark, sf001, tmp_dir):
-    got = jobs.topic_subscribe(spark, sf001, starting="latest", work=f"{tmp_dir}/latest")
-    assert got.count() == 0
+    landing = f"{tmp_dir}/landing"
+    _split_topic(sf001, landing, 2)
+    held_back = sorted(os.listdir(landing))[1]
+    os.replace(f"{landing}/{held_back}", f"{tmp_dir}/{held_back}")
+    run = lambda: jobs.topic_subscribe(spark, landing, starting="latest", work=f"{tmp_dir}/latest").count()
+    assert run() == 0
+    start = {r.part: r.pos for r in spark.read.parquet(f"{tmp_dir}/latest/start").collect()}
+    os.replace(f"{tmp_dir}/{held_back}", f"{landing}/{held_back}")
+    later = [r for r in spark.read.parquet(f"{landing}/{held_back}").where("topic = 'fleet-driver-events'").collect()
+             if r.pos > start.get(r.part, -1)]
+    assert run() == len(later) > 0
+    assert run() == len(later)
 
 
 def test_archive_hand_made_payloads(spark, tmp_dir):
@@ -209,20 +219,36 @@ def test_archive_hand_made_payloads(spark, tmp_dir):
     assert reasons[b"\xffA"] == "not_utf8" and reasons[b"a,b"] == "field_count"
 
 
-def test_sessions_independent_of_batching(spark, sf001, model, tmp_dir):
+def test_aggregates_independent_of_batching(spark, sf001, tmp_dir):
+    """Delivered file by file, newest first, every answer equals that of one micro-batch."""
     landing = f"{tmp_dir}/landing"
     _split_topic(sf001, landing, 6)
     for i, name in enumerate(sorted(os.listdir(landing))):
-        os.utime(f"{landing}/{name}", (1_000_000 + i, 1_000_000 + i))
-    from fleetlake.streaming import events as sev
-    from fleetlake.streaming.sessions import OUTPUT_SCHEMA, current_sessions, session_updates
-    from fleetlake.streaming.sinks import finish, read_epochs, to_epoch_table
-    feed = sev.on_time_events(sev.valid_events(read_topic_files(spark, landing, max_files_per_trigger=1)))
-    finish(to_epoch_table(session_updates(feed.select("driverId", "eventId", "eventTime")),
-                          f"{tmp_dir}/s", f"{tmp_dir}/ck"))
-    many = current_sessions(read_epochs(spark, f"{tmp_dir}/s", OUTPUT_SCHEMA))
-    one = jobs.stream_session_windows(spark, sf001)
-    assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0
+        os.utime(f"{landing}/{name}", (1_000_000 - i, 1_000_000 - i))
+    real = jobs.read_topic_files
+    for job in (jobs.stream_session_windows, jobs.stream_windowed_type_counts, jobs.stream_driver_counts,
+                jobs.stream_approx_distinct_drivers_per_hour):
+        one = job(spark, sf001)
+        try:
+            jobs.read_topic_files = lambda *a, **k: real(*a, **{**k, "max_files_per_trigger": 1})
+            many = job(spark, landing)
+        finally:
+            jobs.read_topic_files = real
+        assert many.exceptAll(one).count() == 0 and one.exceptAll(many).count() == 0, job.__name__
+
+
+def test_repeated_micro_batch_is_stored_once(spark, tmp_dir):
+    from fleetlake.streaming.sinks import epoch_writer, read_epochs
+    write = epoch_writer(f"{tmp_dir}/t")
+    for _ in range(2):
+        write(spark.range(5), 0)
+    assert read_epochs(spark, f"{tmp_dir}/t", "id bigint").count() == 5
+
+
+def test_line_with_too_many_fields_is_rejected(spark):
+    # Made-up payloads: one of 25,001 empty fields, one valid but for a line break at its end.
+    rows = spark.createDataFrame([(b"," * 25_000,), (b"1,2,,,,,,,,3\n",), (b"1,2,,,,,,,,3",)], "value binary")
+    assert [r.reason for r in parse_event_payload(rows).collect()] == ["field_count", "field_count", None]
 
 
 def test_parse_and_quarantine_on_odd_rows(spark, odd, tmp_dir):
@@ -272,7 +298,7 @@ def test_compacting_a_stream_fed_table_keeps_its_answers(spark, sf001, tmp_dir):
 
 
 def test_compacted_epoch_table_reads_the_same(spark, sf001, tmp_dir):
-    from fleetlake.streaming.sinks import compact_epochs, latest_per_key, read_epochs, to_epoch_table
+    from fleetlake.streaming.sinks import compact_epochs, read_epochs, to_epoch_table
     from fleetlake.streaming import events as sev
     landing = f"{tmp_dir}/landing"
     _split_topic(sf001, landing, 4)
@@ -281,12 +307,13 @@ def test_compacted_epoch_table_reads_the_same(spark, sf001, tmp_dir):
     schema = "driverId bigint, events bigint, dangerous bigint"
 
     from fleetlake.streaming.sinks import finish
-    feed = sev.driver_counts(sev.valid_events(read_topic_files(spark, landing, max_files_per_trigger=1)))
-    finish(to_epoch_table(feed, f"{tmp_dir}/counts", f"{tmp_dir}/ck"))
-    before = latest_per_key(read_epochs(spark, f"{tmp_dir}/counts", schema), ["driverId"])
-    through = compact_epochs(spark, f"{tmp_dir}/counts", schema, lambda r: latest_per_key(r, ["driverId"]))
+    feed = read_topic_files(spark, landing, max_files_per_trigger=1)
+    finish(to_epoch_table(feed, f"{tmp_dir}/counts", f"{tmp_dir}/ck", lambda r: sev.driver_counts(sev.valid_events(r))))
+    total = lambda rows: sev.summed(rows, ["driverId"], ["events", "dangerous"])
+    before = total(read_epochs(spark, f"{tmp_dir}/counts", schema))
+    through = compact_epochs(spark, f"{tmp_dir}/counts", schema, total)
     assert through == 3
-    after = latest_per_key(read_epochs(spark, f"{tmp_dir}/counts", schema), ["driverId"])
+    after = total(read_epochs(spark, f"{tmp_dir}/counts", schema))
     assert before.exceptAll(after).count() == 0 and after.exceptAll(before).count() == 0
     assert jobs.stream_driver_counts(spark, sf001).exceptAll(after).count() == 0
 
