@@ -88,3 +88,15 @@ def test_missing_folder_ingests_nothing(spark, tmp_dir):
     out = jobs.ingest_directory(spark, f"{tmp_dir}/no-such-folder", "empty_ingest", f"{tmp_dir}/wh")
     assert out.count() == 0 and out.columns == ["table_name", "n_rows"]
     assert [t.name for t in spark.catalog.listTables("empty_ingest")] == []
+
+
+def test_export_in_parts_is_one_table_with_its_declared_schema(spark, tmp_dir):
+    folder = f"{tmp_dir}/parts"
+    os.makedirs(f"{folder}/none.csv")
+    spark.range(0, 90, 1, 3).selectExpr("id", "id % 7 AS week").write.option("header", "true").csv(f"{folder}/log-book.csv")
+    assert len([f for f in os.listdir(f"{folder}/log-book.csv") if f.startswith("part-")]) == 3
+    out = jobs.ingest_directory(spark, folder, "ingest_parts", f"{tmp_dir}/wh-parts", schemas={"log_book": "id bigint, week int"})
+    assert [tuple(r) for r in out.collect()] == [("log_book", 90)]
+    table = wh.read_table(spark, "ingest_parts", "log_book")
+    assert dict(table.dtypes) == {"id": "bigint", "week": "int"}
+    assert table.selectExpr("sum(id)").first()[0] == sum(range(90))
