@@ -85,6 +85,24 @@ def weekly_driver_totals(timesheets: DataFrame) -> DataFrame:
                  F.sum("miles_logged").cast("bigint").alias("miles")))
 
 
+def weekly_pay(roster: DataFrame, timesheets: DataFrame, rates: DataFrame) -> DataFrame:
+    """What each roster driver's plausible hours or miles of a week are worth under the driver's wage plan.
+
+    Reloaded copies count once.  Hours outside 0 to 168 and miles outside 0 to
+    10,000 an entry are left out; with nothing left, or a plan that pays
+    neither, quantity and pay are NULL.  A plan's latest rate holds for all weeks.
+    """
+    logged = (timesheets.distinct().where(F.col("driverId").isNotNull() & F.col("week").between(1, 13))
+              .groupBy("driverId", "week")
+              .agg(F.sum(F.when(F.col("hours_logged").between(0, 168), F.col("hours_logged"))).alias("hours"),
+                   F.sum(F.when(F.col("miles_logged").between(0, 10_000), F.col("miles_logged"))).alias("miles")))
+    current = rates.groupBy("wage_plan").agg(F.max_by("rate_cents", "rate_id").alias("rate_cents"))
+    quantity = F.when(F.col("wage_plan") == "hours", F.col("hours")).when(F.col("wage_plan") == "miles", F.col("miles"))
+    return (roster.select("driverId", "wage_plan").distinct().join(logged, "driverId").join(current, "wage_plan", "left")
+            .select("driverId", "week", "wage_plan", quantity.alias("quantity"),
+                    (quantity * F.col("rate_cents")).cast("bigint").alias("pay_cents")))
+
+
 def week_end(week: Column, span_start: dt.date = SPAN_START) -> Column:
     """The exclusive end of week ``week`` (1-based) as a UTC instant."""
     start = int(dt.datetime(span_start.year, span_start.month, span_start.day,

@@ -42,6 +42,12 @@ def weekly_driver_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.weekly_driver_totals(tables.read(spark, folder, tables.TIMESHEETS))
 
 
+def weekly_pay_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated pay per roster driver and week, by hours or miles as the wage plan says."""
+    return reports.weekly_pay(tables.read(spark, folder, tables.ROSTER), tables.read(spark, folder, tables.TIMESHEETS),
+                              tables.read(spark, folder, tables.PAY_RATES))
+
+
 def timesheet_late_submissions(spark: SparkSession, folder: str) -> DataFrame:
     """Timesheet entries sent more than a week after the end of the week they cover."""
     return reports.late_submissions(tables.read(spark, folder, tables.TIMESHEETS))
@@ -168,3 +174,17 @@ SELECT t.driverId, t.week, t.hours_logged, CAST(m.med AS DOUBLE) AS med, CAST(d.
 FROM t JOIN m USING (driverId) JOIN d USING (driverId)
 WHERE d.mad > 0 AND abs(t.hours_logged - m.med) > 5 * d.mad
 """
+
+WEEKLY_PAY_ESTIMATE_SQL = """
+WITH entries AS (SELECT DISTINCT * FROM driver_timesheets),
+drivers AS (SELECT DISTINCT driverId, wage_plan FROM driver_roster),
+paid AS (
+  SELECT d.driverId, e.week, d.wage_plan,
+         CASE d.wage_plan WHEN 'hours' THEN sum(e.hours_logged) FILTER (e.hours_logged BETWEEN 0 AND 168)
+                          WHEN 'miles' THEN sum(e.miles_logged) FILTER (e.miles_logged BETWEEN 0 AND 10000) END AS quantity
+  FROM drivers d JOIN entries e ON e.driverId = d.driverId AND e.week BETWEEN 1 AND 13
+  GROUP BY d.driverId, e.week, d.wage_plan)
+SELECT driverId, week, wage_plan, CAST(quantity AS BIGINT) AS quantity,
+       CAST(quantity * (SELECT arg_max(rate_cents, rate_id) FROM pay_rates r WHERE r.wage_plan = paid.wage_plan) AS BIGINT) AS pay_cents
+FROM paid
+"""

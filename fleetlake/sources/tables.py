@@ -16,6 +16,7 @@ EVENTS_EXTRA = "truck_events_extra"
 MESSAGES = "event_messages"
 REVIEWS = "safety_reviews"
 CORRECTIONS = "route_corrections"
+PAY_RATES = "pay_rates"
 
 EVENT_COLUMNS = ["eventId", "driverId", "driverName", "eventTime", "eventType",
                  "latitudeColumn", "longitudeColumn", "routeId", "routeName", "truckId"]

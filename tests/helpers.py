@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 SOURCE_TABLES = ["driver_roster", "driver_timesheets", "truck_events", "truck_events_extra",
-                 "event_messages", "safety_reviews", "route_corrections"]
+                 "event_messages", "safety_reviews", "route_corrections", "pay_rates"]
 
 
 def duck(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

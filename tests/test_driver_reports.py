@@ -17,6 +17,7 @@ CASES = [
     ("report_preview", jobs.REPORT_PREVIEW_SQL),
     ("driver_totals_dedup", jobs.DRIVER_TOTALS_DEDUP_SQL),
     ("weekly_driver_totals", jobs.WEEKLY_DRIVER_TOTALS_SQL),
+    ("weekly_pay_estimate", jobs.WEEKLY_PAY_ESTIMATE_SQL),
     ("timesheet_late_submissions", jobs.TIMESHEET_LATE_SUBMISSIONS_SQL),
     ("timesheet_validation", jobs.TIMESHEET_VALIDATION_SQL),
     ("orphan_timesheets", jobs.ORPHAN_TIMESHEETS_SQL),
