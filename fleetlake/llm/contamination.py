@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.storage import Scratch, read_table
-from fleetlake.llm.words import byte_sums, sum_hashes
 
+#: Letters of a q-gram, as many as fit a 64-bit number.
 Q = 8
 #: Items are searched in windows of this many bytes, each overlapping the next by half.
 WINDOW = 120
@@ -31,8 +31,10 @@ EDITS = 0.08
 #: Width of a diagonal band; bands start at every half width.
 BAND = 32
 #: Documents are read in pieces of so many bytes, benchmark items in blocks of so many.
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 BLOCK_BYTES = 1 << 23
+#: Regions aligned at once.
+REGIONS = 4096
 
 _FOLDED = np.full(256, 32, dtype=np.uint8)
 _FOLDED[48:58] = np.arange(48, 58)
@@ -52,8 +54,10 @@ def folded(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(plain: np.ndarray) -> np.ndarray:
-    starts = np.arange(max(0, len(plain) - Q + 1))
-    return sum_hashes(byte_sums(plain), starts, starts + Q)
+    """The q-gram at every byte: its eight bytes as one number, spread over all its bits."""
+    raw = np.ndarray(max(0, len(plain) - Q + 1), dtype="<u8", buffer=np.ascontiguousarray(plain).data, strides=(1,)) \
+        if len(plain) >= Q else np.empty(0, dtype=np.uint64)
+    return raw * np.uint64(0x9E3779B97F4A7C15)
 
 
 class Passages:
@@ -75,48 +79,55 @@ class Passages:
         empty = [np.empty(0, dtype=np.int64)]
         gram = np.concatenate(grams or [np.empty(0, dtype=np.uint64)])
         order = np.argsort(gram, kind="stable")
-        self.gram = gram[order]
+        self.distinct, self.first, self.many = np.unique(gram[order], return_index=True, return_counts=True)
         self.window, self.offset = (np.concatenate(x or empty)[order] for x in (window_of, offset))
         lengths = np.array([len(plain) for _, plain in self.windows], dtype=np.int64)
         self.budget = (lengths * EDITS).astype(np.int64)
         #: The q-gram lemma: so many shared q-grams at least.
         self.least = np.maximum(1, lengths - Q + 1 - Q * self.budget)
         self.filter = np.zeros(1 << 22, dtype=bool)
-        self.filter[self.gram >> np.uint64(42)] = True
+        self.filter[self.distinct >> np.uint64(42)] = True
 
-    def regions(self, plain: np.ndarray) -> list[tuple[int, int]]:
-        """(window, diagonal) of the bands with enough shared q-grams."""
+    def regions(self, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Windows and diagonals of the bands with enough shared q-grams."""
         grams = _grams(plain)
         at = np.flatnonzero(self.filter[grams >> np.uint64(42)])
-        first, last = (np.searchsorted(self.gram, grams[at], side=side) for side in ("left", "right"))
-        many = last - first
+        place = np.searchsorted(self.distinct, grams[at])
+        known = self.distinct[np.minimum(place, len(self.distinct) - 1)] == grams[at]
+        at, first, many = at[known], self.first[place[known]], self.many[place[known]]
         entry = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
         diagonal = np.repeat(at, many) - self.offset[entry]
         half = BAND // 2
-        window, band = np.tile(self.window[entry], 2), np.concatenate((diagonal // half, diagonal // half - 1))
-        # A band covers two half widths, so each q-gram counts in two bands.
-        key, count = np.unique(window * (1 << 40) + band + (1 << 20), return_counts=True)
+        key, count = np.unique(self.window[entry] * (1 << 40) + diagonal // half + (1 << 20), return_counts=True)
+        # A band covers two half widths: this one and the next.
+        count[:-1] += np.where(np.diff(key) == 1, count[1:], 0)
         window, band = key >> 40, (key & ((1 << 40) - 1)) - (1 << 20)
         enough = count >= self.least[window]
-        return list(zip(window[enough].tolist(), (band[enough] * half).tolist()))
+        return window[enough], band[enough] * half
 
 
-def align(pattern: np.ndarray, text: np.ndarray, diagonal: int, budget: int) -> tuple[int, int] | None:
-    """(edits, end in ``text``) of the best alignment of the whole ``pattern`` that
-    starts within the band at ``diagonal``; None if it takes more than ``budget`` edits."""
+def align(patterns: list[np.ndarray], text: np.ndarray, low: np.ndarray, high: np.ndarray, diagonal: np.ndarray,
+          budget: int) -> tuple[np.ndarray, np.ndarray]:
+    """Edits and end in ``text`` of the best alignment of each whole pattern with ``text[low:high]``
+    that starts in the band at ``diagonal``, exact up to ``budget`` edits."""
     shift = np.arange(-budget, BAND + budget + 1)
-    padded = np.concatenate((text, np.zeros(1, np.uint8)))
-    cost = np.zeros(len(shift), dtype=np.int64)
-    blocked = len(pattern) + 1
-    for k, byte in enumerate(pattern):
-        at = diagonal + k + shift
-        inside = (at >= 0) & (at < len(text))
-        change = cost + np.where(inside, padded[np.where(inside, at, -1)] != byte, blocked)
-        skip = np.append(cost[1:], blocked) + 1
-        cost = np.minimum(change, skip)
-        cost = np.minimum.accumulate(cost - shift) + shift
-    best = int(cost.argmin())
-    return (int(cost[best]), int(diagonal + len(pattern) + shift[best])) if cost[best] <= budget else None
+    lengths = np.array([len(pattern) for pattern in patterns])
+    blocked = int(lengths.max()) + 1
+    letters = np.zeros((blocked, len(patterns), 1), dtype=np.uint8)
+    for k, pattern in enumerate(patterns):
+        letters[:len(pattern), k, 0] = pattern
+    low, high = low[:, None], high[:, None]
+    cost = np.zeros((len(patterns), len(shift)), dtype=np.int64)
+    for k in range(blocked - 1):
+        at = diagonal[:, None] + k + shift
+        inside = (at >= low) & (at < high)
+        step = cost + np.where(inside, text[np.where(inside, at, 0)] != letters[k], blocked)
+        np.minimum(step[:, :-1], cost[:, 1:] + 1, out=step[:, :-1])
+        step[:, -1] = np.minimum(step[:, -1], blocked)
+        step = np.minimum.accumulate(step - shift, axis=1) + shift
+        cost = np.where(lengths[:, None] > k, step, cost)
+    best = cost.argmin(axis=1)
+    return cost[np.arange(len(cost)), best], diagonal + lengths + shift[best]
 
 
 def _pieces(column: pa.Array) -> Iterator[tuple[int, int]]:
@@ -129,6 +140,24 @@ def _pieces(column: pa.Array) -> Iterator[tuple[int, int]]:
         start = stop
 
 
+def _hits(passages: Passages, plain: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """(row, window, end, edits) of the windows found in the texts that ``limits`` cut ``plain`` into."""
+    window, diagonal = passages.regions(plain)
+    # A region may touch the next texts: look in each it overlaps.
+    low = np.searchsorted(limits, np.maximum(diagonal, 0), side="right") - 1
+    reach = np.clip(diagonal + BAND + WINDOW, 0, len(plain) - 1)
+    many = np.minimum(np.searchsorted(limits, reach, side="right") - 1, len(limits) - 2) - low + 1
+    region = np.repeat(np.arange(len(window)), many)
+    row = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+    for start in range(0, len(region), REGIONS):
+        rows, regions = row[start:start + REGIONS], region[start:start + REGIONS]
+        windows = window[regions]
+        edits, end = align([passages.windows[w][1] for w in windows], plain, limits[rows], limits[rows + 1],
+                           diagonal[regions], int(passages.budget[windows].max()))
+        near = np.flatnonzero(edits <= passages.budget[windows])
+        yield from zip(rows[near].tolist(), windows[near].tolist(), (end - limits[rows])[near].tolist(), edits[near].tolist())
+
+
 def _search(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids, rows = batch.column("doc_id").to_pylist(), []
@@ -140,21 +169,11 @@ def _search(batches: Iterator[pa.RecordBatch], passages: Passages) -> Iterator[p
             plain, source = folded(data)
             limits = np.searchsorted(source, begins)
             found: dict[tuple[int, int], tuple[int, int, int]] = {}
-            for window, diagonal in passages.regions(plain):
+            for row, window, end, edits in _hits(passages, plain, limits):
                 item, pattern = passages.windows[window]
-                middle = min(max(0, diagonal + (BAND + len(pattern)) // 2), len(plain) - 1)
-                # The region may touch the next document: look in each it overlaps.
-                low = np.searchsorted(limits, max(0, diagonal), side="right") - 1
-                high = np.searchsorted(limits, min(len(plain) - 1, middle + len(pattern)), side="right") - 1
-                for row in range(low, min(high, len(texts) - 1) + 1):
-                    text = plain[limits[row]:limits[row + 1]]
-                    budget = int(passages.budget[window])
-                    hit = align(pattern, text, diagonal - int(limits[row]), budget)
-                    if hit:
-                        edits, end = hit
-                        first, last = max(0, end - len(pattern)), min(end, len(text))
-                        old = found.get((row, item), (first, last, edits))
-                        found[row, item] = (min(old[0], first), max(old[1], last), min(old[2], edits))
+                first, last = max(0, end - len(pattern)), min(end, int(limits[row + 1] - limits[row]))
+                old = found.get((row, item), (first, last, edits))
+                found[row, item] = (min(old[0], first), max(old[1], last), min(old[2], edits))
             for (row, item), (first, last, edits) in found.items():
                 base = limits[row]
                 spans = [int(source[base + x] - begins[row]) for x in (first, last - 1)]
