@@ -71,11 +71,19 @@ def train(texts: list[str], positive: np.ndarray, prior: float, steps: int = 200
     seen = in_positive + in_unlabelled
     scale = np.where(seen > 2, ratio * seen / (seen + 20), 0)
 
-    weights, bias = np.zeros(FEATURES), np.log(prior / (1 - prior))
-    squares, bias_squares = np.full(FEATURES, 1e-8), 1e-8
-    values = scale[features]
+    # Features without a scale have no part in any score, so only the others are learned.
+    told = np.flatnonzero(scale)
+    kept = scale[features] != 0
+    features, owner, scale = np.searchsorted(told, features[kept]), owner[kept], scale[told]
+    filled, first_of_row = np.unique(owner, return_index=True)
+    by_feature = np.argsort(features, kind="stable")
+    owner_by_feature, first_of_feature = owner[by_feature], np.searchsorted(features[by_feature], np.arange(len(told)))
+    weights, bias = np.zeros(len(told)), np.log(prior / (1 - prior))
+    squares, bias_squares = np.full(len(told), 1e-8), 1e-8
     for _ in range(steps):
-        score = np.bincount(owner, values * weights[features], minlength=len(rows)) + bias
+        score = np.full(len(rows), bias)
+        if len(told):
+            score[filled] += np.add.reduceat((scale * weights)[features], first_of_row)
         chance = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
         as_negative = np.logaddexp(0, score)  # logistic loss of calling a document clean
         rest = as_negative[~positive].mean() - prior * as_negative[positive].mean()
@@ -86,12 +94,15 @@ def train(texts: list[str], positive: np.ndarray, prior: float, steps: int = 200
         else:  # the corrected risk went below zero: step back from what drove it there
             slope[positive] = prior * chance[positive] / n_positive
             slope[~positive] = -chance[~positive] / n_unlabelled
-        gradient = np.bincount(features, values * slope[owner], minlength=FEATURES) + decay * weights
-        squares += gradient ** 2
-        weights -= rate * gradient / np.sqrt(squares)
+        if len(told):
+            gradient = scale * np.add.reduceat(slope[owner_by_feature], first_of_feature) + decay * weights
+            squares += gradient ** 2
+            weights -= rate * gradient / np.sqrt(squares)
         bias_squares += slope.sum() ** 2
         bias -= rate * slope.sum() / np.sqrt(bias_squares)
-    return (weights * scale).astype(np.float32), float(bias)
+    learned = np.zeros(FEATURES, dtype=np.float32)
+    learned[told] = scale * weights
+    return learned, float(bias)
 
 
 def _is_held_out(doc_id: str = "doc_id") -> Column:
