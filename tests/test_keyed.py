@@ -45,12 +45,12 @@ def _events(spark, rows):
 
 # Made-up event batches for the tests: names, places and times are invented.
 BASE = [
-    (1, 78, "Ana Ruiz", "2016-09-23 03:25:03.567", "Overspeed", 37.25, -121.5, 7, "Santa Clara to San Diego", 14),
-    (2, 78, "Ana Ruiz", "2016-09-23 03:30:00.500", "Hard Brake", 36.5, -120.75, 7, "SANTA CLARA TO SAN DIEGO", 14),
-    (3, 7, "Kim Osei", "2016-09-23 04:00:00.000", "Normal", 34.0, -118.25, 8, "Fresno to Reno", 21),
+    (1, 52, "Ana Ruiz", "2024-03-11 06:41:09.218", "Overspeed", 37.25, -121.5, 7, "Mill Road to East Quay", 14),
+    (2, 52, "Ana Ruiz", "2024-03-11 06:52:00.500", "Hard Brake", 36.5, -120.75, 7, "MILL ROAD TO EAST QUAY", 14),
+    (3, 7, "Kim Osei", "2024-03-11 07:10:00.000", "Normal", 34.0, -118.25, 8, "Fresno to Reno", 21),
 ]
 EXTRA = [
-    (3, 7, None, "2016-09-23 04:00:00.000", "Overspeed", 34.0, -118.25, 8, "Fresno to Reno", 21),
+    (3, 7, None, "2024-03-11 07:10:00.000", "Overspeed", 34.0, -118.25, 8, "Fresno to Reno", 21),
     (4, 100, "Noor Haddad", "2016-09-24 10:15:30.120", "Normal", 32.75, -117.125, 9, None, 5),
 ]
 
@@ -60,27 +60,27 @@ def test_hand_made_job(spark, tmp_dir):
     table.write_batch(jobs.keyed_rows(_events(spark, BASE)))
     table.write_batch(jobs.keyed_rows(_events(spark, EXTRA)))
     # A lookup by driver, event and time without the truck is a key prefix plus column tests.
-    hit = table.lookup(driverId=78, eventId=1, eventTime="2016-09-23 03:25:03.567")
-    assert [r.rowkeyid for r in hit.collect()] == ["78|14|1|2016-09-23 03:25:03.567"]
-    jobs.rename_driver_route(table, 78, "Santa Clara to San Diego", "Los Angeles to Santa Clara")
+    hit = table.lookup(driverId=52, eventId=1, eventTime="2024-03-11 06:41:09.218")
+    assert [r.rowkeyid for r in hit.collect()] == ["52|14|1|2024-03-11 06:41:09.218"]
+    jobs.rename_driver_route(table, 52, "Mill Road to East Quay", "Harbour Depot to North Yard")
     state = {r.rowkeyid: r for r in table.scan().collect()}
-    assert set(state) == {"78|14|1|2016-09-23 03:25:03.567", "78|14|2|2016-09-23 03:30:00.5",
-                          "7|21|3|2016-09-23 04:00:00", "100|5|4|2016-09-24 10:15:30.12"}
-    assert state["78|14|1|2016-09-23 03:25:03.567"].routeName == "Los Angeles to Santa Clara"
-    assert state["78|14|2|2016-09-23 03:30:00.5"].routeName == "Los Angeles to Santa Clara"
-    assert state["7|21|3|2016-09-23 04:00:00"].driverName == "Kim Osei"
-    assert state["7|21|3|2016-09-23 04:00:00"].eventType == "Overspeed"
+    assert set(state) == {"52|14|1|2024-03-11 06:41:09.218", "52|14|2|2024-03-11 06:52:00.5",
+                          "7|21|3|2024-03-11 07:10:00", "100|5|4|2016-09-24 10:15:30.12"}
+    assert state["52|14|1|2024-03-11 06:41:09.218"].routeName == "Harbour Depot to North Yard"
+    assert state["52|14|2|2024-03-11 06:52:00.5"].routeName == "Harbour Depot to North Yard"
+    assert state["7|21|3|2024-03-11 07:10:00"].driverName == "Kim Osei"
+    assert state["7|21|3|2024-03-11 07:10:00"].eventType == "Overspeed"
     assert state["100|5|4|2016-09-24 10:15:30.12"].routeName is None
     assert [r.driverId for r in table.lookup(driverId=7).collect()] == [7]
 
 
 def test_quarantine_and_idempotence(spark, tmp_dir):
-    conflicting = BASE + [(1, 78, "Ana Ruiz", "2016-09-23 03:25:03.567", "Normal", 37.25, -121.5, 7, "x", 14),
+    conflicting = BASE + [(1, 52, "Ana Ruiz", "2024-03-11 06:41:09.218", "Normal", 37.25, -121.5, 7, "x", 14),
                           BASE[1], (9, None, "No Driver", "2016-09-23 05:00:00", "Normal", 1.0, 1.0, 1, "y", 3)]
     table = KeyedTable(spark, f"{tmp_dir}/q").create()
     b = table.write_batch(jobs.keyed_rows(_events(spark, conflicting)))
     keys = {r.rowkeyid for r in table.scan().collect()}
-    assert keys == {"78|14|2|2016-09-23 03:30:00.5", "7|21|3|2016-09-23 04:00:00"}
+    assert keys == {"52|14|2|2024-03-11 06:52:00.5", "7|21|3|2024-03-11 07:10:00"}
     reasons = sorted(r.reason for r in table.quarantined(b).collect())
     assert reasons == ["conflicting_rows", "conflicting_rows", "null_key"]
     before = sorted(table.scan().collect())
@@ -158,12 +158,12 @@ def test_compacted_table_answers_like_the_original(spark, sf001, tmp_dir):
 
 def test_order_by_picks_the_last_row_of_a_repeated_key(spark, tmp_dir):
     from fleetlake.functions.columns import replace_value
-    rows = BASE + [(1, 78, "Ana Ruiz", "2016-09-23 03:25:03.567", "Normal", 37.25, -121.5, 7, "later", 14)]
+    rows = BASE + [(1, 52, "Ana Ruiz", "2024-03-11 06:41:09.218", "Normal", 37.25, -121.5, 7, "later", 14)]
     df = jobs.keyed_rows(_events(spark, rows))
     table = KeyedTable(spark, f"{tmp_dir}/o").create()
     table.write_batch(df, order_by=[F.col("routeName") == "later"])
     state = {r.rowkeyid: r for r in table.scan().collect()}
-    assert len(state) == 3 and state["78|14|1|2016-09-23 03:25:03.567"].routeName == "later"
+    assert len(state) == 3 and state["52|14|1|2024-03-11 06:41:09.218"].routeName == "later"
     routes = _events(spark, BASE).select(
         replace_value(F.col("routeName"), "santa clara to san diego", "X").alias("kept"),
         replace_value(F.col("routeName"), "santa clara to san diego", "X", keep_unmatched=False).alias("literal"))
