@@ -126,6 +126,18 @@ def test_near_duplicates_match_all_pairs(docs, rows, words, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), root(i), root(i) == i) for i in sets}
 
 
+def test_lengthened_and_shortened_copies_are_linked(spark):
+    rng = random.Random(8)
+    texts = []
+    for n in range(65, 129):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(n * 5 // 4 + 1)]
+        # n of n * 5 // 4 shingles of two words: a copy cut at the end, or at the start.
+        texts += [" ".join(words), " ".join(words[:n + 1] if n % 2 else words[-n - 1:])]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.component_id for r in duplicates.near_duplicates(frame, words=2).collect()}
+    assert got == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_repeats_match_plain_scan(docs, rows):
     seen, want = set(), {}
     for i, text in rows:
