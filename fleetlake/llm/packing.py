@@ -16,6 +16,7 @@ it, and no step holds more than one document's tokens.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -36,7 +37,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def tokenizer_file(folder: str | None = None) -> str:
-    """The byte-level BPE rank file in ``folder`` (default: ``TOKENIZER_DIR``)."""
+    """The byte-level BPE rank file in ``folder`` (default: ``TOKENIZER_DIR``).
+
+    The tokenizer's JSON file of the same name lies beside it and names the added tokens.
+    """
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
@@ -45,7 +49,9 @@ def load_encoder(path: str):
     import tiktoken
     with open(path, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    with open(os.path.splitext(path)[0] + ".json", encoding="utf-8") as f:
+        added = {token["content"]: token["id"] for token in json.load(f)["added_tokens"]}
+    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
 class CapacityTree:
@@ -132,7 +138,7 @@ def _tokenize(batches: Iterator[pa.RecordBatch], path: str, window: int,
     for batch in batches:
         rows, pieces = [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), END_OF_DOCUMENT], dtype="<u4")
+            ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
             for start in range(0, len(ids), window):
                 piece = ids[start:start + window]
                 rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids), task, seen[len(piece)]))

@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from fleetlake.llm import (contamination, duplicates, language_model, neighbours, packing, pages, preferences, repeats,
                            secrets, toxicity)
@@ -61,6 +62,15 @@ def test_packing_round_trip(docs, rows):
     assert (filled - ordered.length == ordered.offset).all() and filled.max() <= 64
 
 
+def test_token_ids_equal_those_of_the_tokenizer(spark):
+    reference = Tokenizer.from_file(packing.tokenizer_file().replace(".tiktoken", ".json"))
+    # Made-up texts around the tokenizer's added token.
+    texts = ["a<|endoftext|>b", "one  <|endoftext|>  two\n", "<|endoftext|><|endoftext|>", "<|endoftext|", "plain  text's\n\n end "]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.ids for r in packing.pack_documents(frame, keep_ids=True).collect()}
+    assert got == {i: [*reference.encode(t, add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_best_fit_places_every_piece_once():
     rng = random.Random(1)
     counts = {rng.randrange(1, 65): rng.randrange(1, 50) for _ in range(30)}
