@@ -4,7 +4,7 @@ Three things mark what is not the article.  Some elements say so themselves:
 menus, forms, scripts, or a class such as "cookie".  Most pages name their
 article.  And what a site's template prints recurs on page after page: the
 subtrees of every page are hashed and counted per host, and a subtree found
-on most of a host's different pages is removed wherever it stands.
+on most of a host's different articles' pages is removed wherever it stands.
 """
 
 from __future__ import annotations
@@ -127,12 +127,16 @@ def page_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
         parent, named = stack[-1], {}
         if attributes:
             named = {name.lower(): value.strip("\"'").lower() for name, value in _NAMED.findall(attributes)}
-        words = {word for value in named.values() for word in _WORD.findall(value)}
         level = parent.level
         if tag == "article" or named.get("itemprop") == "articlebody":
             level = 2
         elif tag == "main" or named.get("role") == "main":
             level = max(level, 1)
+        if level == 2:
+            # An article's own sections have names such as "related-work"; only a whole name tells here.
+            words = {word for name, value in named.items() if name != "id" for word in value.split()}
+        else:
+            words = {word for value in named.values() for word in _WORD.findall(value)}
         dropped = (parent.dropped or tag in BOILERPLATE_TAGS or (tag not in ("body", "html", "main") and not words.isdisjoint(BOILERPLATE_WORDS))
                    or (level < 2 and (tag == "header" or "header" in words)))
         stack.append(_Element(tag, level, dropped, len(blocks)))
@@ -141,6 +145,12 @@ def page_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
     return blocks
 
 
+def _article_hash(blocks: list[tuple[str, int, list[int]]]) -> int:
+    """Hash of the text in the article, else in the main element, else of all text."""
+    best = max((level for _, level, _ in blocks), default=0)
+    return xxhash.xxh64_intdigest("\n".join(text for text, level, _ in blocks if level == best)) - (1 << 63)
+
+
 _BLOCKS = "array<struct<text:string,level:int,subtrees:array<bigint>>>"
 
 
@@ -149,30 +159,31 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            parsed = [[{"text": t, "level": level, "subtrees": hashes} for t, level, hashes in page_blocks(html.as_py())]
-                      for html in part.column("html")]
+            found = [page_blocks(html.as_py()) for html in part.column("html")]
+            parsed = [[{"text": t, "level": level, "subtrees": hashes} for t, level, hashes in blocks] for blocks in found]
             yield pa.RecordBatch.from_arrays(
-                [part.column("page_id"), part.column("url"), part.column("host"), part.column("page_hash"),
-                 pa.array(parsed, kind)], names=["page_id", "url", "host", "page_hash", "blocks"])
+                [part.column("page_id"), part.column("url"), part.column("host"),
+                 pa.array(map(_article_hash, found), pa.int64()), pa.array(parsed, kind)],
+                names=["page_id", "url", "host", "article_hash", "blocks"])
 
 
 def extract_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """One row per page: page_id, url and its main text, blocks joined by a newline.
 
     Where a page has article elements only their text counts, else that of its
-    main element, else all that is left.  Copies of one page count once towards
-    a template.  A null or empty page gives an empty text, a null url is a host
+    main element, else all that is left.  Pages with the same such text count
+    once towards a template, whatever surrounds it.  A null or empty page gives an empty text, a null url is a host
     of its own, repeated rows each give a row; other columns are ignored.
     """
     scratch = Scratch(pages.sparkSession, "pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     parsed = scratch.write(
-        pages.select("page_id", "url", host.alias("host"), F.xxhash64("html").alias("page_hash"), "html")
-        .mapInArrow(_parse, f"page_id bigint, url string, host string, page_hash bigint, blocks {_BLOCKS}"), "blocks")
+        pages.select("page_id", "url", host.alias("host"), "html")
+        .mapInArrow(_parse, f"page_id bigint, url string, host string, article_hash bigint, blocks {_BLOCKS}"), "blocks")
 
-    counted = parsed.groupBy("host", "page_hash").agg(F.count(F.lit(1)).alias("copies"))
+    counted = parsed.groupBy("host", "article_hash").agg(F.count(F.lit(1)).alias("copies"))
     sizes = counted.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    recurring = (parsed.select("host", "page_hash", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
+    recurring = (parsed.select("host", "article_hash", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
                  .distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
                  .where(F.col("n") >= least_pages))
     # A page has few subtrees, so few can be on such a share of a host's pages: the sets stay small.

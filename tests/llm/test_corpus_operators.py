@@ -205,6 +205,15 @@ def test_page_text_without_template(spark):
     assert got == {0: "A & B\none two three\nfour", 1: "", **{10 + i: f"Story {i} of many." for i in range(12)}}
 
 
+def test_article_on_many_pages_is_not_template(spark):
+    # Made-up pages: one article under many addresses, with other adverts and attributes around it.
+    html = ('<body><div>Offer {0}</div><article id="a{0}"><p>Same story.</p><section id="related-work"><p>Earlier work.</p></section>'
+            '<div class="related">More</div></article><!-- {0} --></body>')
+    rows = [(i, f"http://c.example/{i}", html.format(i)) for i in range(12)]
+    got = {r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert got == {"Same story.\nEarlier work."}
+
+
 def test_preferences_share_one_prompt(spark):
     turn = "array<struct<role:string,text:string>>"
     chosen, rejected = [("user", "hi"), ("assistant", "good")], [("user", "hi"), ("assistant", "bad"), ("user", "?")]
