@@ -7,6 +7,9 @@ with it, all near one diagonal (the q-gram lemma).  Counting shared q-grams in
 overlapping diagonal bands leaves few regions, and a banded alignment decides
 those exactly.
 
+Long windows find passages with many edits, short ones find parts of an item:
+every unedited passage of ``SHORTEST`` bytes contains a whole short window.
+
 Letters are compared without case (A-Z), and any run of punctuation or white
 space counts as one space.
 """
@@ -24,8 +27,12 @@ from fleetlake.llm.storage import Scratch, read_table
 
 #: Letters of a q-gram, as many as fit a 64-bit number.
 Q = 8
-#: Items are searched in windows of this many bytes, each overlapping the next by half.
+#: The shortest part of an item that is surely found, in folded bytes; 13 words are seldom shorter.
+SHORTEST = 64
+#: Items are searched in windows of this many bytes, each overlapping the next by half,
 WINDOW = 120
+#: and in short ones, so close that any ``SHORTEST`` bytes contain one.
+SHORT_WINDOW = 48
 #: Edits allowed, as a share of a window.
 EDITS = 0.08
 #: Width of a diagonal band; bands start at every half width.
@@ -35,6 +42,8 @@ PIECE_BYTES = 1 << 18
 BLOCK_BYTES = 1 << 23
 #: Regions aligned at once.
 REGIONS = 4096
+#: Counters for the shared q-grams of items and diagonals.
+COUNTERS = 1 << 20
 
 _FOLDED = np.full(256, 32, dtype=np.uint8)
 _FOLDED[48:58] = np.arange(48, 58)
@@ -61,44 +70,74 @@ def _grams(plain: np.ndarray) -> np.ndarray:
 
 
 class Passages:
-    """The q-grams of all windows of some benchmark items, ready for lookup."""
+    """The q-grams of some benchmark items and the windows they lie in, ready for lookup."""
 
     def __init__(self, items: list[tuple[int, str]]):
+        texts = [(item_id, folded(np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8))[0]) for item_id, text in items]
+        texts = [(item_id, plain) for item_id, plain in texts if len(plain) >= Q]
+        begins = np.cumsum([0, *(len(plain) for _, plain in texts)])
         self.windows: list[tuple[int, np.ndarray]] = []
-        grams, window_of, offset = [], [], []
-        for item_id, text in items:
-            plain, _ = folded(np.frombuffer(text.encode("utf-8", "surrogatepass"), dtype=np.uint8))
-            last = max(0, len(plain) - WINDOW)
-            for start in sorted({*range(0, last, WINDOW // 2), last}):
-                found = _grams(plain[start:start + WINDOW])
-                if len(found):
-                    grams.append(found)
-                    window_of.append(np.full(len(found), len(self.windows)))
-                    offset.append(np.arange(len(found)))
-                    self.windows.append((item_id, plain[start:start + WINDOW]))
-        empty = [np.empty(0, dtype=np.int64)]
-        gram = np.concatenate(grams or [np.empty(0, dtype=np.uint64)])
-        order = np.argsort(gram, kind="stable")
-        self.distinct, self.first, self.many = np.unique(gram[order], return_index=True, return_counts=True)
-        self.window, self.offset = (np.concatenate(x or empty)[order] for x in (window_of, offset))
+        #: For long and short windows: number of the first, and where each starts and has its last q-gram in the joined items.
+        self.layers: list[tuple[int, np.ndarray, np.ndarray]] = []
+        for size, stride in ((WINDOW, WINDOW // 2), (SHORT_WINDOW, SHORTEST - SHORT_WINDOW + 1)):
+            first, starts = len(self.windows), []
+            for (item_id, plain), begin in zip(texts, begins):
+                last = max(0, len(plain) - size)
+                if last or size == WINDOW:
+                    for start in sorted({*range(0, last, stride), last}):
+                        starts.append(begin + start)
+                        self.windows.append((item_id, plain[start:start + size]))
+            starts = np.array(starts, dtype=np.int64)
+            self.layers.append((first, starts, starts + np.array([len(plain) - Q for _, plain in self.windows[first:]], dtype=np.int64)))
         lengths = np.array([len(plain) for _, plain in self.windows], dtype=np.int64)
         self.budget = (lengths * EDITS).astype(np.int64)
         #: The q-gram lemma: so many shared q-grams at least.
         self.least = np.maximum(1, lengths - Q + 1 - Q * self.budget)
+        #: The least of these for each item.
+        self.enough = np.full(len(texts), WINDOW)
+        if texts:
+            starts = np.concatenate([starts for _, starts, _ in self.layers])
+            np.minimum.at(self.enough, np.searchsorted(begins, starts, side="right") - 1, self.least)
+        found = [_grams(plain) for _, plain in texts]
+        gram = np.concatenate(found or [np.empty(0, dtype=np.uint64)])
+        order = np.argsort(gram, kind="stable")
+        self.distinct, self.first, self.many = np.unique(gram[order], return_index=True, return_counts=True)
+        self.item = np.repeat(np.arange(len(texts)), [len(x) for x in found])[order]
+        self.place = (np.arange(len(gram)) + (Q - 1) * np.repeat(np.arange(len(texts)), [len(x) for x in found]))[order]
         self.filter = np.zeros(1 << 22, dtype=bool)
         self.filter[self.distinct >> np.uint64(42)] = True
 
+    def _promising(self, at: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        """Which shared q-grams lie near a diagonal of their item that has enough for any window."""
+        # A window's band touches three half widths of its item's diagonals.  Counters shared by chance only add.
+        near = (self.item[entry] * 0x9E3779B1 + (at - self.place[entry]) // (BAND // 2)) % COUNTERS
+        count = np.bincount(near, minlength=COUNTERS)
+        three = count + np.roll(count, -1) + np.roll(count, -2)
+        most = np.maximum(np.maximum(three, np.roll(three, 1)), np.roll(three, 2))
+        return most[near] >= self.enough[self.item[entry]]
+
     def regions(self, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Windows and diagonals of the bands with enough shared q-grams."""
+        if not self.windows:
+            return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         grams = _grams(plain)
         at = np.flatnonzero(self.filter[grams >> np.uint64(42)])
         place = np.searchsorted(self.distinct, grams[at])
         known = self.distinct[np.minimum(place, len(self.distinct) - 1)] == grams[at]
         at, first, many = at[known], self.first[place[known]], self.many[place[known]]
         entry = np.repeat(first - np.cumsum(many) + many, many) + np.arange(many.sum())
-        diagonal = np.repeat(at, many) - self.offset[entry]
+        at = np.repeat(at, many)
+        promising = self._promising(at, entry)
+        at, place = at[promising], self.place[entry[promising]]
         half = BAND // 2
-        key, count = np.unique(self.window[entry] * (1 << 40) + diagonal // half + (1 << 20), return_counts=True)
+        keys = []
+        for number, starts, ends in self.layers:
+            low = np.searchsorted(ends, place)
+            many = np.maximum(np.searchsorted(starts, place, side="right") - low, 0)
+            window = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+            diagonal = np.repeat(at - place, many) + starts[window]
+            keys.append((window + number) * (1 << 40) + diagonal // half + (1 << 20))
+        key, count = np.unique(np.concatenate(keys), return_counts=True)
         # A band covers two half widths: this one and the next.
         count[:-1] += np.where(np.diff(key) == 1, count[1:], 0)
         window, band = key >> 40, (key & ((1 << 40) - 1)) - (1 << 20)
@@ -190,7 +229,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     One row for each document and item; start and end (code points, end
     exclusive) span all its windows found there, and edits are those of the
-    closest one.  Null and empty texts hold nothing and items shorter than a
+    closest one.  Any part of an item of at least ``SHORTEST`` folded bytes is
+    found if copied unedited.  Null and empty texts hold nothing and items shorter than a
     q-gram are not searched.  Repeated documents each give their rows.  Items
     are read in blocks of bounded size, each compared with all documents.
     """

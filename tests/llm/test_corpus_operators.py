@@ -185,6 +185,16 @@ def test_edited_benchmark_passage_is_found(spark):
     assert {r.doc_id for r in contamination.drop_contaminated(frame, items).collect()} == {2, 3, 4}
 
 
+def test_short_parts_of_an_item_are_found_wherever_they_start(spark):
+    rng = random.Random(6)
+    item, length = _text(rng, 80), contamination.SHORTEST
+    parts = [item[k:k + length] for k in range(0, 200) if " " not in (item[k], item[k + length - 1])]
+    frame = spark.createDataFrame([(i, f"{_text(rng, 30)} {t} {_text(rng, 30)}") for i, t in enumerate(parts)] + [(-1, _text(rng, 500))],
+                                  "doc_id bigint, text string")
+    found = contamination.find_passages(frame, spark.createDataFrame([(5, item)], "item_id bigint, text string")).collect()
+    assert len(parts) > 30 and {r.doc_id for r in found} == set(range(len(parts)))
+
+
 def test_toxicity_is_learned_and_judged_on_held_out_rows(spark):
     rng = random.Random(2)
     # Made-up texts; "grubl" stands for an insult.
