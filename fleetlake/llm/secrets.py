@@ -3,13 +3,13 @@
 Three patterns find the candidates: assignments to password-like names,
 access keys and long hexadecimal strings.  Whether a candidate is a live
 credential cannot be seen in one text.  Across a corpus it can: an example
-key from some manual is pasted into the repositories of many owners, while a
-real key stays with the one that leaked it.  The values are therefore hashed
-and counted by distinct repository and owner.
+key from some manual is pasted into many repositories, often of many owners,
+while a real key stays with the few that leaked it.  The values are therefore
+hashed and counted by distinct repository and owner.  Where documents name no
+repository, each distinct text of an owner stands for one.
 
 The same count finds keys that no pattern names: a long token of mixed case
-and digits that one owner alone uses is reported too, one that many owners
-share is not.
+and digits that is in few places is reported too, a widely copied one is not.
 
 Everything here is DataFrame expressions.  Positions come from splitting the
 text at the pattern: the lengths of the parts between matches and of the
@@ -31,8 +31,10 @@ KINDS = {
 }
 #: A token that could be a key of any make: long, with both cases and digits.
 OPAQUE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}"
-#: Values used by more owners than this are copied examples.
+#: Values used by more owners than this are copied examples,
 MOST_OWNERS = 2
+#: and so are those in more repositories, even of one owner.
+MOST_REPOSITORIES = 10
 
 _SPAN = "struct<start:bigint,rank:int,kind:string,end:bigint,value:string>"
 
@@ -89,18 +91,18 @@ def ownership(candidates: DataFrame, owner: str, repository: str) -> DataFrame:
             .groupBy("value_hash").agg(F.sum("n").alias("repositories"), F.count(F.lit(1)).alias("owners")))
 
 
-def find_secrets(documents: DataFrame, owner: str = "source", repository: str = "source",
-                 most_owners: int = MOST_OWNERS) -> DataFrame:
+def find_secrets(documents: DataFrame, owner: str = "source", repository: str = "text",
+                 most_owners: int = MOST_OWNERS, most_repositories: int = MOST_REPOSITORIES) -> DataFrame:
     """One row per document: doc_id, text_hash, ``base`` spans, ``added`` spans
-    (key-like tokens that few owners use) and ``live`` (hashes of the values
-    that at most ``most_owners`` owners use).
+    (key-like tokens that are live) and ``live`` (hashes of the values that at
+    most ``most_owners`` owners use, in at most ``most_repositories`` repositories).
 
     A null text is empty and has no spans; null owners count as one owner.
     Repeated rows each give a row.  Other columns are ignored.
     """
     scratch = Scratch(documents.sparkSession, "secrets")
     narrow = documents.select("doc_id", "text", F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
-                              F.coalesce(F.col(repository).cast("string"), F.lit("")).alias("repository"))
+                              F.xxhash64(F.col(repository).cast("string")).alias("repository"))
 
     def hashed(spans: str) -> Column:
         return F.transform(spans, lambda s: F.struct(
@@ -115,7 +117,8 @@ def find_secrets(documents: DataFrame, owner: str = "source", repository: str =
     candidates = spans.where(some).select(
         "text_hash", "owner", "repository",
         F.explode(F.concat("base", "opaque")["value_hash"]).alias("value_hash"))
-    owned = ownership(candidates, "owner", "repository").where(F.col("owners") <= most_owners)
+    owned = ownership(candidates, "owner", "repository").where(
+        (F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories))
     live = (candidates.select("text_hash", "value_hash").distinct().join(owned, "value_hash")
             .groupBy("text_hash").agg(F.collect_set("value_hash").alias("live")))
     nothing = F.array().cast("array<bigint>")
@@ -129,7 +132,7 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
     """``documents`` with every found secret replaced by ``mark``, n_chars following.
 
     Pattern matches are replaced whoever owns them, since a key that leaked
-    widely is still a key; key-like tokens only where few owners use them.
+    widely is still a key; key-like tokens only where few places have them.
     All rows and columns stay, and only texts with candidates are shuffled.
     """
     spans = (find_secrets(documents)
@@ -153,7 +156,7 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets of every document: counts per pattern, a digest of the pattern
-    spans, and all spans.  ``n_live`` counts values that few owners use."""
+    spans, and all spans.  ``n_live`` counts values that few owners and repositories have."""
     found = find_secrets(read_table(spark, folder, "documents"))
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select(

@@ -114,6 +114,15 @@ def test_copied_keys_are_not_live_and_redaction_keeps_rows(spark):
     assert shared in clean[1].text and clean[9].text is None and len(clean) == 5
 
 
+def test_keys_in_many_texts_of_one_owner_are_not_live(spark):
+    # Made-up credentials: one in many different texts, one in many copies of a single text.
+    shared, own = "Ab3" * 9, "Xy7" * 9
+    texts = [f"manual {i} says {shared}" for i in range(30)] + [f"my {own}"] * 30
+    frame = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    got = {r.doc_id: len(r.added) for r in secrets.find_secrets(frame).collect()}
+    assert got == {i: int(i >= 30) for i in range(60)}
+
+
 @pytest.mark.parametrize("words", [2, 5])
 def test_near_duplicates_match_all_pairs(docs, rows, words, monkeypatch):
     monkeypatch.setattr(duplicates, "COMMON", 4)  # so that the groups here count as large
