@@ -8,9 +8,11 @@ long the words are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -43,10 +45,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def word_spans(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end byte offsets of the words in ``data`` (uint8)."""
+def word_spans(data: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end byte offsets of the words in ``data`` (uint8).  ``gaps`` marks
+    the byte values that separate words."""
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~gaps[data]
     step = np.diff(inside)
     return np.flatnonzero(step == 1), np.flatnonzero(step == -1)
 
@@ -108,3 +111,20 @@ def range_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 def fold_case(data: np.ndarray) -> np.ndarray:
     """Bytes with A-Z turned into a-z."""
     return _LOWER[data]
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch], size: int = 1 << 21) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows in blocks of about ``size`` bytes of ``text``, so that numpy calls are
+    shared by many short texts: the rows, the bytes of their texts with a line
+    feed after each, and where each text ends.  Null texts are empty; a longer
+    text is a block of its own."""
+    for batch in batches:
+        texts = [text or b"" for text in batch.column("text").cast(pa.binary()).to_pylist()]
+        ends = np.cumsum([len(text) + 1 for text in texts])
+        first = 0
+        while first < len(texts):
+            before = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, before + size, "right")))
+            data = np.frombuffer(b"\n".join(texts[first:last]) + b"\n", dtype=np.uint8)
+            yield batch.slice(first, last - first), data, ends[first:last] - before - 1
+            first = last
