@@ -17,6 +17,8 @@ from fleetlake.functions.columns import (canonical_event_type, comparable_name,
                                          route_key, strip_ws)
 from fleetlake.functions.timefmt import utc_date, utc_hour, utc_text
 from fleetlake.operators.reports import roster_ids
+from fleetlake.sources.tables import EVENT_COLUMNS
+
 
 def with_row_key(df: DataFrame, name: str = "rowkeyid", time_column: str = "eventTime") -> DataFrame:
     """Cast the event time to its key text in place and add the composite row key
@@ -294,3 +296,53 @@ def weekly_risk(roster: DataFrame, events: DataFrame, timesheets: DataFrame,
             .select("driverId", "week",
                     F.coalesce(F.col("dangerous"), F.lit(0)).cast("bigint").alias("dangerous"), "miles")
             .withColumn("rate", F.lit(1000.0) * F.col("dangerous") / F.col("miles")))
+
+
+def version_differences(batch: DataFrame, topic: DataFrame) -> DataFrame:
+    """Event ids whose sets of versions differ between a batch and the topic.
+
+    A version is a distinct combination of the event columns, with its time cut to
+    milliseconds and empty text as NULL, so copies and retries count once.  One
+    shuffle on all columns finds the versions; only their counts travel by event.
+    """
+    def versions(rows: DataFrame, in_batch: bool) -> DataFrame:
+        plain = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in rows.schema.fields
+                 if f.dataType.typeName() == "string" and f.name in EVENT_COLUMNS}
+        time = F.date_trunc("millisecond", "eventTime")
+        return rows.withColumns({**plain, "eventTime": time}).select(
+            *EVENT_COLUMNS, F.lit(in_batch).alias("in_batch"), F.lit(not in_batch).alias("in_topic"))
+
+    sides = (versions(batch, True).unionByName(versions(topic, False)).groupBy(*EVENT_COLUMNS)
+             .agg(F.max("in_batch").alias("in_batch"), F.max("in_topic").alias("in_topic")))
+    counts = sides.groupBy("eventId").agg(
+        F.count_if("in_batch").alias("batch_versions"), F.count_if("in_topic").alias("topic_versions"),
+        F.min(F.col("in_batch") & F.col("in_topic")).alias("agree"))
+    status = (F.when(F.col("topic_versions") == 0, "missing_in_topic")
+              .when(F.col("batch_versions") == 0, "missing_in_batch").otherwise("differs"))
+    return counts.where(~F.col("agree")).select("eventId", status.alias("status"), "batch_versions", "topic_versions")
+
+
+def overspeed_speeds(events: DataFrame, heartbeats: DataFrame, stretch_seconds: int = 24 * 3600) -> DataFrame:
+    """Each distinct overspeed event with its truck's last heartbeat at or before it.
+
+    A truck's time is cut into stretches, which are searched apart, so a busy truck
+    is spread over tasks.  An event before the first heartbeat of its stretch takes
+    the last one of an earlier stretch, from a table with one row per truck and stretch.
+    """
+    seen = (events.where(F.col("truckId").isNotNull() & F.col("eventTime").isNotNull()
+                         & (canonical_event_type(F.col("eventType")) == "Overspeed"))
+            .select("truckId", F.col("eventTime").alias("time"), "eventId").distinct())
+    measured = heartbeats.select("truckId", F.col("heartbeat_time").alias("time"),
+                                 F.struct("heartbeat_time", "speed_kmh").alias("heartbeat"))
+    stretch = F.floor(F.unix_micros("time") / F.lit(1_000_000 * stretch_seconds))
+    rows = seen.unionByName(measured, allowMissingColumns=True).withColumn("stretch", stretch)
+    earlier = Window.partitionBy("truckId").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = (rows.groupBy("truckId", "stretch").agg(F.max("heartbeat").alias("last"))
+              .select("truckId", "stretch", F.last("last", ignorenulls=True).over(earlier).alias("before")))
+    # At equal times the heartbeat comes first.
+    inside = Window.partitionBy("truckId", "stretch").orderBy("time", F.col("heartbeat").isNull())
+    found = (rows.withColumn("found", F.last("heartbeat", ignorenulls=True).over(
+                inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+             .where(F.col("heartbeat").isNull()).join(before, ["truckId", "stretch"])
+             .withColumn("found", F.coalesce("found", "before")))
+    return found.select("eventId", "truckId", F.col("time").alias("eventTime"), "found.heartbeat_time", "found.speed_kmh")

@@ -8,25 +8,25 @@ batch (sparse cells: a later NULL leaves the stored value in place).  That
 costs one shuffle by key with map-side partial aggregation; a table holding a
 single batch (a fresh load or a compacted table) is read without it.
 
-Within a batch, each file is sorted by key, so Parquet row-group statistics
-let key and key-prefix lookups skip most of the data; the lookup filter is
-applied below the aggregate, so it reaches the scan as a pushed filter.
+A batch is stored in key order: each file is one region of keys, sorted, and no
+two files overlap.  The least and greatest key of every file are kept beside the
+batch, so a lookup opens only the files that can hold its keys.
 
 Limits: one writer at a time; a batch is not atomic for concurrent readers;
 a lookup is a Spark job, not a millisecond read; reads slow down as batches
-accumulate, which ``compact`` undoes.
+accumulate, which ``compact`` and ``keep_from`` undo.
 """
 
 from __future__ import annotations
 
+import itertools
 import json
 import re
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,8 +34,10 @@ from fleetlake.functions.columns import KEY_SEPARATOR
 from fleetlake.sources import fs
 
 BATCH = "batch_id"
-BUCKET = "bucket"
 QUARANTINE = "_quarantine"
+REGIONS = "_regions"
+BASE = "_base"
+_REGION_SCHEMA = f"file string, first_key string, last_key string, n_rows bigint, {BATCH} int"
 _BATCH_DIR = re.compile(r"^batch_id=(\d+)$")
 
 
@@ -158,43 +160,27 @@ EVENT_MAPPING = TableMapping(
 EVENT_KEY_PARTS = ("driverId", "truckId", "eventId", "eventTime")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    Bigger inputs are returned unmarked and joined by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 class KeyedTable:
     """A keyed table at ``path`` with a declared mapping.
 
     ``key_parts`` names the columns the row key is built from, in order;
-    they cannot be assigned by ``update``.  With ``buckets`` > 0 each batch
-    folder is split into that many folders by a hash of the key's leading
-    part, so a lookup that names it (a driver, for event keys) reads one
-    bucket; writes then pay one more shuffle to size the files per bucket.
-    The default, 0, keeps one flat folder per batch, which suits tables read
-    mostly in full.  With ``sequence`` columns a batch
+    they cannot be assigned by ``update``.  With ``sequence`` columns a batch
     may hold several rows per key, and every read orders cells by that
     sequence (then by batch) instead of by batch alone; the sequence is stored
-    with the rows.
+    with the rows.  Such batches come from a stream, many and small, and keep
+    no key ranges.
     """
 
     def __init__(self, spark: SparkSession, path: str, mapping: TableMapping = EVENT_MAPPING,
                  key_parts: Sequence[str] = EVENT_KEY_PARTS, sep: str = KEY_SEPARATOR,
-                 sequence: Sequence[tuple[str, str]] = (), delta_ratio: float = 0.25,
-                 buckets: int = 0):
+                 sequence: Sequence[tuple[str, str]] = ()):
         self.spark = spark
-        self.delta_ratio = delta_ratio
-        self.buckets = buckets
         self.path = path.rstrip("/")
         self.mapping = mapping
         self.key_parts = tuple(key_parts)
         self.sep = sep
         self.sequence = tuple(sequence)
+        self._written: set[str] = set()
 
     # -- layout ---------------------------------------------------------------
 
@@ -204,14 +190,24 @@ class KeyedTable:
             fs.mkdirs(self.spark, self.path)
         return self
 
+    def _finished(self, parent: str) -> dict[int, str]:
+        """The folder that holds each finished batch (whose write committed) under ``parent``."""
+        markers = fs.glob(self.spark, f"{parent}/{BATCH}=*/_SUCCESS")
+        folders = [marker.rsplit("/", 1)[0] for marker in markers]
+        return {int(m.group(1)): f for f in folders if (m := _BATCH_DIR.match(f.rsplit("/", 1)[1]))}
+
+    def _folders(self) -> dict[int, str]:
+        """The folder of each batch that reads use: the earliest state kept, and the batches after it."""
+        folders = self._finished(self.path)
+        bases = self._finished(f"{self.path}/{BASE}/*")
+        if not bases:
+            return dict(sorted(folders.items()))
+        base = max(bases)
+        return {base: bases[base], **{n: f for n, f in sorted(folders.items()) if n > base}}
+
     def batches(self) -> list[int]:
-        """Numbers of the finished batches (those whose write committed)."""
-        out = []
-        for marker in fs.glob(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS"):
-            m = _BATCH_DIR.match(marker.rsplit("/", 2)[-2])
-            if m:
-                out.append(int(m.group(1)))
-        return sorted(out)
+        """Numbers of the batches that can be read, in order."""
+        return list(self._folders())
 
     def batch_path(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
@@ -227,34 +223,42 @@ class KeyedTable:
 
     # -- writes ---------------------------------------------------------------
 
-    def bucket_of(self, leading: Column) -> Column:
-        """The bucket of a key whose leading part has the text ``leading``."""
-        return F.pmod(F.xxhash64(leading.cast("string")), F.lit(self.buckets)).cast("int")
-
-    def _write_stored(self, stored: DataFrame, batch: int, mode: str = "errorifexists") -> None:
-        """Write one batch folder, files sorted by key (within each bucket).
+    def _write_stored(self, stored: DataFrame, path: str, mode: str = "errorifexists", regions: int | None = None) -> None:
+        """Write one batch folder in key order, one file for each region of keys.
 
-        Stream micro-batches use ``mode="append"``: a re-run of the same
-        micro-batch adds identical rows, which reads resolve to the same cells.
+        Rows with a sequence are only sorted within their files.  Stream
+        micro-batches use ``mode="append"``: a re-run of the same micro-batch
+        adds identical rows, which reads resolve to the same cells.
         """
         key = self.mapping.key
-        if self.buckets:
-            leading = F.substring_index(F.col(key), self.sep, 1)
-            # Rebalancing on the bucket lets adaptive execution write few,
-            # well-sized files per bucket and split a very large bucket.
-            (stored.withColumn(BUCKET, self.bucket_of(leading))
-             .hint("rebalance", BUCKET)
-             .sortWithinPartitions(BUCKET, key)
-             .write.mode(mode).partitionBy(BUCKET).parquet(self.batch_path(batch)))
-        else:
-            stored.sortWithinPartitions(key).write.mode(mode).parquet(self.batch_path(batch))
+        self._written.add(fs.qualified(self.spark, path))
+        if self.sequence:
+            stored.sortWithinPartitions(key).write.mode(mode).parquet(path)
+            return
+        ordered = stored.repartitionByRange(regions, key) if regions else stored.repartitionByRange(key)
+        ordered.sortWithinPartitions(key).write.mode(mode).parquet(path)
+        parent, folder = path.rsplit("/", 1)
+        (self.spark.read.schema(stored.schema).parquet(path)
+         .groupBy(F.col("_metadata.file_name").alias("file"))
+         .agg(F.min(key).alias("first_key"), F.max(key).alias("last_key"), F.count(F.lit(1)).alias("n_rows"))
+         .coalesce(1).write.parquet(f"{parent}/{REGIONS}/{folder}"))
+
+    def regions(self, batch: int | None = None) -> DataFrame:
+        """The regions of a batch (the last one by default) in key order: region, numbered
+        from 0, first_key, last_key and n_rows."""
+        folders = self._folders()
+        parent, folder = folders[max(folders) if batch is None else batch].rsplit("/", 1)
+        stored = self.spark.read.schema(_REGION_SCHEMA).parquet(f"{parent}/{REGIONS}/{folder}")
+        # One row per file.
+        number = F.row_number().over(Window.orderBy("first_key")) - 1
+        return stored.select(number.cast("int").alias("region"), "first_key", "last_key", "n_rows")
 
     def next_batch(self) -> int:
         """One more than the highest batch folder, finished or not, so a write
         never reuses the folder of an earlier failed attempt."""
         numbers = [int(m.group(1)) for e in fs.list_dir(self.spark, self.path)
                    if (m := _BATCH_DIR.match(e.name))]
-        return max(numbers) + 1 if numbers else 1
+        return max([0, *numbers, *self._finished(f"{self.path}/{BASE}/*")]) + 1
 
     def write_batch(self, df: DataFrame, order_by: Sequence[Column] | None = None,
                     batch: int | None = None, quarantine: bool = True, mode: str = "errorifexists") -> int:
@@ -280,7 +284,7 @@ class KeyedTable:
         valid = stored.where(F.col(key).isNotNull())
         null_keys = stored.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
         if self.sequence:
-            self._write_stored(valid, batch, mode)
+            self._write_stored(valid, self.batch_path(batch), mode)
             if quarantine:
                 self._write_quarantine(null_keys, batch)
             return batch
@@ -288,28 +292,24 @@ class KeyedTable:
             winners = (valid.groupBy(key)
                        .agg(F.max_by(F.struct(*values), F.col("__order")).alias("__row"))
                        .select(key, "__row.*"))
-            self._write_stored(winners, batch)
+            self._write_stored(winners, self.batch_path(batch))
             if quarantine:
                 self._write_quarantine(null_keys.drop("__order"), batch)
             return batch
         # One shuffle by key: equal least and greatest rows mean all copies agree.
-        # Rejected rows are counted while the winners are written, so the
-        # quarantine job runs only when there is something to set aside.
-        seen = Observation(f"rejects-{uuid.uuid4().hex}")
-        counted = stored.observe(seen, F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys"))
+        row = F.struct(*values)
+        versions = valid.groupBy(key).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
         agreed = F.col("__lo").eqNullSafe(F.col("__hi"))
-        grouped = (counted.where(F.col(key).isNotNull()).groupBy(key)
-                   .agg(F.min(F.struct(*values)).alias("__lo"), F.max(F.struct(*values)).alias("__hi"))
-                   .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            self._write_stored(grouped.where(agreed).select(key, "__lo.*"), batch)
-            conflicts = grouped.where(~agreed).select(key)
-            if quarantine and (seen.get["null_keys"] > 0 or conflicts.limit(1).count() > 0):
-                rejected = null_keys.unionByName(
-                    valid.join(conflicts, key, "left_semi").withColumn("reason", F.lit("conflicting_rows")))
-                self._write_quarantine(rejected, batch)
-        finally:
-            grouped.unpersist()
+        self._write_stored(versions.where(agreed).select(key, "__lo.*"), self.batch_path(batch))
+        if quarantine:
+            disputed = valid.join(versions.where(~agreed).select(key), key, "left_semi")
+            self._write_quarantine(null_keys.unionByName(disputed.withColumn("reason", F.lit("conflicting_rows"))), batch)
+        return batch
+
+    def write_state(self, df: DataFrame) -> int:
+        """Write rows of the current state, changed but still one per key, as the next batch."""
+        batch = self.next_batch()
+        self._write_stored(self.mapping.to_stored(df), self.batch_path(batch))
         return batch
 
     def _write_quarantine(self, rows: DataFrame, batch: int) -> None:
@@ -329,74 +329,92 @@ class KeyedTable:
 
     # -- reads ----------------------------------------------------------------
 
-    def _read_batches(self, as_of: int | None = None, batches: Sequence[int] | None = None,
-                      bucket: Column | None = None) -> tuple[DataFrame, int]:
-        if batches is None:
-            batches = [b for b in self.batches() if as_of is None or b <= as_of]
+    def _files(self, folders: Sequence[str], keys: tuple[str, str]) -> list[str]:
+        """The files of batch ``folders`` that can hold ``keys``; a folder without
+        stored key ranges is given whole."""
+        parent = folders[0].rsplit("/", 1)[0]
+        names = {f: f.rsplit("/", 1)[1] for f in folders}
+        ranged = {int(name.split("=")[1]): f for f, name in names.items()
+                  if fs.exists(self.spark, f"{parent}/{REGIONS}/{name}/_SUCCESS")}
+        whole = [f for f in folders if f not in ranged.values()]
+        if not ranged:
+            return whole
+        regions = (self.spark.read.schema(_REGION_SCHEMA).option("basePath", f"{parent}/{REGIONS}")
+                   .parquet(*[f"{parent}/{REGIONS}/{names[f]}" for f in ranged.values()]))
+        met = regions.where((F.col("last_key") >= keys[0]) & (F.col("first_key") < keys[1])).select(BATCH, "file").collect()
+        return whole + [f"{ranged[r[BATCH]]}/{r.file}" for r in met]
+
+    def _read_folders(self, folders: Sequence[str], keys: tuple[str, str] | None = None) -> DataFrame:
+        """Rows of batch folders with their batch number, optionally only those with
+        ``keys`` (from the first key given to before the second)."""
         schema = self._stored_schema().add(BATCH, T.IntegerType())
-        if self.buckets:
-            schema = schema.add(BUCKET, T.IntegerType())
-        if not batches:
-            empty = self.spark.createDataFrame([], schema)
-            return self.mapping.from_stored(empty, [BATCH, *[n for n, _ in self.sequence]]), 0
-        # Declaring the folder columns keeps them even for a batch with no rows.
-        stored = (self.spark.read.schema(schema).option("basePath", self.path)
-                  .parquet(*[self.batch_path(b) for b in batches]))
-        stored = stored.withColumn(BATCH, F.col(BATCH).cast("int"))
-        if bucket is not None and self.buckets:
-            stored = stored.where(F.col(BUCKET) == bucket)
-        return self.mapping.from_stored(stored, [BATCH, *[n for n, _ in self.sequence]]), len(batches)
-
-    def _resolve(self, rows: DataFrame, n_batches: int) -> DataFrame:
-        key = self.mapping.key
-        names = self.mapping.names
-        if n_batches <= 1 and not self.sequence:
-            return rows.select(key, *names)
+        sequence = [n for n, _ in self.sequence]
+        rows = None
+        for parent in dict.fromkeys(f.rsplit("/", 1)[0] for f in folders):
+            inside = [f for f in folders if f.rsplit("/", 1)[0] == parent]
+            files = inside if keys is None else self._files(inside, keys)
+            if files:
+                # Declaring the folder column keeps it even for a batch with no rows.
+                part = self.spark.read.schema(schema).option("basePath", parent).parquet(*files)
+                rows = part if rows is None else rows.unionByName(part)
+        if rows is None:
+            rows = self.spark.createDataFrame([], schema)
+        if keys is not None:
+            key = F.col(self.mapping.key)
+            rows = rows.where((key >= keys[0]) & (key < keys[1]))
+        return self.mapping.from_stored(rows, [BATCH, *sequence])
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        """One row per key, with the newest value of every column."""
         order = F.struct(*[F.col(n) for n, _ in self.sequence], F.col(BATCH)) if self.sequence else F.col(BATCH)
-        return (rows.groupBy(key)
-                .agg(*[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in names])
-                .select(key, *names))
-
-    def _small_deltas(self, batches: Sequence[int]) -> bool:
-        """Whether the batches after the first are small next to it (by bytes on disk)."""
-        base = fs.size(self.spark, self.batch_path(batches[0]))
-        later = sum(fs.size(self.spark, self.batch_path(b)) for b in batches[1:])
-        return base > 0 and later <= self.delta_ratio * base
-
-    def scan(self, as_of: int | None = None, where: Column | None = None,
-             bucket: Column | None = None) -> DataFrame:
-        """The current state (or the state after batch ``as_of``), one row per key.
+        return rows.groupBy(self.mapping.key).agg(
+            *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(c) for c in self.mapping.names])
+
+    def _through(self, as_of: int | None) -> list[str]:
+        """Folders of the batches up to ``as_of``."""
+        folders = self._folders()
+        if as_of is not None and folders and as_of < min(folders) and f"/{BASE}/" in folders[min(folders)]:
+            raise ValueError(f"batch {as_of} is older than the earliest state kept, that after batch {min(folders)}")
+        return [f for n, f in folders.items() if as_of is None or n <= as_of]
+
+    def versions(self) -> DataFrame:
+        """Every stored row of every batch, unmerged, with its batch number."""
+        return self._read_folders(self._through(None))
 
-        ``where`` may only test the key and its parts, which never change for
-        a key; it is applied before the per-key merge so that it reaches the
-        Parquet scan.  Filters on other columns belong after ``scan``.
+    def state_of(self, keys: DataFrame) -> DataFrame:
+        """The current state of the keys listed in a frame; only these are merged."""
+        return self._merge(self.versions().join(keys.select(self.mapping.key).distinct(), self.mapping.key, "left_semi"))
 
-        When the batches after the first are small next to it (a compacted
-        base plus recent writes), keys the later batches do not touch are
-        read straight from the first batch, and only touched keys are
-        merged: the large first batch is then not shuffled by key.
+    def scan(self, as_of: int | None = None, keys: tuple[str, str] | None = None) -> DataFrame:
+        """The current state (or the state after batch ``as_of``), one row per key.
+
+        ``keys`` limits the read to keys from the first one given to before the
+        second (``key_range`` makes such pairs) and to the files that can hold them.
 
-        ``bucket`` restricts the read to one bucket folder; lookups pass the
-        bucket of the key's leading part.
+        Keys that only the first batch has, usually by far the largest, are read
+        straight from it.  Only keys that later batches touch are merged, so where
+        those are few, Spark sends them to the first batch's rows instead of
+        shuffling these.
         """
-        batches = [b for b in self.batches() if as_of is None or b <= as_of]
-        if len(batches) > 1 and not self.sequence and self._small_deltas(batches):
-            base, _ = self._read_batches(batches=batches[:1], bucket=bucket)
-            later, n_later = self._read_batches(batches=batches[1:], bucket=bucket)
-            if where is not None:
-                base, later = base.where(where), later.where(where)
-            key = self.mapping.key
-            touched = later.select(key).distinct()
-            untouched = base.join(touched, key, "left_anti").select(key, *self.mapping.names)
-            merged = self._resolve(base.join(touched, key, "left_semi").unionByName(later), n_later + 1)
-            return untouched.unionByName(merged)
-        rows, n = self._read_batches(batches=batches, bucket=bucket)
-        if where is not None:
-            rows = rows.where(where)
-        return self._resolve(rows, n)
-
-    def key_for(self, parts: Mapping[str, object]) -> str:
-        return self.sep.join(str(parts[p]) for p in self.key_parts)
+        folders = self._through(as_of)
+        names = [self.mapping.key, *self.mapping.names]
+        if self.sequence or (keys is not None and len(folders) > 1):
+            return self._merge(self._read_folders(folders, keys))
+        first = self._read_folders(folders[:1], keys)
+        if len(folders) <= 1:
+            return first.select(*names)
+        later = self._read_folders(folders[1:])
+        touched = later.select(self.mapping.key).distinct()
+        merged = self._merge(first.join(touched, self.mapping.key, "left_semi").unionByName(later))
+        return first.join(touched, self.mapping.key, "left_anti").select(*names).unionByName(merged)
+
+    def key_range(self, *leading: object) -> tuple[str, str]:
+        """The range of keys that begin with the given parts, or of the one key with all parts."""
+        text = self.sep.join(str(part) for part in leading)
+        if len(leading) == len(self.key_parts):
+            return text, text + "\0"
+        prefix = text + self.sep
+        return prefix, prefix[:-1] + chr(ord(prefix[-1]) + 1)
 
     def lookup(self, **parts) -> DataFrame:
         """Rows whose key parts equal all the values given.
@@ -409,50 +427,26 @@ class KeyedTable:
         if unknown:
             raise ValueError(f"not key parts: {sorted(unknown)}")
         given = {p: v for p, v in parts.items() if v is not None}
-        key = F.col(self.mapping.key)
-        bucket = self._bucket_for(given)
-        if len(given) == len(self.key_parts):
-            return self.scan(where=key == F.lit(self.key_for(given)), bucket=bucket)
-        leading = []
-        for p in self.key_parts:
-            if p not in given:
-                break
-            leading.append(str(given[p]))
-        cond = F.lit(True)
-        if leading:
-            cond = key.startswith(self.sep.join(leading) + self.sep)
+        leading = list(itertools.takewhile(lambda p: p in given, self.key_parts))
+        found = self.scan(keys=self.key_range(*[given[p] for p in leading]) if leading else None)
         for p in self.key_parts[len(leading):]:
             if p in given:
-                cond = cond & (F.col(p) == F.lit(given[p]))
-        return self.scan(where=cond, bucket=bucket)
-
-    def _bucket_for(self, given: Mapping[str, object]) -> Column | None:
-        """The bucket holding keys with the given leading part, when it is given,
-        as a constant expression (folded at planning, so it prunes folders)."""
-        first = self.key_parts[0]
-        if not self.buckets or first not in given:
-            return None
-        return self.bucket_of(F.lit(str(given[first])))
+                found = found.where(F.col(p) == F.lit(given[p]))
+        return found
 
     # -- changes --------------------------------------------------------------
 
-    def update(self, where: Column, assignments: Mapping[str, Column], key_filter: Column | None = None) -> int:
+    def update(self, where: Column, assignments: Mapping[str, Column], keys: tuple[str, str] | None = None) -> int:
         """Read, modify, write: rows of the current state matching ``where`` get the
         assigned columns and are written back as the next batch.  Returns its number.
 
-        ``key_filter`` (on the key or its parts) narrows the read before the
-        per-key aggregate.
+        ``keys`` limits the read, as in ``scan``.
         """
         forbidden = {self.mapping.key.lower(), *[p.lower() for p in self.key_parts]}
         bad = [c for c in assignments if c.lower() in forbidden]
         if bad:
             raise ValueError(f"cannot assign key columns {bad}")
-        latest = self.batches()
-        current = self.scan(as_of=latest[-1] if latest else None, where=key_filter)
-        changed = current.where(where).withColumns(dict(assignments))
-        batch = self.next_batch()
-        self._write_stored(self.mapping.to_stored(changed), batch)
-        return batch
+        return self.write_state(self.scan(keys=keys).where(where).withColumns(dict(assignments)))
 
     def diff(self, old_batch: int, new_batch: int) -> DataFrame:
         """Cells whose value after ``new_batch`` differs from their value after ``old_batch``.
@@ -462,7 +456,7 @@ class KeyedTable:
         rows.  A key absent after ``old_batch`` lists each non-NULL cell as
         ``added``; otherwise changed cells are ``updated``.
         """
-        rows, _ = self._read_batches(new_batch)
+        rows = self._read_folders(self._through(new_batch))
         key = self.mapping.key
         names = self.mapping.names
         aggs = [F.min(BATCH).alias("__first")]
@@ -484,21 +478,48 @@ class KeyedTable:
                 .where(F.col("__cell.__keep"))
                 .select(key, "__cell.column", "__cell.old_value", "__cell.new_value", "__cell.change"))
 
-    def compact(self, new_path: str) -> "KeyedTable":
-        """Rewrite the table as the single batch of a new table at ``new_path``.
+    def keep_from(self, batch: int) -> list[str]:
+        """Keep the state after ``batch`` and the batches since, and drop what came before.
+
+        The state is written first, in full; from then on reads start at it, and
+        reads as of an older batch fail.  Then the files of the batches it replaces
+        are removed, if this table object wrote them.  Returns the folders that
+        others wrote and that nothing reads any more, for their owner to remove.
+        Keeping from the same batch again changes nothing.  Quarantined rows stay.
+        """
+        folders = self._folders()
+        if batch not in folders:
+            raise ValueError(f"no batch {batch} among {list(folders)}")
+        if f"/{BASE}/" not in folders[batch]:
+            state = self.mapping.to_stored(self.scan(as_of=batch))
+            self._write_stored(state, f"{self.path}/{BASE}/{uuid.uuid4().hex}/{BATCH}={batch}")
+        used = set(self._folders().values())
+        stored = [*self._finished(self.path).items(), *self._finished(f"{self.path}/{BASE}/*").items()]
+        left = []
+        for folder in [f for n, f in stored if n <= batch and f not in used]:
+            if folder not in self._written:
+                left.append(folder)
+                continue
+            parent, name = folder.rsplit("/", 1)
+            for path in (folder, f"{parent}/{REGIONS}/{name}"):
+                fs.delete_own(self.spark, path)
+        return left
+
+    def compact(self, new_path: str, regions: int | None = None) -> "KeyedTable":
+        """Rewrite the table as the single batch of a new table at ``new_path``, in that
+        many ``regions`` of keys (by default as many as Spark's shuffles give).
 
         A plain table keeps one row per key (its current state).  A table with
         a sequence keeps, per key, only the rows that still supply the newest
         value of some column, with their sequence, so later writes carrying
         older sequence values resolve exactly as they would have before.
         """
-        target = KeyedTable(self.spark, new_path, self.mapping, self.key_parts, self.sep, self.sequence,
-                            self.delta_ratio, self.buckets)
+        target = KeyedTable(self.spark, new_path, self.mapping, self.key_parts, self.sep, self.sequence)
         target.create()
         if not self.sequence:
-            target._write_stored(self.mapping.to_stored(self.scan()), 1)
+            target._write_stored(self.mapping.to_stored(self.scan()), target.batch_path(1), regions=regions)
             return target
-        rows, _ = self._read_batches()
+        rows = self._read_folders(self._through(None))
         key = self.mapping.key
         seq = [n for n, _ in self.sequence]
         stamp = F.struct(*[F.col(n) for n in seq], F.col(BATCH))
@@ -510,7 +531,7 @@ class KeyedTable:
             hit = F.col(c).isNotNull() & (stamp == F.col(f"__w{i}"))
             supplies = hit if supplies is None else supplies | hit
         kept = rows.join(newest, key).where(supplies).select(key, *names, *seq)
-        target._write_stored(self.mapping.to_stored(kept, [F.col(n) for n in seq]), 1)
+        target._write_stored(self.mapping.to_stored(kept, [F.col(n) for n in seq]), target.batch_path(1))
         return target
 
 

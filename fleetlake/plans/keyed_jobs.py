@@ -7,14 +7,15 @@ both keyed by ``driverId|truckId|eventId|time``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import strip_ws
 from fleetlake.operators.events import with_row_key
 from fleetlake.plans.event_reports import ROW_KEY_SQL, TIME_TEXT_SQL
-from fleetlake.operators.keyed import (EVENT_MAPPING, KeyedTable, broadcast_if_small,
-                                       latest_corrections)
+from fleetlake.operators.keyed import EVENT_MAPPING, KeyedTable, latest_corrections
 from fleetlake.session import scratch_path
 from fleetlake.sources import tables
 from fleetlake.sources.csv import read_csv
@@ -99,13 +100,13 @@ def rename_driver_route(table: KeyedTable, driver: int, old: str | None, new: st
     """Give the driver's stored rows whose route equals ``old`` (ignoring case)
     route ``new``, written back as the next batch.  Without ``old``, the
     driver's most frequent route is renamed.  Returns the old name used."""
-    prefix = F.col("rowkeyid").startswith(f"{driver}{table.sep}")
+    keys = table.key_range(driver)
     if old is None:
-        old = most_common_route(table.scan(where=prefix), driver)
+        old = most_common_route(table.scan(keys=keys), driver)
     if old is None:
         return None
     where = (F.col("driverId") == driver) & (F.lower(F.col("routeName")) == F.lower(F.lit(old)))
-    table.update(where, {"routeName": F.lit(new)}, key_filter=prefix)
+    table.update(where, {"routeName": F.lit(new)}, keys=keys)
     return old
 
 
@@ -133,26 +134,37 @@ def keyed_compaction(spark: SparkSession, folder: str) -> DataFrame:
     return table.compact(scratch_path(spark, "keyed-compacted")).scan()
 
 
-def _route_match(name):
+def keyed_table_regions(spark: SparkSession, folder: str, regions: int = 16) -> DataFrame:
+    """Rewrite the table in key order, split into ``regions`` of similar size, and list
+    each region's key range and number of rows."""
+    return load_batches(spark, folder).compact(scratch_path(spark, "keyed-regions"), regions).regions()
+
+
+def route_match(name: Column) -> Column:
+    """A route name as corrections compare it: trimmed, ignoring case."""
     return F.lower(strip_ws(name))
 
 
+def with_corrections(state: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Rows with their route corrected, and the id of the correction applied (NULL if
+    none).  Per old name the latest correction wins."""
+    latest = latest_corrections(corrections, route_match)
+    return (state.join(latest, route_match(F.col("routeName")) == F.col("__match"), "left")
+            .withColumn("routeName", F.coalesce(F.col("__new_name"), F.col("routeName")))
+            .drop("__match", "__new_name"))
+
+
 def apply_route_corrections(table: KeyedTable, corrections: DataFrame) -> DataFrame:
     """Apply route-name corrections to the current state in one pass.
 
     Names match after trimming and ignoring case; per old name the latest
     correction wins.  Corrected rows are written back as the next batch.
     Returns every stored key with its route after the pass and the applied
-    correction id.  The corrections are joined by broadcast only after their
-    row count is checked.
+    correction id.
     """
-    latest = broadcast_if_small(latest_corrections(corrections, _route_match))
-    state = table.scan()
-    applied = (state.join(latest, _route_match(F.col("routeName")) == F.col("__match"), "left")
-               .withColumn("routeName", F.coalesce(F.col("__new_name"), F.col("routeName")))
-               .drop("__match", "__new_name"))
+    applied = with_corrections(table.scan(), corrections)
     changed = applied.where(F.col("correction_id").isNotNull()).drop("correction_id")
-    table.write_batch(changed, quarantine=False)
+    table.write_state(changed)
     return applied.select("rowkeyid", "routeName", "correction_id")
 
 
@@ -162,6 +174,17 @@ def route_corrections_apply(spark: SparkSession, folder: str) -> DataFrame:
     return apply_route_corrections(table, tables.read(spark, folder, tables.CORRECTIONS))
 
 
+def keyed_table_retention(spark: SparkSession, folder: str, keep_from: int = 2) -> DataFrame:
+    """Load both batches, apply the route corrections as a third, and drop what is
+    older than the state after batch ``keep_from``.  Returns the state after each
+    batch that is left."""
+    table = load_batches(spark, folder)
+    apply_route_corrections(table, tables.read(spark, folder, tables.CORRECTIONS))
+    table.keep_from(keep_from)
+    states = [table.scan(as_of=batch).select(F.lit(batch).alias("as_of_batch"), "*") for batch in table.batches()]
+    return reduce(DataFrame.unionByName, states)
+
+
 def keyed_event_job(spark: SparkSession, csv_folder: str, table_path: str,
                     driver: int = DEFAULT_DRIVER, old: str | None = None,
                     new: str = NEW_ROUTE) -> DataFrame:
@@ -257,3 +280,12 @@ c AS (SELECT lower(trim(old_name)) AS m, new_name, correction_id,
       FROM route_corrections)
 SELECT s.rowkeyid, coalesce(c.new_name, s.routeName) AS routeName, c.correction_id
 FROM s LEFT JOIN c ON lower(trim(s.routeName)) = c.m AND c.rn = 1"""
+
+KEYED_TABLE_RETENTION_SQL = f"""WITH {STATE_CTES},
+c AS (SELECT lower(trim(old_name)) AS m, new_name,
+             row_number() OVER (PARTITION BY lower(trim(old_name)) ORDER BY issued_at DESC, correction_id DESC) AS rn
+      FROM route_corrections)
+SELECT 2 AS as_of_batch, rowkeyid, {", ".join(EVENT_FIELDS)} FROM s
+UNION ALL
+SELECT 3, rowkeyid, {", ".join("coalesce(c.new_name, s.routeName)" if f == "routeName" else f for f in EVENT_FIELDS)}
+FROM s LEFT JOIN c ON lower(trim(s.routeName)) = c.m AND c.rn = 1"""

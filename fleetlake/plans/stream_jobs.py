@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.functions.payload import PAYLOAD_FIELDS
-from fleetlake.operators.events import with_row_key
-from fleetlake.operators.keyed import KeyedTable
+from fleetlake.operators.events import overspeed_speeds, version_differences, with_row_key
+from fleetlake.operators.keyed import BATCH, ColumnSpec, KeyedTable, TableMapping
 from fleetlake.operators.sequences import sessionize
+from fleetlake.plans.keyed_jobs import route_match, with_corrections
 from fleetlake.session import scratch_path
-from fleetlake.sources import tables
+from fleetlake.sources import fs, tables
 from fleetlake.sources.topic import EVENT_TOPIC, ENVELOPE_SCHEMA, read_topic_files
 from fleetlake.streaming import events as sev
-from fleetlake.streaming.sinks import (append_files, archive_json, finish, read_epochs, start,
+from fleetlake.streaming.sinks import (append_files, archive_json, epoch_writer, finish, read_epochs, start,
                                        to_epoch_table)
 
 VALID_SCHEMA = ("part int, pos bigint, msg_time timestamp, eventId bigint, driverId bigint, "
@@ -210,21 +211,23 @@ def upsert_topic(spark: SparkSession, records: DataFrame, table: KeyedTable, qua
     that order, so the table does not depend on batching or restarts.
     Records that do not parse, or lack a key part, go to the quarantine.
     """
-    def write(batch: DataFrame, epoch: int) -> None:
-        # Parsed once per micro-batch; three writes read the cached result.
-        p = sev.parsed(batch).persist()
-        try:
-            good = p.where(F.col("reason").isNull())
-            keyed = with_row_key(good.select("part", "pos", "msg_time", *PAYLOAD_FIELDS))
-            table.write_batch(keyed, batch=epoch + 1, quarantine=True, mode="append")
-            p.where(F.col("reason").isNotNull()).select("part", "pos", "value", "reason") \
-                .write.mode("append").parquet(f"{quarantine}/epoch={epoch}")
-        finally:
-            p.unpersist()
-
     table.create()
-    writer = records.writeStream.outputMode("append").foreachBatch(write)
-    return start(writer, checkpoint, None, available_now)
+    write = lambda batch, epoch: store_events(table, quarantine, batch, epoch)
+    return start(records.writeStream.outputMode("append").foreachBatch(write), checkpoint, None, available_now)
+
+
+def store_events(table: KeyedTable, quarantine: str, records: DataFrame, epoch: int) -> None:
+    """Store one micro-batch of topic records in the keyed table and the quarantine."""
+    # Parsed once per micro-batch; three writes read the cached result.
+    p = sev.parsed(records).persist()
+    try:
+        good = p.where(F.col("reason").isNull())
+        keyed = with_row_key(good.select("part", "pos", "msg_time", *PAYLOAD_FIELDS))
+        table.write_batch(keyed, batch=epoch + 1, quarantine=True, mode="append")
+        p.where(F.col("reason").isNotNull()).select("part", "pos", "value", "reason") \
+            .write.mode("append").parquet(f"{quarantine}/epoch={epoch}")
+    finally:
+        p.unpersist()
 
 
 def stream_keyed_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -236,6 +239,101 @@ def stream_keyed_upsert(spark: SparkSession, folder: str, work: str | None = Non
     return table.scan()
 
 
+# A key's route as last corrected.  ``corrected`` tells a route without correction
+# from one whose cell was never written, since a NULL cell keeps its older value.
+CORRECTED_ROUTES = TableMapping("rowkeyid", (ColumnSpec("routeName", "cf2", "routeName", "string"),
+                                             ColumnSpec("correction_id", "cf2", "correction_id", "bigint"),
+                                             ColumnSpec("corrected", "cf2", "corrected", "boolean")))
+
+
+def corrected_routes(spark: SparkSession, work: str) -> KeyedTable:
+    """The table of corrected routes that ``correct_topic_routes`` keeps under ``work``."""
+    return KeyedTable(spark, f"{work}/routes", CORRECTED_ROUTES, key_parts=("rowkeyid",), sequence=(("epoch", "bigint"),))
+
+
+def correct_topic_routes(spark: SparkSession, records: DataFrame, corrections: DataFrame, work: str,
+                         available_now: bool = True):
+    """Keep the routes of a stream-fed keyed event table corrected as corrections are issued.
+
+    Topic records and corrections are one stream with one checkpoint, so no event
+    can slip between the two.  Each micro-batch stores its events under their
+    received route names and its corrections, and then writes the corrected route
+    of every key that either of them concerns.  It is worked out from the received
+    name and all corrections so far, whichever came first.
+    """
+    table, routes = stream_keyed_table(spark, f"{work}/table").create(), corrected_routes(spark, work).create()
+    issued_columns = corrections.columns
+    store_corrections = epoch_writer(f"{work}/corrections")
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        store_events(table, f"{work}/quarantine", batch.where(F.col("topic").isNotNull()).drop(*issued_columns), epoch)
+        issued = batch.where(F.col("correction_id").isNotNull()).select(*issued_columns)
+        store_corrections(issued, epoch)
+        names = issued.select(route_match(F.col("old_name")).alias("name")).distinct()
+        stored = table.versions()
+        received = stored.where(F.col(BATCH) == epoch + 1).select("rowkeyid")
+        renamed = stored.join(names, route_match(F.col("routeName")) == F.col("name"), "left_semi").select("rowkeyid")
+        current = with_corrections(table.state_of(received.unionByName(renamed)),
+                                   read_epochs(batch.sparkSession, f"{work}/corrections", tables.CORRECTION_SCHEMA))
+        routes.write_batch(current.withColumns({"corrected": F.col("correction_id").isNotNull(), "epoch": F.lit(epoch)}),
+                           batch=epoch + 1, quarantine=False, mode="append")
+
+    both = records.unionByName(corrections, allowMissingColumns=True)
+    return start(both.writeStream.outputMode("append").foreachBatch(write), f"{work}/checkpoint", None, available_now)
+
+
+def stream_route_corrections(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Every key of the stream-fed event table with its route after the corrections issued
+    so far, and the correction applied."""
+    w = _work(spark, "route-corrections", work)
+    issued = tables.stream(spark, folder, tables.CORRECTIONS, tables.CORRECTION_SCHEMA)
+    finish(correct_topic_routes(spark, _topic(spark, folder), issued, w))
+    return corrected_routes(spark, w).scan().select(
+        "rowkeyid", "routeName", F.when(F.col("corrected"), F.col("correction_id")).alias("correction_id"))
+
+
+def load_archive(spark: SparkSession, archive: str, table: KeyedTable, quarantine: str) -> int | None:
+    """Load an archive of payload lines into a keyed event table as one batch.
+
+    Lines that do not parse go to ``quarantine`` with their text and reason; rows
+    without a whole key, or whose copies disagree, go to the table's own.  An
+    archive whose lines were loaded before, in whatever files and order, is left
+    out.  Returns the batch number, or None for such an archive.
+    """
+    lines = read_archive(spark, archive)
+    line = F.xxhash64("value").cast("decimal(38,0)")
+    n, total, mixed = lines.agg(F.count(F.lit(1)), F.sum(line), F.expr("bit_xor(xxhash64(value, 1))")).first()
+    mark = f"{table.path}/_archives/{n}-{total}-{mixed}"
+    if fs.exists(spark, mark):
+        return None
+    parsed = sev.parsed(lines)
+    batch = table.write_batch(with_row_key(parsed.where(F.col("reason").isNull()).select(*PAYLOAD_FIELDS)))
+    parsed.where(F.col("reason").isNotNull()).select("value", "reason").write.parquet(f"{quarantine}/{BATCH}={batch}")
+    fs.mkdirs(spark, mark)
+    return batch
+
+
+def archive_keyed_load(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Archive the topic as JSON lines, then load the archive into an empty keyed event table."""
+    w = _work(spark, "archive-load", work)
+    finish(archive_topic(spark, _topic(spark, folder), f"{w}/archive", f"{w}/checkpoint"))
+    table = KeyedTable(spark, f"{w}/table").create()
+    load_archive(spark, f"{w}/archive", table, f"{w}/quarantine")
+    return table.scan()
+
+
+def batch_topic_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Event ids whose versions differ between the base batch and what the topic delivered."""
+    delivered = sev.valid_events(tables.read(spark, folder, tables.MESSAGES).where(F.col("topic") == EVENT_TOPIC))
+    return version_differences(tables.read(spark, folder, tables.EVENTS), delivered)
+
+
+def overspeed_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Each overspeed event with the truck's last measured speed before it."""
+    speeds = sev.heartbeats(tables.read(spark, folder, tables.MESSAGES))
+    return overspeed_speeds(tables.both_event_batches(spark, folder), speeds)
+
+
 def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offsets, record count, missing offsets, NULL payloads and time range."""
     return sev.offset_audit(tables.read(spark, folder, tables.MESSAGES))
@@ -259,3 +357,18 @@ SELECT part, pos, key, value FROM (
   FROM event_messages WHERE topic = 'fleet-driver-events' AND value IS NOT NULL)
 WHERE rn = 1
 """
+
+OVERSPEED_EVIDENCE_SQL = r"""
+WITH h AS (
+  SELECT regexp_extract(v, '^([+-]?\d+);', 1)::BIGINT AS truckId,
+         epoch_ms(regexp_extract(v, ';([+-]?\d+);', 1)::BIGINT) AT TIME ZONE 'UTC' AS heartbeat_time,
+         regexp_extract(v, '=(.*)$', 1)::DOUBLE AS speed_kmh, msg_time, part, pos
+  FROM (SELECT *, decode(value) AS v FROM event_messages WHERE topic = 'fleet-heartbeats' AND value IS NOT NULL)
+  WHERE regexp_full_match(v, '[+-]?\d+;[+-]?\d+;speed=[+-]?(\d+(\.\d*)?|\.\d+)')),
+last AS (SELECT * FROM h QUALIFY row_number() OVER (PARTITION BY truckId, heartbeat_time ORDER BY msg_time DESC, part DESC, pos DESC) = 1),
+e AS (SELECT DISTINCT eventId, truckId, eventTime
+      FROM (SELECT * FROM truck_events UNION ALL SELECT * FROM truck_events_extra)
+      WHERE truckId IS NOT NULL AND eventTime IS NOT NULL AND lower(trim(eventType)) = 'overspeed')
+SELECT e.*, last.heartbeat_time, last.speed_kmh
+FROM e ASOF LEFT JOIN last ON e.truckId = last.truckId AND e.eventTime >= last.heartbeat_time
+"""

@@ -70,7 +70,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(s.getPath().toString() for s in found) if found is not None else []
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """Total bytes stored under ``path`` (one metadata call)."""
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, as listings give it."""
     fs, hpath = _fs_and_path(spark, path)
-    return int(fs.getContentSummary(hpath).getLength()) if fs.exists(hpath) else 0
+    return fs.makeQualified(hpath).toString()

@@ -9,6 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Spark's file source ignores files older than a week, and forgets which ones
+#: it took; a limit beyond any real age makes every file count exactly once.
+ANY_AGE = "36500d"
+
 ROSTER = "driver_roster"
 TIMESHEETS = "driver_timesheets"
 EVENTS = "truck_events"
@@ -28,6 +32,8 @@ EVENT_SCHEMA = ("eventId bigint, driverId bigint, driverName string, eventTime t
 TIMESHEET_SCHEMA = ("driverId bigint, week int, hours_logged int, miles_logged int, "
                     "submitted_at timestamp")
 
+CORRECTION_SCHEMA = "correction_id bigint, old_name string, new_name string, issued_at timestamp"
+
 ROSTER_SCHEMA = "driverId bigint, name string, location string, certified string, wage_plan string"
 
 
@@ -44,3 +50,13 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def both_event_batches(spark: SparkSession, folder: str) -> DataFrame:
     """The base and the extra event batch together, copies kept."""
     return read(spark, folder, EVENTS).unionByName(read(spark, folder, EVENTS_EXTRA))
+
+
+def stream(spark: SparkSession, folder: str, name: str, schema: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The files ``<name>*.parquet`` of ``folder`` as a stream; each file counts once,
+    also when it lands later."""
+    reader = (spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+              .option("maxFileAge", ANY_AGE))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)

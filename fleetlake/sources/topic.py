@@ -14,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.sources import fs
+from fleetlake.sources.tables import ANY_AGE
 
 ENVELOPE_SCHEMA = ("topic string, part int, pos bigint, key binary, value binary, "
                    "msg_time timestamp, msg_time_type int")
 ENVELOPE = ["topic", "part", "pos", "key", "value", "msg_time", "msg_time_type"]
 
 EVENT_TOPIC = "fleet-driver-events"
-#: Spark's file source ignores files older than a week, and forgets which ones
-#: it took; a limit beyond any real age makes every file count exactly once.
-ANY_AGE = "36500d"
+HEARTBEAT_TOPIC = "fleet-heartbeats"
 
 
 def topic_options(servers: str, topic: str, starting_offsets: str = "earliest",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.columns import canonical_event_type, is_dangerous
 from fleetlake.functions.payload import PAYLOAD_FIELDS, decode_value, parse_event_payload
 from fleetlake.functions.timefmt import utc_date
+from fleetlake.sources.topic import HEARTBEAT_TOPIC
 
 # Records reaching the topic at most this long after the event count as on time.
 ON_TIME_LIMIT = "INTERVAL 2 HOURS"
@@ -37,6 +38,27 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return parsed(records).where(F.col("reason").isNotNull()).select("part", "pos", "value", "reason")
 
 
+# Truck id, epoch milliseconds and km/h.
+HEARTBEAT = r"^([+-]?[0-9]+);([+-]?[0-9]+);speed=([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\z"
+
+
+def heartbeats(records: DataFrame) -> DataFrame:
+    """One row per truck and measuring time: truckId, heartbeat_time and speed_kmh.
+
+    Records of other topics or shapes are left out.  Of several heartbeats for one
+    time, the last by (msg_time, part, pos) counts.
+    """
+    text = F.col("value").cast("string")
+    part = lambda n: F.regexp_extract("text", HEARTBEAT, n)
+    read = (records.where((F.col("topic") == HEARTBEAT_TOPIC) & text.rlike(HEARTBEAT))
+            .select(text.alias("text"), F.struct("msg_time", "part", "pos").alias("arrived"))
+            .select(part(1).try_cast("bigint").alias("truckId"),
+                    F.timestamp_micros(F.try_multiply(part(2).try_cast("bigint"), F.lit(1000))).alias("heartbeat_time"),
+                    part(3).cast("double").alias("speed_kmh"), "arrived"))
+    return (read.where(F.col("truckId").isNotNull() & F.col("heartbeat_time").isNotNull())
+            .groupBy("truckId", "heartbeat_time").agg(F.max_by("speed_kmh", "arrived").alias("speed_kmh")))
+
+
 def is_on_time(event_time: str = "eventTime", msg_time: str = "msg_time") -> Column:
     """True when the record reached the topic at most two hours after the event."""
     return F.col(msg_time) <= F.col(event_time) + F.expr(ON_TIME_LIMIT)

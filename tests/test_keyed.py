@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators.keyed import EVENT_MAPPING, ColumnSpec, KeyedTable, TableMapping
 from fleetlake.plans import keyed_jobs as jobs
+from fleetlake.sources import fs
 from tests.helpers import assert_same_rows
 
 CASES = [
@@ -23,6 +24,7 @@ CASES = [
     ("keyed_batch_diff", jobs.KEYED_BATCH_DIFF_SQL),
     ("keyed_compaction", jobs.KEYED_COMPACTION_SQL),
     ("route_corrections_apply", jobs.ROUTE_CORRECTIONS_APPLY_SQL),
+    ("keyed_table_retention", jobs.KEYED_TABLE_RETENTION_SQL),
 ]
 
 
@@ -113,7 +115,7 @@ def test_update_cannot_assign_key_parts(spark, tmp_dir):
 def test_lookup_pushes_key_filter_to_scan(spark, sf001, tmp_dir):
     table = jobs.load_batches(spark, sf001, f"{tmp_dir}/p")
     plan = table.lookup(driverId=7)._jdf.queryExecution().executedPlan().toString()
-    assert "StartsWith(rowkeyid,7|)" in plan.replace(" ", "")
+    assert "GreaterThanOrEqual(rowkeyid,7|),LessThan(rowkeyid,7})" in plan.replace(" ", "")
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
@@ -165,23 +167,19 @@ def test_order_by_picks_the_last_row_of_a_repeated_key(spark, tmp_dir):
     state = {r.rowkeyid: r for r in table.scan().collect()}
     assert len(state) == 3 and state["52|14|1|2024-03-11 06:41:09.218"].routeName == "later"
     routes = _events(spark, BASE).select(
-        replace_value(F.col("routeName"), "santa clara to san diego", "X").alias("kept"),
-        replace_value(F.col("routeName"), "santa clara to san diego", "X", keep_unmatched=False).alias("literal"))
+        replace_value(F.col("routeName"), "mill road to east quay", "X").alias("kept"),
+        replace_value(F.col("routeName"), "mill road to east quay", "X", keep_unmatched=False).alias("literal"))
     assert [tuple(r) for r in routes.collect()] == [("X", "X"), ("X", "X"), ("Fresno to Reno", None)]
 
 
-def test_base_plus_deltas_read_equals_full_merge(spark, sf001, tmp_dir):
+def test_untouched_keys_are_read_without_a_merge(spark, sf001, tmp_dir):
     table = jobs.load_batches(spark, sf001, f"{tmp_dir}/d")
     jobs.rename_driver_route(table, 7, None, "Renamed Route")
-    full = KeyedTable(spark, table.path, delta_ratio=0.0)
-    split = KeyedTable(spark, table.path, delta_ratio=10.0)
-    assert split._small_deltas(split.batches()) and not full._small_deltas(full.batches())
-    for kwargs in ({}, {"as_of": 2}, {"where": F.col("rowkeyid").startswith("7|")}):
-        a, b = full.scan(**kwargs), split.scan(**kwargs)
-        assert a.count() == b.count()
-        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-    plan = split.scan()._jdf.queryExecution().executedPlan().toString()
-    assert "LeftAnti" in plan
+    merged = table._merge(table._read_folders(table._through(None)))
+    state = table.scan()
+    assert state.count() == merged.count()
+    assert state.exceptAll(merged).count() == 0 and merged.exceptAll(state).count() == 0
+    assert "LeftAnti" in state._jdf.queryExecution().executedPlan().toString()
 
 
 def test_clean_batch_has_an_empty_quarantine(spark, tmp_dir):
@@ -190,21 +188,47 @@ def test_clean_batch_has_an_empty_quarantine(spark, tmp_dir):
     assert table.quarantined(b).count() == 0 and table.quarantined().count() == 0
 
 
-def test_driver_lookup_reads_one_bucket(spark, sf001, tmp_dir):
-    table = KeyedTable(spark, f"{tmp_dir}/b", buckets=16).create()
-    for name in ("truck_events", "truck_events_extra"):
-        table.write_batch(jobs.keyed_rows(spark.read.parquet(f"{sf001}/{name}.parquet")))
-    hit = table.lookup(driverId=7)
-    plan = hit._jdf.queryExecution().executedPlan().toString()
-    # The bucket test is folded to a constant and prunes folders at the scan.
-    import re
-    assert re.search(r"PartitionFilters: \[[^\]]*\(bucket#\d+ = \d+\)", plan), plan
-    flat = KeyedTable(spark, f"{tmp_dir}/flat", buckets=0).create()
-    for b in (1, 2):
-        rows = spark.read.parquet(f"{sf001}/truck_events.parquet" if b == 1 else f"{sf001}/truck_events_extra.parquet")
-        flat.write_batch(jobs.keyed_rows(rows))
-    a, c = hit, flat.lookup(driverId=7)
-    assert a.count() > 0 and a.exceptAll(c).count() == 0 and c.exceptAll(a).count() == 0
-    for x, y in ((table.scan(), flat.scan()), (table.scan(as_of=1), flat.scan(as_of=1)),
-                 (table.diff(1, 2), flat.diff(1, 2)), (table.lookup(driverId=7, truckId=13), flat.lookup(driverId=7, truckId=13))):
-        assert x.exceptAll(y).count() == 0 and y.exceptAll(x).count() == 0
+def test_regions_divide_the_keys_in_order(spark, sf001, tmp_dir):
+    table = jobs.load_batches(spark, sf001, f"{tmp_dir}/r").compact(f"{tmp_dir}/ordered", regions=16)
+    keys = sorted((r.rowkeyid for r in table.scan().collect()), key=str.encode)
+    regions = table.regions().collect()
+    assert [r.region for r in regions] == list(range(16))
+    at = 0
+    for r in regions:
+        inside = keys[at:at + r.n_rows]
+        assert (r.first_key, r.last_key) == (inside[0], inside[-1])
+        assert len(keys) / 32 <= r.n_rows <= len(keys) / 8
+        at += r.n_rows
+    assert at == len(keys)
+
+
+def test_lookups_open_only_files_that_can_hold_the_key(spark, sf001, tmp_dir):
+    table = jobs.load_batches(spark, sf001, f"{tmp_dir}/l")
+    ordered = table.compact(f"{tmp_dir}/ordered", regions=16)
+    for row in table.scan().orderBy(F.rand(1)).limit(3).collect():
+        parts = {p: row[p] for p in ("driverId", "truckId", "eventId", "eventTime")}
+        hit = ordered.lookup(**parts)
+        assert len(hit.inputFiles()) == 1 and hit.collect() == table.lookup(**parts).collect() == [row]
+    assert 1 <= len(ordered.lookup(driverId=7).inputFiles()) < 16
+    assert ordered.lookup(driverId=7, truckId=1, eventId=1, eventTime="never").count() == 0
+    assert ordered.lookup(driverId="~").count() == 0
+
+
+def test_dropping_old_batches_keeps_later_states(spark, tmp_dir):
+    table = KeyedTable(spark, f"{tmp_dir}/k").create()
+    for rows in (BASE, EXTRA):
+        table.write_batch(jobs.keyed_rows(_events(spark, rows)))
+    jobs.rename_driver_route(table, 52, "Mill Road to East Quay", "Harbour Depot to North Yard")
+    before = {batch: sorted(table.scan(as_of=batch).collect()) for batch in (2, 3)}
+    assert table.keep_from(2) == [] and table.keep_from(2) == []
+    assert table.batches() == [2, 3] and {b: sorted(table.scan(as_of=b).collect()) for b in (2, 3)} == before
+    assert not [e for e in fs.list_dir(spark, table.path) if e.name in ("batch_id=1", "batch_id=2")]
+    with pytest.raises(ValueError):
+        table.scan(as_of=1)
+    # Another run's files are named, not removed, and are no longer read.
+    other = KeyedTable(spark, table.path)
+    left = other.keep_from(3)
+    assert len(left) == 2 and all(fs.exists(spark, folder) for folder in left)
+    assert other.batches() == [3] and sorted(other.scan().collect()) == before[3]
+    assert other.write_batch(jobs.keyed_rows(_events(spark, BASE))) == 4 and other.batches() == [3, 4]
+    assert other.scan().count() == len(before[3])
