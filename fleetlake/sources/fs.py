@@ -74,3 +74,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with its file system, as listings give it."""
     fs, hpath = _fs_and_path(spark, path)
     return fs.makeQualified(hpath).toString()
+
+
+def first_bytes(spark: SparkSession, path: str, n: int) -> bytes:
+    """The first ``n`` bytes of a file, or all of a shorter one."""
+    fs, hpath = _fs_and_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readNBytes(n))
+    finally:
+        stream.close()

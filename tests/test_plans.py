@@ -43,4 +43,4 @@ def test_totals_aggregate_before_the_join(spark, sf0001):
 def test_prefix_lookup_reaches_the_scan(spark, sf0001, tmp_dir):
     table = keyed_jobs.load_batches(spark, sf0001, f"{tmp_dir}/t")
     plan = table.lookup(driverId=7)._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PushedFilters: \[[^\]]*StringStartsWith\(rowkeyid,7\|\)", plan)
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThanOrEqual\(rowkeyid,7\|\), LessThan\(rowkeyid,7}\)", plan)

@@ -100,3 +100,35 @@ def test_export_in_parts_is_one_table_with_its_declared_schema(spark, tmp_dir):
     table = wh.read_table(spark, "ingest_parts", "log_book")
     assert dict(table.dtypes) == {"id": "bigint", "week": "int"}
     assert table.selectExpr("sum(id)").first()[0] == sum(range(90))
+
+
+def test_declared_exports_bind_columns_by_name(spark, tmp_dir):
+    folder, db = f"{tmp_dir}/exports", "declared_exports"
+    # Made-up exports: other orders, other cases, values that do not fit, other columns.
+    files = {
+        "drivers.csv": "NAME,driverid,location,Certified,wage-plan\n\"Ruiz, Ana\",1,,Y,miles\n",
+        "timesheet-1.csv": "driverId,week,hours-logged,miles-logged,submitted-at\n1,1,40,2000,2026-01-12 01:00:00.123456\n",
+        "timesheet-2.csv": "submitted_at,MILES_LOGGED,hours_logged,week,driverId\n2026-01-12 01:00:00,,5,2,7\n"
+                           "2026-01-12 01:00:00,1,44x,2,8\nyesterday,1,4,2,8\n,1,4,2\n,1,4,2,8,9\n,,,,\n",
+        "timesheet-3.csv": "driverId,wk,hours_logged,miles_logged,submitted_at\n1,3,40,2000,\n",
+        "timesheet-4.csv": "driverId,week,week,miles_logged,submitted_at\n1,3,40,2000,\n",
+        "timesheet-5.csv": "\ufeffdriverId,week,hours_logged,miles_logged,submitted_at\r\n3,5,,,\r\n",
+        "other.csv": "a\n1\n",
+    }
+    os.makedirs(folder)
+    for name, text in files.items():
+        with open(f"{folder}/{name}", "w", newline="") as f:
+            f.write(text)
+    wh.ensure_database(spark, db, f"{tmp_dir}/{db}")
+    jobs.load_declared_exports(spark, folder, db, tmp_dir, f"{tmp_dir}/quarantine")
+    assert [(r.driverId, r.name, r.location) for r in wh.read_table(spark, db, "drivers").collect()] == [(1, "Ruiz, Ana", None)]
+    sheets = wh.read_table(spark, db, "timesheet")
+    assert sheets.columns == ["driverId", "week", "hours_logged", "miles_logged", "submitted_at"]
+    assert {(r.driverId, r.week, r.hours_logged, r.miles_logged, str(r.submitted_at)) for r in sheets.collect()} == {
+        (1, 1, 40, 2000, "2026-01-12 01:00:00.123456"), (7, 2, 5, None, "2026-01-12 01:00:00"),
+        (None, None, None, None, "None"), (3, 5, None, None, "None")}
+    lines = spark.read.parquet(f"{tmp_dir}/quarantine/timesheet/lines").collect()
+    assert {r.file.rsplit("/", 1)[1] for r in lines} == {"timesheet-2.csv"}
+    assert sorted(r.unreadable_line for r in lines) == [",1,4,2", ",1,4,2,8,9", "2026-01-12 01:00:00,1,44x,2,8", "yesterday,1,4,2,8"]
+    aside = spark.read.parquet(f"{tmp_dir}/quarantine/timesheet/files").collect()
+    assert sorted(r.file.rsplit("/", 1)[1] for r in aside) == ["timesheet-3.csv", "timesheet-4.csv"]
