@@ -10,7 +10,9 @@ on most of a host's different articles' pages is removed wherever it stands.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -25,9 +27,12 @@ TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 10
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-RAW = set("script style template noscript textarea title iframe svg math object select".split())
+#: Elements whose contents are no text of the page, or are shown only in place of another.
+RAW = set("script style template noscript textarea title iframe svg select annotation annotation-xml".split())
 INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark meter output progress q "
-             "rp rt ruby s samp small span strike strong sub sup time tt u var".split())
+             "rp rt ruby s samp small span strike strong sub sup time tt u var object math maction merror mfrac mi "
+             "mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup "
+             "mtext munder munderover semantics".split())
 SELF_CLOSING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
                 "th": {"td", "th"}, "p": {"p"}}
 #: Elements and class, id or role words of what surrounds an article.
@@ -37,30 +42,65 @@ BOILERPLATE_WORDS = set(
     "consent contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo "
     "promoted related search share sharing sidebar skip social sponsor sponsored subscribe".split())
 
-_TAG = re.compile(r"""<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>""")
+_NAME = re.compile(r"[a-zA-Z][^\s/>]*")
+_STOP = re.compile(r"""[>"']""")
 _NAMED = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 
 
+@dataclass
+class Page:
+    """A page's text blocks outside boilerplate elements, in order: text, level (2 inside
+    an article, 1 inside the main element, else 0) and innermost element.  An element has
+    the hash of its subtree and its parent, an earlier element; -1 is the page itself."""
+
+    blocks: list[tuple[str, int, int]]
+    subtrees: list[int]
+    parents: list[int]
+
+
 class _Element:
-    __slots__ = ("tag", "level", "dropped", "hash", "blocks")
+    __slots__ = ("tag", "level", "dropped", "hash", "number")
 
-    def __init__(self, tag: str, level: int, dropped: bool, first_block: int):
-        self.tag, self.level, self.dropped, self.blocks = tag, level, dropped, first_block
+    def __init__(self, tag: str, level: int, dropped: bool, number: int):
+        self.tag, self.level, self.dropped, self.number = tag, level, dropped, number
         self.hash = xxhash.xxh64(tag)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
-    """The text blocks of a page outside boilerplate elements, in order.
+class _Tags:
+    """Finds where tags end, reading the page once whatever is left open in it."""
+
+    def __init__(self, html: str):
+        self.html, self.quoted = html, True
+
+    def end(self, at: int) -> int:
+        """The place of the ``>`` that ends a tag, from ``at`` on; quotes may hold others.  -1 if none."""
+        place = at
+        while self.quoted:
+            stop = _STOP.search(self.html, place)
+            if stop and stop[0] == ">":
+                return stop.start()
+            closing = self.html.find(stop[0], stop.end()) if stop else -1
+            if closing < 0:
+                # A quote or tag is left open: from here on the next > ends a tag.
+                self.quoted = False
+            place = closing + 1
+        return self.html.find(">", at)
+
 
-    Each comes with its level (2 inside an article, 1 inside the main element,
-    else 0) and the hashes of the subtrees it lies in.  Unclosed comments and
-    scripts run to the end of the page, as browsers read them.
+def read_page(html: str | None) -> Page:
+    """The text blocks of a page and the elements they lie in.
+
+    Unclosed comments and scripts run to the end of the page, as browsers read them.
+    The time taken grows with the length of the page, also where tags, quotes or
+    elements are left open.
     """
     html = html or ""
-    blocks: list[tuple[str, int, list[int]]] = []
-    stack = [_Element("", 0, False, 0)]
+    page = Page([], [], [])
+    stack = [_Element("", 0, False, -1)]
+    opened: Counter[str] = Counter()
     text: list[str] = []
+    tags = _Tags(html)
     at, end = 0, len(html)
 
     def flush() -> None:
@@ -69,15 +109,13 @@ def page_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
         if words:
             stack[-1].hash.update(words)
             if not stack[-1].dropped:
-                blocks.append((words, stack[-1].level, []))
+                page.blocks.append((words, stack[-1].level, stack[-1].number))
 
-    def close(depth: int) -> None:
-        while len(stack) > depth:
-            element = stack.pop()
-            value = element.hash.intdigest() - (1 << 63)
-            stack[-1].hash.update(value.to_bytes(8, "little", signed=True))
-            for _, _, subtrees in blocks[element.blocks:]:
-                subtrees.append(value)
+    def close_last() -> None:
+        element = stack.pop()
+        opened[element.tag] -= 1
+        page.subtrees[element.number] = element.hash.intdigest() - (1 << 63)
+        stack[-1].hash.update(element.hash.digest())
 
     while at < end:
         mark = html.find("<", at)
@@ -94,13 +132,14 @@ def page_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
             stop = html.find(">", mark)
             at = end if stop < 0 else stop + 1
             continue
-        found = _TAG.match(html, mark)
-        if not found:
+        closing = html.startswith("/", mark + 1)
+        name = _NAME.match(html, mark + 1 + closing)
+        stop = tags.end(name.end()) if name else -1
+        if stop < 0:
             text.append("<")
             at = mark + 1
             continue
-        at = found.end()
-        closing, tag, attributes = (found[1], found[2], found[3]) if found[2] else (found[4], found[5], found[6])
+        at, tag, attributes = stop + 1, name[0], html[name.end():stop]
         tag = tag.lower()
         if tag in RAW:
             if not closing and not attributes.endswith("/"):
@@ -117,13 +156,14 @@ def page_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
         if tag in VOID:
             continue
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == tag), 0)
-            if depth:
-                close(depth)
+            if opened[tag]:
+                while stack[-1].tag != tag:
+                    close_last()
+                close_last()
             continue
         closes = SELF_CLOSING.get(tag, {"p"})
         if stack[-1].tag in closes:
-            close(len(stack) - 1)
+            close_last()
         parent, named = stack[-1], {}
         if attributes:
             named = {name.lower(): value.strip("\"'").lower() for name, value in _NAMED.findall(attributes)}
@@ -139,32 +179,65 @@ def page_blocks(html: str | None) -> list[tuple[str, int, list[int]]]:
             words = {word for value in named.values() for word in _WORD.findall(value)}
         dropped = (parent.dropped or tag in BOILERPLATE_TAGS or (tag not in ("body", "html", "main") and not words.isdisjoint(BOILERPLATE_WORDS))
                    or (level < 2 and (tag == "header" or "header" in words)))
-        stack.append(_Element(tag, level, dropped, len(blocks)))
+        stack.append(_Element(tag, level, dropped, len(page.parents)))
+        opened[tag] += 1
+        page.parents.append(parent.number)
+        page.subtrees.append(0)
     flush()
-    close(1)
-    return blocks
+    while len(stack) > 1:
+        close_last()
+    return page
 
 
-def _article_hash(blocks: list[tuple[str, int, list[int]]]) -> int:
-    """Hash of the text in the article, else in the main element, else of all text."""
+def _article(blocks: list[tuple[str, int, int]]) -> str:
+    """The text in the article, else in the main element, else all text."""
     best = max((level for _, level, _ in blocks), default=0)
-    return xxhash.xxh64_intdigest("\n".join(text for text, level, _ in blocks if level == best)) - (1 << 63)
+    return "\n".join(text for text, level, _ in blocks if level == best)
+
+
+def _with_text(page: Page) -> Page:
+    """The page without elements that hold no text block."""
+    held = set()
+    for _, _, element in page.blocks:
+        while element >= 0 and element not in held:
+            held.add(element)
+            element = page.parents[element]
+    kept = sorted(held)
+    number = {element: n for n, element in enumerate(kept)} | {-1: -1}
+    return Page([(text, level, number[element]) for text, level, element in page.blocks],
+                [page.subtrees[element] for element in kept], [number[page.parents[element]] for element in kept])
 
 
-_BLOCKS = "array<struct<text:string,level:int,subtrees:array<bigint>>>"
+_BLOCK = pa.struct([("text", pa.string()), ("level", pa.int32()), ("element", pa.int32())])
+_PARSED = ("page_id bigint, url string, host string, article_hash bigint, blocks array<struct<text:string,level:int,element:int>>, "
+           "subtrees array<bigint>, parents array<int>")
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kind = pa.list_(pa.struct([("text", pa.string()), ("level", pa.int32()), ("subtrees", pa.list_(pa.int64()))]))
     for batch in batches:
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
-            found = [page_blocks(html.as_py()) for html in part.column("html")]
-            parsed = [[{"text": t, "level": level, "subtrees": hashes} for t, level, hashes in blocks] for blocks in found]
+            pages = [_with_text(read_page(html.as_py())) for html in part.column("html")]
             yield pa.RecordBatch.from_arrays(
                 [part.column("page_id"), part.column("url"), part.column("host"),
-                 pa.array(map(_article_hash, found), pa.int64()), pa.array(parsed, kind)],
-                names=["page_id", "url", "host", "article_hash", "blocks"])
+                 pa.array([xxhash.xxh64_intdigest(_article(page.blocks)) - (1 << 63) for page in pages], pa.int64()),
+                 pa.array([[dict(zip(("text", "level", "element"), block)) for block in page.blocks] for page in pages], pa.list_(_BLOCK)),
+                 pa.array([page.subtrees for page in pages], pa.list_(pa.int64())),
+                 pa.array([page.parents for page in pages], pa.list_(pa.int32()))],
+                names=["page_id", "url", "host", "article_hash", "blocks", "subtrees", "parents"])
+
+
+def _without_templates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        texts = []
+        for blocks, subtrees, parents, template in zip(*(batch.column(c) for c in ("blocks", "subtrees", "parents", "template"))):
+            template = set(template.as_py() or ())
+            gone = {-1: False}
+            for element, (subtree, parent) in enumerate(zip(subtrees.as_py(), parents.as_py())):
+                gone[element] = subtree in template or gone[parent]
+            texts.append(_article([(b["text"], b["level"], b["element"]) for b in blocks.as_py() if not gone[b["element"]]]))
+        yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
+                                         names=["page_id", "url", "text"])
 
 
 def extract_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -177,24 +250,20 @@ def extract_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least_pages: i
     """
     scratch = Scratch(pages.sparkSession, "pages")
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
-    parsed = scratch.write(
-        pages.select("page_id", "url", host.alias("host"), "html")
-        .mapInArrow(_parse, f"page_id bigint, url string, host string, article_hash bigint, blocks {_BLOCKS}"), "blocks")
+    parsed = scratch.write(pages.select("page_id", "url", host.alias("host"), "html").mapInArrow(_parse, _PARSED), "pages")
 
     counted = parsed.groupBy("host", "article_hash").agg(F.count(F.lit(1)).alias("copies"))
     sizes = counted.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
-    recurring = (parsed.select("host", "article_hash", F.explode(F.array_distinct(F.flatten("blocks.subtrees"))).alias("subtree"))
+    recurring = (parsed.select("host", "article_hash", F.explode(F.array_distinct("subtrees")).alias("subtree"))
                  .distinct().groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("n"))
                  .where(F.col("n") >= least_pages))
-    # A page has few subtrees, so few can be on such a share of a host's pages: the sets stay small.
-    templates = (recurring.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
-                 .groupBy("host").agg(F.collect_set("subtree").alias("template")))
-
-    own = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap(b["subtrees"], F.col("template")), F.lit(False)))
-    best = F.array_max(F.col("own")["level"])
-    kept = F.transform(F.filter("own", lambda b: b["level"] == F.col("best")), lambda b: b["text"])
-    return (parsed.join(templates, "host", "left").withColumn("own", own).withColumn("best", best)
-            .select("page_id", "url", F.array_join(kept, "\n").alias("text")))
+    # A page has few subtrees, so few can be on such a share of a host's pages: the sets stay
+    # small.  Written first, they have a known size, and pages need not be shuffled to meet them.
+    templates = scratch.write(
+        recurring.join(sizes, "host").where(F.col("n") >= share * F.col("pages"))
+        .groupBy("host").agg(F.collect_set("subtree").alias("template")), "templates")
+    return parsed.join(templates, "host", "left").drop("article_hash").mapInArrow(
+        _without_templates, "page_id bigint, url string, text string")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
