@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.storage import Scratch, read_table
+from fleetlake.llm.storage import Scratch, read_table, unused_name
 
 #: Letters of a q-gram, as many as fit a 64-bit number.
 Q = 8
@@ -258,9 +258,12 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark passage."""
-    found = find_passages(documents, benchmark).select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti")
+    """``documents`` without those that hold a benchmark passage.  Texts are told apart by
+    their hash, so a null or repeated doc_id neither saves nor condemns a row."""
+    text, found = F.xxhash64(F.col("text").cast("string")), unused_name(documents, "found")
+    passages = find_passages(documents.select(text.alias("doc_id"), F.col("text")), benchmark)
+    named = documents.withColumn(found, text)
+    return named.join(passages.select(F.col("doc_id").alias(found)).distinct(), found, "left_anti").select(documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

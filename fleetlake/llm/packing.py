@@ -54,6 +54,21 @@ def load_encoder(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=added)
 
 
+@lru_cache(maxsize=2)
+def load_tokenizer(path: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids of a text.  The faster encoder gives up on white space a million
+    characters long; the slower one takes any text and gives the same ids."""
+    try:
+        return load_encoder(path).encode(text, allowed_special="all")
+    except ValueError:
+        return load_tokenizer(path).encode(text, add_special_tokens=False).ids
+
+
 class CapacityTree:
     """Which remaining capacities have an open window: a segment tree over
     0..limit whose nodes say whether any capacity below them is present."""
@@ -132,13 +147,12 @@ def best_fit_runs(counts: dict[int, int], window: int = WINDOW) -> list[tuple[in
 
 def _tokenize(batches: Iterator[pa.RecordBatch], path: str, window: int,
               keep_ids: bool) -> Iterator[pa.RecordBatch]:
-    encoder = load_encoder(path)
     task = TaskContext.get().partitionId()
     seen = [0] * (window + 1)
     for batch in batches:
         rows, pieces = [], []
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-            ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), END_OF_DOCUMENT], dtype="<u4")
+            ids = np.array([*token_ids(text.as_py() or "", path), END_OF_DOCUMENT], dtype="<u4")
             for start in range(0, len(ids), window):
                 piece = ids[start:start + window]
                 rows.append((doc_id, start, len(piece), zlib.crc32(piece), len(ids), task, seen[len(piece)]))

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.storage import Scratch, read_table
+from fleetlake.llm.storage import Scratch, read_table, unused_name
 
 #: kind: (pattern, least length of the value, group that holds the value), in the order of ties.
 KINDS = {
@@ -129,15 +129,17 @@ def find_secrets(documents: DataFrame, owner: str = "source", repository: str =
 
 
 def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
-    """``documents`` with every found secret replaced by ``mark``, n_chars following.
+    """``documents`` with every found secret replaced by ``mark``, and n_chars, where
+    there is such a column, following.
 
     Pattern matches are replaced whoever owns them, since a key that leaked
     widely is still a key; key-like tokens only where few places have them.
     All rows and columns stay, and only texts with candidates are shuffled.
     """
+    text_hash, place = unused_name(documents, "text_hash"), unused_name(documents, "spans")
     spans = (find_secrets(documents)
-             .select("text_hash", F.array_sort(F.concat("base", "added")).alias("spans"))
-             .where(F.size("spans") > 0).dropDuplicates(["text_hash"]))
+             .select(F.col("text_hash").alias(text_hash), F.array_sort(F.concat("base", "added")).alias(place))
+             .where(F.size(place) > 0).dropDuplicates([text_hash]))
 
     def cut(state: Column, span: Column) -> Column:
         """Copy the text up to the span, then the mark; overlapping spans share one mark."""
@@ -145,12 +147,13 @@ def redact_secrets(documents: DataFrame, mark: str = "[SECRET]") -> DataFrame:
         text = F.when(span["start"] >= state["at"], F.concat(state["text"], gap, F.lit(mark))).otherwise(state["text"])
         return F.struct(F.greatest(state["at"], span["end"].cast("int")).alias("at"), text.alias("text"))
 
-    clean = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
+    clean = F.aggregate(place, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                         lambda state: F.concat(state["text"], F.substr("text", state["at"] + 1)))
     suspect = F.coalesce(F.col("text").rlike("|".join([*(rule[0] for rule in KINDS.values()), OPAQUE])), F.lit(False))
-    redacted = (documents.where(suspect).withColumn("text_hash", F.xxhash64("text")).join(spans, "text_hash", "left")
-                .withColumn("text", F.when(F.col("spans").isNull(), F.col("text")).otherwise(clean))
-                .withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType)))
+    redacted = (documents.where(suspect).withColumn(text_hash, F.xxhash64("text")).join(spans, text_hash, "left")
+                .withColumn("text", F.when(F.col(place).isNull(), F.col("text")).otherwise(clean)))
+    if "n_chars" in documents.columns:
+        redacted = redacted.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
     return documents.where(~suspect).unionByName(redacted.select(documents.columns))
 
 

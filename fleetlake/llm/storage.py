@@ -60,3 +60,11 @@ class Scratch:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The corpus table ``name`` stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from every column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm.storage import Scratch, read_table
+from fleetlake.llm.storage import Scratch, read_table, unused_name
 from fleetlake.llm.words import byte_sums, sum_hashes
 
 #: The most documents to learn from: confirmed ones, and others over all classifiers.
@@ -115,7 +115,8 @@ def fit_classifiers(documents: DataFrame, labels: DataFrame) -> list[tuple[np.nd
 
     Positive are documents that ``labels`` (doc_id, toxic) confirm as toxic;
     all other documents count as unlabelled.  The prior is the toxic share of
-    the labelled ones.  Without any confirmed document the list is empty.
+    the labelled ones.  Without any confirmed document the list is empty; a
+    classifier that would see no unlabelled document is left out.
     """
     learned = labels.where(~_is_held_out() & F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
     marks = learned.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
@@ -135,7 +136,7 @@ def fit_classifiers(documents: DataFrame, labels: DataFrame) -> list[tuple[np.nd
 
     def fit(part: pd.DataFrame) -> pd.DataFrame:
         positive = part["positive"].to_numpy(dtype=bool)
-        if not positive.any():
+        if positive.all() or not positive.any():
             return pd.DataFrame({"weights": [], "bias": []})
         weights, bias = train(part["text"].tolist(), positive, prior)
         return pd.DataFrame({"weights": [weights.tobytes()], "bias": [bias]})
@@ -145,8 +146,8 @@ def fit_classifiers(documents: DataFrame, labels: DataFrame) -> list[tuple[np.nd
     return [(np.frombuffer(row["weights"], dtype=np.float32), row["bias"]) for row in fitted.collect()]
 
 
-def score_toxicity(documents: DataFrame, classifiers: list[tuple[np.ndarray, float]]) -> DataFrame:
-    """``documents`` with ``score``, from 0 to 1: the mean over the classifiers.
+def score_toxicity(documents: DataFrame, classifiers: list[tuple[np.ndarray, float]], column: str = "score") -> DataFrame:
+    """``documents`` with a score from 0 to 1 in ``column``: the mean over the classifiers.
 
     Every whole text is scored, null and empty ones by the bias alone; without
     classifiers the score is 0.
@@ -159,17 +160,19 @@ def score_toxicity(documents: DataFrame, classifiers: list[tuple[np.ndarray, flo
         for batch in batches:
             sums = np.array([weights[text_features(text.as_py())].sum() for text in batch.column(name)], dtype=np.float64)
             values = 1 / (1 + np.exp(-np.clip(sums + bias, -700, 700)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(values)], names=[*batch.schema.names, column])
 
-    schema = documents.drop("score").schema.add("score", "double")
-    return documents.drop("score").mapInArrow(score, schema)
+    schema = documents.drop(column).schema.add(column, "double")
+    return documents.drop(column).mapInArrow(score, schema)
 
 
 def keep_clean(documents: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``documents`` that score below ``threshold``."""
+    """The rows of ``documents`` that score below ``threshold``, as they are.  Each row is
+    judged by its text alone, whatever its doc_id."""
     Scratch(documents.sparkSession, "toxicity")
-    scored = score_toxicity(documents, fit_classifiers(documents, labels))
-    return scored.where(F.col("score") < threshold).select(documents.columns)
+    column = unused_name(documents, "score")
+    scored = score_toxicity(documents, fit_classifiers(documents, labels), column)
+    return scored.where(F.col(column) < threshold).drop(column)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
