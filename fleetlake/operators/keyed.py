@@ -505,6 +505,17 @@ class KeyedTable:
                 fs.delete_own(self.spark, path)
         return left
 
+    def changes(self, batch: int, columns: Sequence[str]) -> DataFrame:
+        """The keys that ``batch`` added or wrote to: key, is_new, and each column before it
+        (``old_<name>``) and after it (``new_<name>``).  Only these keys are merged."""
+        rows = self._read_folders(self._through(batch))
+        touched = rows.where(F.col(BATCH) == batch).select(self.mapping.key).distinct()
+        earlier = F.col(BATCH) < batch
+        newest = lambda c, among: F.max_by(F.col(c), F.when(F.col(c).isNotNull() & among, F.col(BATCH)))
+        return (rows.join(touched, self.mapping.key, "left_semi").groupBy(self.mapping.key)
+                .agg((F.min(BATCH) == batch).alias("is_new"), *[newest(c, earlier).alias(f"old_{c}") for c in columns],
+                     *[newest(c, F.lit(True)).alias(f"new_{c}") for c in columns]))
+
     def compact(self, new_path: str, regions: int | None = None) -> "KeyedTable":
         """Rewrite the table as the single batch of a new table at ``new_path``, in that
         many ``regions`` of keys (by default as many as Spark's shuffles give).

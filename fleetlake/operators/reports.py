@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import strip_ws
+from fleetlake.functions.columns import is_dangerous, strip_ws
 
 DEFAULT_MEASURES = (("hours_logged", "HOURS_LOGGED"), ("miles_logged", "MILES_LOGGED"))
 
@@ -103,6 +103,55 @@ def weekly_pay(roster: DataFrame, timesheets: DataFrame, rates: DataFrame) -> Da
                     (quantity * F.col("rate_cents")).cast("bigint").alias("pay_cents")))
 
 
+def plausible(column: str, most: int) -> Column:
+    """A logged quantity, NULL where it is negative or above ``most``."""
+    return F.when(F.col(column).between(0, most), F.col(column))
+
+
+def activity_audit(timesheets: DataFrame, events: DataFrame, span_start: dt.date = SPAN_START, weeks: int = SPAN_WEEKS) -> DataFrame:
+    """Per driver and week, recorded driving beside logged hours and miles, and which of the
+    two is missing.  Copies of timesheet rows, and events with one id, count once."""
+    day = F.floor((F.unix_micros("eventTime") - F.unix_micros(week_end(F.lit(0), span_start))) / F.lit(86_400_000_000))
+    driven = (events.where(F.col("driverId").isNotNull()).select("driverId", "eventId", day.alias("day"))
+              .withColumn("week", (F.floor(F.col("day") / 7) + 1).cast("int")).where(F.col("week").between(1, weeks))
+              .groupBy("driverId", "week").agg(F.count_distinct("eventId").alias("events"), F.count_distinct("day").alias("active_days")))
+    logged = (timesheets.distinct().where(F.col("driverId").isNotNull() & F.col("week").between(1, weeks))
+              .groupBy("driverId", "week").agg(F.sum(plausible("hours_logged", 168)).alias("hours"),
+                                               F.sum(plausible("miles_logged", 10_000)).alias("miles")))
+    measures = ("events", "active_days", "hours", "miles")
+    both = driven.join(logged, ["driverId", "week"], "full").select(
+        "driverId", "week", *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures])
+    status = (F.when(F.col("events") == 0, "no_driving")
+              .when((F.col("hours") == 0) & (F.col("miles") == 0), "nothing_logged").otherwise("both"))
+    return both.where(F.greatest(*measures) > 0).withColumn("status", status)
+
+
+def history_before_reviews(reviews: DataFrame, events: DataFrame, timesheets: DataFrame) -> DataFrame:
+    """Training rows for review verdicts, free of knowledge from after the review.
+
+    Only what had arrived before ``reviewed_at`` counts, whatever time it is about.  An
+    event counts from its first arrival, so a driver's records are reduced to one row per
+    event before they meet the reviews.
+    """
+    decided = reviews.where(F.col("verdict").isNotNull())
+    times = decided.select("review_id", "driverId", "reviewed_at")
+
+    def before(history: DataFrame, since: str, *measures: Column) -> DataFrame:
+        return times.join(history, "driverId").where(F.col(since) < F.col("reviewed_at")).groupBy("review_id").agg(*measures)
+
+    arrivals = events.where(F.col("driverId").isNotNull()).groupBy("driverId", "eventId").agg(
+        F.min("msg_time").alias("known"), F.min(F.when(is_dangerous(F.col("eventType")), F.col("msg_time"))).alias("known_dangerous"))
+    driving = before(arrivals, "known", F.count(F.lit(1)).alias("events"),
+                     F.count_if(F.col("known_dangerous") < F.col("reviewed_at")).alias("dangerous"))
+    logged = before(timesheets.distinct(), "submitted_at", F.sum(plausible("hours_logged", 168)).alias("hours"),
+                    F.sum(plausible("miles_logged", 10_000)).alias("miles"))
+    unsafe = reviews.where(F.col("verdict") == "unsafe").select("driverId", F.col("reviewed_at").alias("earlier"))
+    prior = before(unsafe, "earlier", F.count(F.lit(1)).alias("prior_unsafe"))
+    joined = decided.join(driving, "review_id", "left").join(logged, "review_id", "left").join(prior, "review_id", "left")
+    none = lambda c: F.coalesce(c, F.lit(0)).alias(c)
+    return joined.select("review_id", "driverId", "reviewed_at", "verdict", none("events"), none("dangerous"), "hours", "miles", none("prior_unsafe"))
+
+
 def week_end(week: Column, span_start: dt.date = SPAN_START) -> Column:
     """The exclusive end of week ``week`` (1-based) as a UTC instant."""
     start = int(dt.datetime(span_start.year, span_start.month, span_start.day,

@@ -64,6 +64,11 @@ def timesheet_validation(spark: SparkSession, folder: str, out: str | None = Non
     return write_split(checked, "reason", out)
 
 
+def timesheet_activity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Logged weeks without driving, and driving without a timesheet."""
+    return reports.activity_audit(tables.read(spark, folder, tables.TIMESHEETS), tables.both_event_batches(spark, folder))
+
+
 def orphan_timesheets(spark: SparkSession, folder: str) -> DataFrame:
     """Timesheet entries naming drivers missing from the roster, per unknown driver."""
     return reports.orphan_timesheets(tables.read(spark, folder, tables.TIMESHEETS),
@@ -188,3 +193,22 @@ SELECT driverId, week, wage_plan, CAST(quantity AS BIGINT) AS quantity,
        CAST(quantity * (SELECT arg_max(rate_cents, rate_id) FROM pay_rates r WHERE r.wage_plan = paid.wage_plan) AS BIGINT) AS pay_cents
 FROM paid
 """
+
+TIMESHEET_ACTIVITY_AUDIT_SQL = """
+WITH e AS (
+  SELECT driverId, CAST(date_diff('day', DATE '2026-01-05', d) // 7 + 1 AS INT) AS week,
+         count(DISTINCT eventId) AS events, count(DISTINCT d) AS active_days
+  FROM (SELECT driverId, eventId, CAST(eventTime AT TIME ZONE 'UTC' AS DATE) AS d
+        FROM (SELECT * FROM truck_events UNION ALL SELECT * FROM truck_events_extra))
+  WHERE driverId IS NOT NULL AND d BETWEEN DATE '2026-01-05' AND DATE '2026-04-05' GROUP BY 1, 2),
+t AS (
+  SELECT driverId, week, sum(hours_logged) FILTER (hours_logged BETWEEN 0 AND 168) AS hours,
+         sum(miles_logged) FILTER (miles_logged BETWEEN 0 AND 10000) AS miles
+  FROM (SELECT DISTINCT * FROM driver_timesheets) WHERE driverId IS NOT NULL AND week BETWEEN 1 AND 13 GROUP BY 1, 2),
+b AS (
+  SELECT driverId, week, coalesce(events, 0) AS events, coalesce(active_days, 0) AS active_days,
+         CAST(coalesce(hours, 0) AS BIGINT) AS hours, CAST(coalesce(miles, 0) AS BIGINT) AS miles
+  FROM e FULL OUTER JOIN t USING (driverId, week))
+SELECT *, CASE WHEN events = 0 THEN 'no_driving' WHEN hours = 0 AND miles = 0 THEN 'nothing_logged' ELSE 'both' END AS status
+FROM b WHERE events > 0 OR hours > 0 OR miles > 0
+"""

@@ -12,12 +12,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.columns import strip_ws
+from fleetlake.functions.columns import is_dangerous, strip_ws
 from fleetlake.operators.events import with_row_key
 from fleetlake.plans.event_reports import ROW_KEY_SQL, TIME_TEXT_SQL
 from fleetlake.operators.keyed import EVENT_MAPPING, KeyedTable, latest_corrections
 from fleetlake.session import scratch_path
-from fleetlake.sources import tables
+from fleetlake.sources import fs, tables
 from fleetlake.sources.csv import read_csv
 
 NEW_ROUTE = "Los Angeles to Santa Clara"
@@ -185,6 +185,48 @@ def keyed_table_retention(spark: SparkSession, folder: str, keep_from: int = 2)
     return reduce(DataFrame.unionByName, states)
 
 
+def update_driver_report(table: KeyedTable, path: str, batch: int) -> None:
+    """Bring the stored report of events per driver up to date with one batch of the table.
+
+    The report after each batch is stored as ``<path>/batch=<n>``.  It comes from the one
+    before and what this batch changed, so the table itself is not read again; a batch
+    that was applied before changes nothing.  Keys keep their driver and time, so a
+    driver's number of events and last event only grow.
+    """
+    spark, target = table.spark, f"{path}/batch={batch}"
+    if fs.exists(spark, f"{target}/_SUCCESS"):
+        return
+    dangerous = lambda c: F.coalesce(is_dangerous(F.col(c)), F.lit(False)).cast("int")
+    found = table.changes(batch, ["driverId", "eventTime", "eventType"]).groupBy(F.col("new_driverId").alias("driverId")).agg(
+        F.count_if("is_new").alias("more"), F.sum(dangerous("new_eventType") - dangerous("old_eventType")).alias("more_dangerous"),
+        F.max("new_eventTime").alias("latest"))
+    if batch == 1:
+        report = spark.createDataFrame([], DRIVER_REPORT_SCHEMA)
+    else:
+        report = spark.read.schema(DRIVER_REPORT_SCHEMA).parquet(f"{path}/batch={batch - 1}")
+    zero = F.lit(0)
+    last = F.greatest("last_event", "latest")
+    changed = (F.col("changed_in").isNull() | (F.coalesce("more", zero) != 0) | (F.coalesce("more_dangerous", zero) != 0)
+               | (last != F.col("last_event")))
+    (report.join(found, "driverId", "full")
+     .select("driverId", (F.coalesce("events", zero) + F.coalesce("more", zero)).alias("events"),
+             (F.coalesce("dangerous", zero) + F.coalesce("more_dangerous", zero)).alias("dangerous"), last.alias("last_event"),
+             F.when(changed, F.lit(batch)).otherwise(F.col("changed_in")).alias("changed_in"))
+     .write.mode("append").parquet(target))
+
+
+DRIVER_REPORT_SCHEMA = "driverId bigint, events bigint, dangerous bigint, last_event string, changed_in int"
+
+
+def incremental_driver_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, dangerous events and last event per driver, stored after the base batch and
+    then brought up to date from what the extra batch changed."""
+    table, path = load_batches(spark, folder), scratch_path(spark, "driver-report")
+    for batch in table.batches():
+        update_driver_report(table, path, batch)
+    return spark.read.schema(DRIVER_REPORT_SCHEMA).parquet(f"{path}/batch={table.batches()[-1]}")
+
+
 def keyed_event_job(spark: SparkSession, csv_folder: str, table_path: str,
                     driver: int = DEFAULT_DRIVER, old: str | None = None,
                     new: str = NEW_ROUTE) -> DataFrame:
@@ -289,3 +331,15 @@ SELECT 2 AS as_of_batch, rowkeyid, {", ".join(EVENT_FIELDS)} FROM s
 UNION ALL
 SELECT 3, rowkeyid, {", ".join("coalesce(c.new_name, s.routeName)" if f == "routeName" else f for f in EVENT_FIELDS)}
 FROM s LEFT JOIN c ON lower(trim(s.routeName)) = c.m AND c.rn = 1"""
+
+_REPORT_SQL = """SELECT driverId, count(*) AS events, max(eventTime) AS last_event,
+  count(*) FILTER (lower(trim(eventType)) IN ('overspeed', 'lane departure', 'hard brake',
+                                              'unsafe following distance', 'unsafe tail distance')) AS dangerous"""
+
+INCREMENTAL_DRIVER_REPORT_SQL = f"""WITH {STATE_CTES},
+r1 AS ({_REPORT_SQL} FROM b GROUP BY driverId),
+r2 AS ({_REPORT_SQL} FROM s GROUP BY driverId)
+SELECT driverId, r2.events, r2.dangerous, r2.last_event,
+       CAST(CASE WHEN (r1.events, r1.dangerous, r1.last_event) IS NOT DISTINCT FROM (r2.events, r2.dangerous, r2.last_event)
+                 THEN 1 ELSE 2 END AS INT) AS changed_in
+FROM r2 LEFT JOIN r1 USING (driverId)"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.payload import PAYLOAD_FIELDS
 from fleetlake.operators.events import overspeed_speeds, version_differences, with_row_key
 from fleetlake.operators.keyed import BATCH, ColumnSpec, KeyedTable, TableMapping
+from fleetlake.operators.reports import history_before_reviews
 from fleetlake.operators.sequences import sessionize
 from fleetlake.plans.keyed_jobs import route_match, with_corrections
 from fleetlake.session import scratch_path
@@ -334,6 +335,50 @@ def overspeed_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return overspeed_speeds(tables.both_event_batches(spark, folder), speeds)
 
 
+STATUS_SCHEMA = ("truckId bigint, position struct<position_time: timestamp, msg_time: timestamp, part: int, pos: bigint, "
+                 "latitude: double, longitude: double, driverId: bigint>, heartbeat struct<heartbeat_time: timestamp, "
+                 "arrived: struct<msg_time: timestamp, part: int, pos: bigint>, speed_kmh: double>")
+
+
+def truck_live_status(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Each truck's last known position, driver and speed from the two topics.
+
+    Each micro-batch stores the newest it has seen per truck; the read takes the newest
+    over all of them, so late records never replace newer ones.
+    """
+    w = _work(spark, "truck-status", work)
+    records = read_topic_files(spark, folder, topic=None)
+    finish(to_epoch_table(records, f"{w}/status", f"{w}/checkpoint", sev.truck_status))
+    status = sev.newest_status(read_epochs(spark, f"{w}/status", STATUS_SCHEMA))
+    return status.select("truckId", *[f"position.{c}" for c in ("position_time", "latitude", "longitude", "driverId")],
+                         "heartbeat.heartbeat_time", "heartbeat.speed_kmh")
+
+
+ALERT_SCHEMA = ("driverId bigint, eventId bigint, alert struct<msg_time: timestamp, part: int, pos: bigint, "
+                "eventTime: timestamp, eventType: string, review_id: bigint>")
+
+
+def unsafe_driver_alerts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Dangerous events of drivers whose verdict in force was unsafe when the record arrived.
+
+    Retries and re-sent events raise one alert.  What counts is the verdict at the time of
+    the record, so the alerts do not depend on when the stream is read.
+    """
+    w = _work(spark, "unsafe-alerts", work)
+    periods = sev.unsafe_periods(tables.read(spark, folder, tables.REVIEWS))
+    alerts = _per_batch(lambda events: sev.unsafe_alerts(events, periods))
+    finish(to_epoch_table(_topic(spark, folder), f"{w}/alerts", f"{w}/checkpoint", alerts))
+    found = sev.first_alerts(read_epochs(spark, f"{w}/alerts", ALERT_SCHEMA))
+    return found.select("driverId", "eventId", *[f"alert.{c}" for c in ("eventTime", "eventType", "msg_time", "review_id")])
+
+
+def review_history_features(spark: SparkSession, folder: str) -> DataFrame:
+    """For each decided safety review, what had arrived about the driver before it."""
+    delivered = sev.valid_events(tables.read(spark, folder, tables.MESSAGES).where(F.col("topic") == EVENT_TOPIC))
+    return history_before_reviews(tables.read(spark, folder, tables.REVIEWS), delivered,
+                                  tables.read(spark, folder, tables.TIMESHEETS))
+
+
 def topic_offset_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offsets, record count, missing offsets, NULL payloads and time range."""
     return sev.offset_audit(tables.read(spark, folder, tables.MESSAGES))

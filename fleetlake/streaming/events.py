@@ -6,13 +6,13 @@ frames alike; the stream jobs attach them to a topic source and a sink.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.columns import canonical_event_type, is_dangerous
 from fleetlake.functions.payload import PAYLOAD_FIELDS, decode_value, parse_event_payload
 from fleetlake.functions.timefmt import utc_date
-from fleetlake.sources.topic import HEARTBEAT_TOPIC
+from fleetlake.sources.topic import EVENT_TOPIC, HEARTBEAT_TOPIC
 
 # Records reaching the topic at most this long after the event count as on time.
 ON_TIME_LIMIT = "INTERVAL 2 HOURS"
@@ -42,12 +42,9 @@ def rejected_records(records: DataFrame) -> DataFrame:
 HEARTBEAT = r"^([+-]?[0-9]+);([+-]?[0-9]+);speed=([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\z"
 
 
-def heartbeats(records: DataFrame) -> DataFrame:
-    """One row per truck and measuring time: truckId, heartbeat_time and speed_kmh.
-
-    Records of other topics or shapes are left out.  Of several heartbeats for one
-    time, the last by (msg_time, part, pos) counts.
-    """
+def heartbeat_records(records: DataFrame) -> DataFrame:
+    """truckId, heartbeat_time, speed_kmh and when the record arrived (msg_time, part, pos);
+    records of other topics or shapes are left out."""
     text = F.col("value").cast("string")
     part = lambda n: F.regexp_extract("text", HEARTBEAT, n)
     read = (records.where((F.col("topic") == HEARTBEAT_TOPIC) & text.rlike(HEARTBEAT))
@@ -55,8 +52,57 @@ def heartbeats(records: DataFrame) -> DataFrame:
             .select(part(1).try_cast("bigint").alias("truckId"),
                     F.timestamp_micros(F.try_multiply(part(2).try_cast("bigint"), F.lit(1000))).alias("heartbeat_time"),
                     part(3).cast("double").alias("speed_kmh"), "arrived"))
-    return (read.where(F.col("truckId").isNotNull() & F.col("heartbeat_time").isNotNull())
-            .groupBy("truckId", "heartbeat_time").agg(F.max_by("speed_kmh", "arrived").alias("speed_kmh")))
+    return read.where(F.col("truckId").isNotNull() & F.col("heartbeat_time").isNotNull())
+
+
+def heartbeats(records: DataFrame) -> DataFrame:
+    """One row per truck and measuring time: truckId, heartbeat_time and speed_kmh.  Of
+    several heartbeats for one time, the last to arrive counts."""
+    return (heartbeat_records(records).groupBy("truckId", "heartbeat_time")
+            .agg(F.max_by("speed_kmh", "arrived").alias("speed_kmh")))
+
+
+def truck_status(records: DataFrame) -> DataFrame:
+    """Per truck its newest position and its newest heartbeat among ``records``.
+
+    Each is one struct that begins with its time and arrival, so the greater of two is
+    the newer and partial results combine in any order.
+    """
+    latitude, longitude = F.col("latitudeColumn"), F.col("longitudeColumn")
+    located = (latitude.between(-90, 90) & longitude.between(-180, 180) & ~((latitude == 0) & (longitude == 0)))
+    events = valid_events(records.where(F.col("topic") == EVENT_TOPIC))
+    positions = events.where(F.col("truckId").isNotNull() & F.col("eventTime").isNotNull() & located).select(
+        "truckId", F.struct(F.col("eventTime").alias("position_time"), "msg_time", "part", "pos", latitude.alias("latitude"),
+                            longitude.alias("longitude"), "driverId").alias("position"))
+    speeds = heartbeat_records(records).select("truckId", F.struct("heartbeat_time", "arrived", "speed_kmh").alias("heartbeat"))
+    return newest_status(positions.unionByName(speeds, allowMissingColumns=True))
+
+
+def newest_status(partial: DataFrame) -> DataFrame:
+    return partial.groupBy("truckId").agg(F.max("position").alias("position"), F.max("heartbeat").alias("heartbeat"))
+
+
+def unsafe_periods(reviews: DataFrame) -> DataFrame:
+    """When each driver's verdict in force was unsafe: driverId, review_id, since and until
+    (exclusive, NULL if still so).  A verdict holds from its review to the next one."""
+    following = Window.partitionBy("driverId").orderBy("reviewed_at", "review_id")
+    return (reviews.where(F.col("verdict").isNotNull())
+            .select("driverId", "review_id", "verdict", F.col("reviewed_at").alias("since"),
+                    F.lead("reviewed_at").over(following).alias("until"))
+            .where(F.col("verdict") == "unsafe").drop("verdict"))
+
+
+def unsafe_alerts(events: DataFrame, periods: DataFrame) -> DataFrame:
+    """One alert per driver and event that was reported dangerous while the driver's verdict
+    was unsafe, from the first such record to arrive."""
+    inside = ((F.col("msg_time") >= F.col("since")) & (F.col("until").isNull() | (F.col("msg_time") < F.col("until"))))
+    alerts = (events.where(is_dangerous(F.col("eventType"))).join(periods, "driverId").where(inside)
+              .select("driverId", "eventId", F.struct("msg_time", "part", "pos", "eventTime", "eventType", "review_id").alias("alert")))
+    return first_alerts(alerts)
+
+
+def first_alerts(alerts: DataFrame) -> DataFrame:
+    return alerts.groupBy("driverId", "eventId").agg(F.min("alert").alias("alert"))
 
 
 def is_on_time(event_time: str = "eventTime", msg_time: str = "msg_time") -> Column:

@@ -21,6 +21,7 @@ CASES = [
     ("timesheet_late_submissions", jobs.TIMESHEET_LATE_SUBMISSIONS_SQL),
     ("timesheet_validation", jobs.TIMESHEET_VALIDATION_SQL),
     ("orphan_timesheets", jobs.ORPHAN_TIMESHEETS_SQL),
+    ("timesheet_activity_audit", jobs.TIMESHEET_ACTIVITY_AUDIT_SQL),
     ("driver_roster_dedup", jobs.DRIVER_ROSTER_DEDUP_SQL),
     ("driver_latest_review", jobs.DRIVER_LATEST_REVIEW_SQL),
     ("timesheet_outliers", jobs.TIMESHEET_OUTLIERS_SQL),

@@ -25,6 +25,7 @@ CASES = [
     ("keyed_compaction", jobs.KEYED_COMPACTION_SQL),
     ("route_corrections_apply", jobs.ROUTE_CORRECTIONS_APPLY_SQL),
     ("keyed_table_retention", jobs.KEYED_TABLE_RETENTION_SQL),
+    ("incremental_driver_report", jobs.INCREMENTAL_DRIVER_REPORT_SQL),
 ]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from collections import defaultdict
 
 import pyarrow.parquet as pq
@@ -158,3 +159,88 @@ def test_heartbeats_of_one_time_count_once(spark):
     from fleetlake.sources.topic import ENVELOPE_SCHEMA
     got = sev.heartbeats(spark.createDataFrame(rows, ENVELOPE_SCHEMA)).collect()
     assert [(r.truckId, r.speed_kmh) for r in got] == [(5, 8.0)]
+
+
+def _utc(t):
+    return t.astimezone(dt.timezone.utc).replace(tzinfo=None) if t is not None else None
+
+
+def _arrival(e):
+    return e["msg_time"], e["part"], e["pos"]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_truck_status(spark, request, which):
+    folder = request.getfixturevalue(which)
+    positions, speeds = {}, {}
+    for e in ref.valid_events(folder):
+        lat, lon = e["latitudeColumn"], e["longitudeColumn"]
+        if None in (e["truckId"], e["eventTime"], lat, lon) or not (-90 <= lat <= 90 and -180 <= lon <= 180) or lat == lon == 0:
+            continue
+        positions[e["truckId"]] = max(positions.get(e["truckId"], ((dt.datetime.min,), None)),
+                                      ((e["eventTime"], *_arrival(e)), (e["eventTime"], lat, lon, e["driverId"])), key=lambda p: p[0])
+    for r in ref.records(folder, "fleet-heartbeats"):
+        found = re.fullmatch(rb"([+-]?\d+);([+-]?\d+);speed=([+-]?(?:\d+\.?\d*|\.\d+))", r["value"] or b"")
+        if found:
+            truck, time = int(found[1]), dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(found[2]))
+            speeds[truck] = max(speeds.get(truck, ((dt.datetime.min,), None)), ((time, *_arrival(r)), (time, float(found[3]))), key=lambda p: p[0])
+    want = {(t, *positions.get(t, (0, (None,) * 4))[1], *speeds.get(t, (0, (None,) * 2))[1]) for t in positions.keys() | speeds.keys()}
+    got = rows_of(jobs.truck_live_status(spark, folder))
+    assert len(got) == len(want) and set(got) == {tuple(round(v, 6) if isinstance(v, float) else v for v in row) for row in want}
+
+
+def _reviews(folder):
+    return [{**r, "reviewed_at": _utc(r["reviewed_at"])} for r in pq.read_table(f"{folder}/safety_reviews.parquet").to_pylist()]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_alerts(spark, request, which):
+    folder = request.getfixturevalue(which)
+    verdicts = defaultdict(list)
+    for r in _reviews(folder):
+        if r["verdict"] is not None:
+            verdicts[r["driverId"]].append((r["reviewed_at"], r["review_id"], r["verdict"]))
+    want = {}
+    for e in sorted(ref.valid_events(folder), key=_arrival):
+        if (e["eventType"] or "").strip(" ").lower() in ref.DANGEROUS:
+            inforce = max((v for v in verdicts[e["driverId"]] if v[0] <= e["msg_time"]), default=None)
+            if inforce and inforce[2] == "unsafe":
+                want.setdefault((e["driverId"], e["eventId"]), (e["eventTime"], e["eventType"], e["msg_time"], inforce[1]))
+    got = rows_of(jobs.unsafe_driver_alerts(spark, folder))
+    assert want and len(got) == len(want) and set(got) == {(*k, *v) for k, v in want.items()}
+
+
+@pytest.mark.parametrize("which", ["sf0001", "odd"])
+def test_review_features(spark, request, which):
+    folder = request.getfixturevalue(which)
+    events, sheets, reviews = defaultdict(list), defaultdict(set), _reviews(folder)
+    for e in ref.valid_events(folder):
+        events[e["driverId"]].append(e)
+    for row in pq.read_table(f"{folder}/driver_timesheets.parquet").to_pylist():
+        sheets[row["driverId"]].add((_utc(row["submitted_at"]), row["week"], row["hours_logged"], row["miles_logged"]))
+    want = set()
+    for r in reviews:
+        if r["verdict"] is None:
+            continue
+        seen = [e for e in events[r["driverId"]] if e["msg_time"] < r["reviewed_at"]]
+        known = [s for s in sheets[r["driverId"]] if s[0] < r["reviewed_at"]]
+        hours = [s[2] for s in known if s[2] is not None and 0 <= s[2] <= 168]
+        miles = [s[3] for s in known if s[3] is not None and 0 <= s[3] <= 10_000]
+        want.add((r["review_id"], r["driverId"], r["reviewed_at"], r["verdict"], len({e["eventId"] for e in seen}),
+                  len({e["eventId"] for e in seen if (e["eventType"] or "").strip(" ").lower() in ref.DANGEROUS}),
+                  sum(hours) if hours else None, sum(miles) if miles else None,
+                  sum(p["driverId"] == r["driverId"] and p["reviewed_at"] < r["reviewed_at"] and p["verdict"] == "unsafe" for p in reviews)))
+    got = rows_of(jobs.review_history_features(spark, folder))
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_status_and_alerts_do_not_depend_on_batches(spark, sf0001, tmp_dir):
+    table = pq.read_table(f"{sf0001}/event_messages.parquet").sort_by([("msg_time", "descending")])
+    third = table.num_rows // 3 + 1
+    os.makedirs(f"{tmp_dir}/landing")
+    pq.write_table(pq.read_table(f"{sf0001}/safety_reviews.parquet"), f"{tmp_dir}/landing/safety_reviews.parquet")
+    for part in range(3):
+        # Every part is a restart, with the latest records first.
+        pq.write_table(table.slice(part * third, third), f"{tmp_dir}/landing/event_messages-{part}.parquet")
+        got = [rows_of(job(spark, f"{tmp_dir}/landing", work=f"{tmp_dir}/{job.__name__}")) for job in (jobs.truck_live_status, jobs.unsafe_driver_alerts)]
+    assert [set(rows) for rows in got] == [set(rows_of(job(spark, sf0001))) for job in (jobs.truck_live_status, jobs.unsafe_driver_alerts)]

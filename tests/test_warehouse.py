@@ -132,3 +132,25 @@ def test_declared_exports_bind_columns_by_name(spark, tmp_dir):
     assert sorted(r.unreadable_line for r in lines) == [",1,4,2", ",1,4,2,8,9", "2026-01-12 01:00:00,1,44x,2,8", "yesterday,1,4,2,8"]
     aside = spark.read.parquet(f"{tmp_dir}/quarantine/timesheet/files").collect()
     assert sorted(r.file.rsplit("/", 1)[1] for r in aside) == ["timesheet-3.csv", "timesheet-4.csv"]
+
+
+def test_an_export_may_gain_and_lack_columns(spark, tmp_dir):
+    db, location = "evolving", f"{tmp_dir}/evolving/t"
+    wh.ensure_database(spark, db, f"{tmp_dir}/evolving")
+    wh.load_export(spark.sql("SELECT 1 AS `a-b`, 'x' AS c"), db, "t", location)
+    files = set(wh.read_table(spark, db, "t").inputFiles())
+    wh.load_export(spark.sql("SELECT 'y' AS C, 2L AS d"), db, "t", location)
+    with pytest.raises(ValueError):
+        wh.load_export(spark.sql("SELECT 'text' AS d, 1 AS e"), db, "t", location)
+    table = wh.read_table(spark.newSession(), db, "t")
+    assert table.columns == ["a_b", "c", "d"] and sorted(map(tuple, table.collect()), key=str) == [(1, "x", None), (None, "y", 2)]
+    assert files < set(table.inputFiles())
+
+
+def test_applying_a_batch_twice_leaves_the_driver_report(spark, sf0001, tmp_dir):
+    from fleetlake.plans import keyed_jobs
+    table = keyed_jobs.load_batches(spark, sf0001, f"{tmp_dir}/t")
+    for batch in (1, 2, 2):
+        keyed_jobs.update_driver_report(table, f"{tmp_dir}/r", batch)
+    again = spark.read.schema(keyed_jobs.DRIVER_REPORT_SCHEMA).parquet(f"{tmp_dir}/r/batch=2")
+    assert sorted(again.collect()) == sorted(keyed_jobs.incremental_driver_report(spark, sf0001).collect())
