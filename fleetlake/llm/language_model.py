@@ -6,6 +6,10 @@ is predicted from hashed features of the words before it: the last word, the
 last two as an n-gram, and skips over one and two words.  Within its class a
 word has its add-one share of the training counts.
 
+The buckets for histories grow with the square root of the corpus, as far as
+models that every task holds can: 8,192 up to 67 million words, half a million
+at 275 billion.
+
 Training is spread over the cluster.  Each round takes its own part of the
 training documents; every task starts from the shared weights, follows the
 gradient over its documents, and the changes are averaged.  The counts cover
@@ -27,7 +31,10 @@ from fleetlake.llm.storage import Scratch, read_table
 from fleetlake.llm.words import fold_case, mix, span_hashes, word_spans
 
 CLASSES = 64
-BUCKETS = 8_192
+#: The least number of buckets that histories are hashed into.
+LEAST_BUCKETS = 8_192
+#: Buckets of weights that travel together after a round.
+BLOCK = 512
 FEATURES = 4
 ROUNDS = 3
 BATCH = 8_192
@@ -48,20 +55,25 @@ def tokens(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.append(span_hashes(data, starts, ends, lower=True), END), np.append(classes, np.uint64(0)).astype(np.int64)
 
 
-def history(words: np.ndarray) -> np.ndarray:
+def buckets_for(tokens: int) -> int:
+    """The number of buckets for a corpus: a power of two, the square root of its tokens or more."""
+    return max(LEAST_BUCKETS, 1 << (max(0, tokens - 1).bit_length() + 1) // 2)
+
+
+def history(words: np.ndarray, buckets: int) -> np.ndarray:
     """Feature buckets of each word's history, words x FEATURES."""
     padded = np.concatenate((np.zeros(3, dtype=np.uint64), words))
     one, two, three = padded[2:-1], padded[1:-2], padded[:-3]
     mixed = [one, mix(one) + two, two + np.uint64(2), three + np.uint64(3)]
-    return np.stack([mix(x) % np.uint64(BUCKETS) for x in mixed], axis=1).astype(np.int64)
+    return np.stack([mix(x) % np.uint64(buckets) for x in mixed], axis=1).astype(np.int64)
 
 
 def class_chances(weights: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """Softmax over the classes for each row of ``features``."""
+    """Softmax over the classes for each row of ``features``; the last weights are for every word."""
     logits = weights[features[:, 0]]
     for k in range(1, FEATURES):
         logits += weights[features[:, k]]
-    logits += weights[BUCKETS]
+    logits += weights[-1]
     logits -= logits.max(axis=1, keepdims=True)
     np.exp(logits, out=logits)
     logits /= logits.sum(axis=1, keepdims=True)
@@ -74,11 +86,27 @@ def descend(weights: np.ndarray, features: np.ndarray, classes: np.ndarray, rate
     slope[np.arange(len(classes)), classes] -= 1
     flat = features.ravel()
     order = np.argsort(flat, kind="stable")
-    bucket, start = np.unique(flat[order], return_index=True)
-    sums = np.add.reduceat(slope[order // FEATURES], start, axis=0)
-    many = np.diff(start, append=len(flat))[:, None]
-    weights[bucket] -= rate * sums / np.sqrt(many * len(classes) / 64 + 16)
-    weights[BUCKETS] -= rate * slope.mean(axis=0)
+    flat, word = flat[order], order // FEATURES
+    start = np.flatnonzero(np.append(True, flat[1:] != flat[:-1]))
+    many = np.diff(start, append=len(flat))
+    sums = _sums_of_runs(slope, word, start, many)
+    weights[flat[start]] -= (rate * sums / np.sqrt(many[:, None] * len(classes) / 64 + 16)).astype(np.float32)
+    weights[-1] -= rate * slope.mean(axis=0)
+
+
+def _sums_of_runs(rows: np.ndarray, at: np.ndarray, start: np.ndarray, many: np.ndarray) -> np.ndarray:
+    """The sum of ``rows[at[start:start + many]]`` for every run.  The second members of all
+    runs are added at once, then the third, until few runs are long enough."""
+    sums = rows[at[start]]
+    longest = np.argsort(-many, kind="stable")
+    lengths, done = many[longest], 1
+    while (left := int(np.searchsorted(-lengths, -done))) >= 64:
+        runs = longest[:left]
+        sums[runs] += rows[at[start[runs] + done]]
+        done += 1
+    for run in longest[:left]:
+        sums[run] += rows[at[start[run] + done:start[run] + many[run]]].sum(axis=0)
+    return sums
 
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
@@ -117,13 +145,13 @@ def _learn(batches: Iterator[pa.RecordBatch], weights: np.ndarray, rate: float)
     """Follow the gradient over this task's documents; one row per block of weights."""
     own, seen = weights.copy(), 0
     for group in _gathered(_texts(batches), BATCH):
-        features, classes = np.concatenate([history(words) for words, _ in group]), np.concatenate([c for _, c in group])
+        features, classes = np.concatenate([history(words, len(weights) - 1) for words, _ in group]), np.concatenate([c for _, c in group])
         for start in range(0, len(classes), BATCH):
             descend(own, features[start:start + BATCH], classes[start:start + BATCH], rate)
         seen += len(classes)
     if seen:
         change = (own - weights).astype(np.float16)
-        blocks = np.array_split(change, 16)
+        blocks = np.array_split(change, len(change) // BLOCK)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(blocks)), pa.int32()), pa.array([seen] * len(blocks), pa.int64()),
                                           pa.array([b.tobytes() for b in blocks], pa.binary())], names=["block", "seen", "change"])
 
@@ -137,20 +165,20 @@ def _average(keys: tuple, parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     yield pd.DataFrame({"block": [keys[0]], "change": [(total / seen).astype(np.float32).tobytes()]})
 
 
-def train(documents: DataFrame, class_share: np.ndarray, rounds: int = ROUNDS) -> np.ndarray:
+def train(documents: DataFrame, class_share: np.ndarray, buckets: int, rounds: int = ROUNDS) -> np.ndarray:
     """Class weights learned from all ``documents`` (text), a part of them each round.
 
     They start from the classes' own log10 shares, which is the model without history.
     """
-    weights = np.zeros((BUCKETS + 1, CLASSES), dtype=np.float32)
-    weights[BUCKETS] = class_share * np.log(10)
+    weights = np.zeros((buckets + 1, CLASSES), dtype=np.float32)
+    weights[-1] = class_share * np.log(10)
     part = F.pmod(F.xxhash64("text"), F.lit(rounds))
     for number in range(rounds):
         shared, rate = documents.sparkSession.sparkContext.broadcast(weights), RATE / (1 + number)
         changes = (documents.where(part == number).select("text")
                    .mapInArrow(lambda batches: _learn(batches, shared.value, rate), "block int, seen bigint, change binary")
                    .groupBy("block").applyInPandas(_average, "block int, change binary"))
-        # The weights have a fixed size, whatever the corpus.
+        # One row for each block of buckets, already averaged over the tasks.
         blocks = sorted((row["block"], row["change"]) for row in changes.collect())
         if blocks:
             weights = weights + np.concatenate([np.frombuffer(b, dtype=np.float32) for _, b in blocks]).reshape(weights.shape)
@@ -165,7 +193,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: tuple) -> Iterator[pa.Recor
         at = 0
         for group in _gathered(_texts([batch]), 4 * BATCH):
             words, classes = (np.concatenate(x) for x in zip(*group))
-            features = np.concatenate([history(w) for w, _ in group])
+            features = np.concatenate([history(w, len(weights) - 1) for w, _ in group])
             chance = np.concatenate([
                 class_chances(weights, features[s:s + BATCH])[np.arange(len(classes[s:s + BATCH])), classes[s:s + BATCH]]
                 for s in range(0, len(classes), BATCH)]).astype(np.float64)
@@ -186,6 +214,22 @@ def _score(batches: Iterator[pa.RecordBatch], model: tuple) -> Iterator[pa.Recor
             row += len(group)
 
 
+def _frequency(n: str) -> Column:
+    return F.floor(F.log2(F.col(n)) * 16)
+
+
+def _frequent_from(counts: DataFrame) -> int:
+    """The least frequency, on a logarithmic scale of few steps, that at most ``FREQUENT`` words reach."""
+    steps = counts.groupBy(_frequency("n").alias("step")).agg(F.count(F.lit(1)).alias("words")).orderBy(F.desc("step")).collect()
+    least, words = 1 << 20, 0
+    for step in steps:
+        words += step["words"]
+        if words > FREQUENT:
+            break
+        least = step["step"]
+    return least
+
+
 def score_documents(documents: DataFrame, held_out: Column | None = None) -> DataFrame:
     """One row per document: doc_id, held_out, n_tokens, n_known, train_tokens,
     base_score and score, both log10 probabilities of the whole text.
@@ -206,13 +250,13 @@ def score_documents(documents: DataFrame, held_out: Column | None = None) -> Dat
     class_share = np.zeros(CLASSES)
     for row in classes:
         class_share[row["class"]] = np.log10(row["n"] + row["words"] + 1)
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas()
+    frequent = counts.where(_frequency("n") >= _frequent_from(counts)).select("word", "n").toPandas()
     known = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(known)
     log_counts = np.log10(frequent["n"].to_numpy(dtype=np.float64)[order] + 1)
     if not len(known):
         known, order, log_counts = np.zeros(1, dtype=np.uint64), np.zeros(1, dtype=np.int64), np.zeros(1)
-    model = spark.sparkContext.broadcast((train(learned, class_share), class_share, known[order], log_counts))
+    model = spark.sparkContext.broadcast((train(learned, class_share, buckets_for(total)), class_share, known[order], log_counts))
 
     scored = scratch.write(texts.mapInArrow(
         lambda batches: _score(batches, model.value), "doc_id bigint, held_out boolean, row bigint, n_tokens bigint, "
