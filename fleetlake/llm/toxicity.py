@@ -45,13 +45,13 @@ def text_features(text: str | None) -> np.ndarray:
     edge = np.diff(np.concatenate(([True], _SEPARATOR[data], [True])).astype(np.int8))
     starts, ends = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
     if len(starts) == 0:
-        return np.empty(0, dtype=np.int64)
+        return np.empty(0, dtype=np.int32)
     sums = byte_sums(data, lower=True)
     found = [sum_hashes(sums, starts, ends)]
     for length in BEGINNINGS:
         longer = np.flatnonzero(ends - starts > length)
         found.append(sum_hashes(sums, starts[longer], starts[longer] + length) + np.uint64(1))
-    return np.unique(np.concatenate(found) % np.uint64(FEATURES)).astype(np.int64)
+    return np.unique(np.concatenate(found) % np.uint64(FEATURES)).astype(np.int32)
 
 
 def train(texts: list[str], positive: np.ndarray, prior: float, steps: int = 200, rate: float = 0.3,
@@ -63,7 +63,9 @@ def train(texts: list[str], positive: np.ndarray, prior: float, steps: int = 200
     """
     rows = [text_features(text) for text in texts]
     sizes = np.array([len(row) for row in rows])
-    features, owner = np.concatenate(rows), np.repeat(np.arange(len(rows)), sizes)
+    features, owner = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
+    n_rows = len(rows)
+    del rows  # the arrays below are as long as all texts together
     n_positive, n_unlabelled = max(1, positive.sum()), max(1, (~positive).sum())
     in_positive = np.bincount(features[positive[owner]], minlength=FEATURES)
     in_unlabelled = np.bincount(features[~positive[owner]], minlength=FEATURES)
@@ -74,20 +76,22 @@ def train(texts: list[str], positive: np.ndarray, prior: float, steps: int = 200
     # Features without a scale have no part in any score, so only the others are learned.
     told = np.flatnonzero(scale)
     kept = scale[features] != 0
-    features, owner, scale = np.searchsorted(told, features[kept]), owner[kept], scale[told]
+    features, owner, scale = np.searchsorted(told, features[kept]).astype(np.int32), owner[kept], scale[told]
+    del kept
     filled, first_of_row = np.unique(owner, return_index=True)
-    by_feature = np.argsort(features, kind="stable")
+    by_feature = np.argsort(features, kind="stable").astype(np.int32)
     owner_by_feature, first_of_feature = owner[by_feature], np.searchsorted(features[by_feature], np.arange(len(told)))
+    del by_feature
     weights, bias = np.zeros(len(told)), np.log(prior / (1 - prior))
     squares, bias_squares = np.full(len(told), 1e-8), 1e-8
     for _ in range(steps):
-        score = np.full(len(rows), bias)
+        score = np.full(n_rows, bias)
         if len(told):
             score[filled] += np.add.reduceat((scale * weights)[features], first_of_row)
         chance = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
         as_negative = np.logaddexp(0, score)  # logistic loss of calling a document clean
         rest = as_negative[~positive].mean() - prior * as_negative[positive].mean()
-        slope = np.empty(len(rows))
+        slope = np.empty(n_rows)
         if rest >= 0:
             slope[positive] = (prior * (chance[positive] - 1) - prior * chance[positive]) / n_positive
             slope[~positive] = chance[~positive] / n_unlabelled
