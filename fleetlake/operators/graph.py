@@ -85,6 +85,8 @@ def hop_distances(edges: DataFrame, source, src: str = "src", dst: str = "dst",
                 .checkpoint())
         if step.limit(1).count() == 0:
             return reached
-        reached = reached.unionByName(step).checkpoint()
-        frontier = step
+        # Only the newest nodes are written each round; now and then all are, to keep the plan short.
+        reached, frontier = reached.unionByName(step), step
+        if depth % 16 == 0:
+            reached = reached.checkpoint()
     raise RuntimeError(f"search did not finish within {max_rounds} rounds")

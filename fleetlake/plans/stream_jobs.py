@@ -29,12 +29,13 @@ from fleetlake.streaming.sinks import (append_files, archive_json, epoch_writer,
 VALID_SCHEMA = ("part int, pos bigint, msg_time timestamp, eventId bigint, driverId bigint, "
                 "driverName string, eventTime timestamp, eventType string, latitudeColumn double, "
                 "longitudeColumn double, routeId bigint, routeName string, truckId bigint")
-REJECTED_SCHEMA = "part int, pos bigint, value binary, reason string"
+PARSED_SCHEMA = f"{VALID_SCHEMA}, value binary, reason string, rejected boolean"
 
 
 def read_quarantine(spark: SparkSession, work: str) -> DataFrame:
     """Records a parse job rejected, with their raw payload and reason."""
-    return spark.read.schema(REJECTED_SCHEMA).parquet(f"{work.rstrip('/')}/quarantine")
+    parsed = read_epochs(spark, f"{work.rstrip('/')}/parsed", PARSED_SCHEMA)
+    return parsed.where("rejected").select("part", "pos", "value", "reason")
 
 
 def _work(spark: SparkSession, label: str, work: str | None) -> str:
@@ -97,22 +98,17 @@ def stream_archive_by_day(spark: SparkSession, folder: str, work: str | None = N
             .select("day", "part", "pos", "value"))
 
 
-def parse_topic(spark: SparkSession, records: DataFrame, w: str, available_now: bool = True) -> None:
-    """Two exactly-once file sinks: typed valid events, and rejected records with reasons."""
-    q1 = append_files(sev.valid_events(records), f"{w}/events", f"{w}/checkpoint-events",
-                      available_now=available_now)
-    q2 = append_files(sev.rejected_records(records), f"{w}/quarantine", f"{w}/checkpoint-quarantine",
-                      available_now=available_now)
-    if available_now:
-        finish(q1)
-        finish(q2)
+def parse_topic(records: DataFrame, w: str, available_now: bool = True):
+    """Store typed valid events and rejected records with reasons, each payload parsed once."""
+    return to_epoch_table(records, f"{w}/parsed", f"{w}/checkpoint", sev.sorted_out, available_now, ["rejected"])
 
 
 def stream_parse_payload(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Typed event rows from valid payloads; the rest goes to the quarantine."""
     w = _work(spark, "parse-payload", work)
-    parse_topic(spark, _topic(spark, folder), w)
-    return spark.read.schema(VALID_SCHEMA).parquet(f"{w}/events")
+    finish(parse_topic(_topic(spark, folder), w))
+    parsed = read_epochs(spark, f"{w}/parsed", PARSED_SCHEMA)
+    return parsed.where(~F.col("rejected")).select("part", "pos", "msg_time", *PAYLOAD_FIELDS)
 
 
 def stream_payload_error_counts(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:

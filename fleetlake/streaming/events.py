@@ -38,6 +38,13 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return parsed(records).where(F.col("reason").isNotNull()).select("part", "pos", "value", "reason")
 
 
+def sorted_out(records: DataFrame) -> DataFrame:
+    """All records parsed, with ``rejected``; only rejected ones keep their raw payload."""
+    return parsed(records).select("part", "pos", "msg_time", *PAYLOAD_FIELDS,
+                                  F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason",
+                                  F.col("reason").isNotNull().alias("rejected"))
+
+
 # Truck id, epoch milliseconds and km/h.
 HEARTBEAT = r"^([+-]?[0-9]+);([+-]?[0-9]+);speed=([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+))\z"
 

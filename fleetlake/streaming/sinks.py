@@ -57,9 +57,9 @@ def append_files(records: DataFrame, path: str, checkpoint: str, fmt: str = "par
     return start(records.writeStream.format(fmt).outputMode("append"), checkpoint, path, available_now)
 
 
-def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None, partition_by: Sequence[str] = ()):
     """A ``foreachBatch`` function storing each micro-batch (optionally
-    transformed) once, as ``<path>/epoch=<id>``.
+    transformed) once, as ``<path>/epoch=<id>``, in folders by ``partition_by``.
 
     Rows are written aside and moved into place whole, and a micro-batch that
     a restart repeats is left as it was stored, so sums over epochs are safe.
@@ -69,7 +69,7 @@ def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
         if fs.exists(spark, target):
             return
         aside = f"{path}/_aside/{uuid.uuid4().hex}"
-        (transform(batch) if transform else batch).write.parquet(aside)
+        (transform(batch) if transform else batch).write.parquet(aside, partitionBy=list(partition_by) or None)
         if not fs.rename(spark, aside, target):
             raise OSError(f"could not move a stored micro-batch to {target}")
     return write
@@ -77,13 +77,13 @@ def epoch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 def to_epoch_table(records: DataFrame, path: str, checkpoint: str,
                    transform: Callable[[DataFrame], DataFrame] | None = None,
-                   available_now: bool = True) -> StreamingQuery:
+                   available_now: bool = True, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Store what ``transform`` makes of each micro-batch in an epoch table.
 
     No state is kept between micro-batches and nothing is ever too late:
     readers combine the epochs.
     """
-    writer = records.writeStream.outputMode("append").foreachBatch(epoch_writer(path, transform))
+    writer = records.writeStream.outputMode("append").foreachBatch(epoch_writer(path, transform, partition_by))
     return start(writer, checkpoint, None, available_now)
 
 
