@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.timefmt import parse_utc
+from fleetlake.functions.timefmt import parse_utc, utc_wallclock
 
 PAYLOAD_FIELDS = ["eventId", "driverId", "driverName", "eventTime", "eventType",
                   "latitudeColumn", "longitudeColumn", "routeId", "routeName", "truckId"]
@@ -89,3 +89,28 @@ def parse_event_payload(records: DataFrame, value: str = "value") -> DataFrame:
     typed = F.transform(checked, lambda p: F.struct(
         p["reason"].alias("reason"), *[F.when(p["reason"].isNull(), p[n]).alias(n) for n in PAYLOAD_FIELDS]))
     return records.select(*records.columns, F.inline_outer(typed))
+
+
+def _plain_decimal(column: Column) -> Column:
+    """A finite double in plain decimal notation, which reads back as the same double."""
+    text = column.cast("string")
+    part = lambda n: F.regexp_extract(text, r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$", n)
+    digits, shift = F.concat(part(2), part(3)), part(4).cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -shift - 1), digits)
+    large = F.concat(F.rpad(F.substring(digits, F.lit(1), shift + 1), shift + 1, "0"), F.lit("."), F.substring(digits, shift + 2, F.length(digits)))
+    return F.when(F.instr(text, "E") > 0, F.concat(part(1), F.when(shift < 0, small).otherwise(large))).otherwise(text)
+
+
+def event_payload(events: DataFrame) -> Column:
+    """Each event as the CSV line that ``parse_event_payload`` reads: an empty field for NULL,
+    texts in quotes, the time in UTC cut to milliseconds.  NULL where a line cannot carry
+    the event, because a text holds a line break or a coordinate is not a finite number."""
+    texts, coordinates = ("driverName", "eventType", "routeName"), ("latitudeColumn", "longitudeColumn")
+    fields = {name: F.col(name).cast("string") for name in PAYLOAD_FIELDS}
+    fields |= {name: F.when(F.col(name) != "", F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))) for name in texts}
+    fields |= {name: _plain_decimal(F.col(name)) for name in coordinates}
+    fields["eventTime"] = F.date_format(utc_wallclock(events.sparkSession, F.col("eventTime")), EVENT_TIME_FORMAT)
+    broken = [F.coalesce(F.col(name).rlike("[\r\n]"), F.lit(False)) for name in texts]
+    endless = [F.coalesce(F.isnan(name) | (F.abs(name) == float("inf")), F.lit(False)) for name in coordinates]
+    line = F.concat_ws(",", *[F.coalesce(fields[name], F.lit("")) for name in PAYLOAD_FIELDS])
+    return F.when(~F.greatest(*broken, *endless), line)

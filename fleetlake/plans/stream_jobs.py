@@ -13,15 +13,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.functions.payload import PAYLOAD_FIELDS
+from fleetlake.functions.payload import PAYLOAD_FIELDS, event_payload
 from fleetlake.operators.events import overspeed_speeds, version_differences, with_row_key
 from fleetlake.operators.keyed import BATCH, ColumnSpec, KeyedTable, TableMapping
 from fleetlake.operators.reports import history_before_reviews
 from fleetlake.operators.sequences import sessionize
 from fleetlake.plans.keyed_jobs import route_match, with_corrections
+from fleetlake.plans.warehouse_jobs import warehouse_load_report
 from fleetlake.session import scratch_path
 from fleetlake.sources import fs, tables
-from fleetlake.sources.topic import EVENT_TOPIC, ENVELOPE_SCHEMA, read_topic_files
+from fleetlake.sources.csv import read_csv
+from fleetlake.sources.topic import EVENT_TOPIC, ENVELOPE_SCHEMA, read_topic_files, store_messages
 from fleetlake.streaming import events as sev
 from fleetlake.streaming.sinks import (append_files, archive_json, epoch_writer, finish, read_epochs, start,
                                        to_epoch_table)
@@ -331,6 +333,47 @@ def overspeed_evidence(spark: SparkSession, folder: str) -> DataFrame:
     return overspeed_speeds(tables.both_event_batches(spark, folder), speeds)
 
 
+def event_messages(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Event rows as messages for the driver-event topic (topic, key, value), and the rows
+    that a payload cannot carry."""
+    lines = events.withColumn("line", event_payload(events))
+    sent = lines.where(F.col("line").isNotNull()).select(
+        F.lit(EVENT_TOPIC).alias("topic"), F.col("driverId").cast("string").cast("binary").alias("key"), F.col("line").cast("binary").alias("value"))
+    return sent, lines.where(F.col("line").isNull()).drop("line")
+
+
+def event_topic_publish(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+    """Publish the extra event batch to a stored topic, set aside what a payload cannot
+    carry, and read the messages back."""
+    w = _work(spark, "topic-publish", work)
+    sent, unsent = event_messages(tables.read(spark, folder, tables.EVENTS_EXTRA))
+    store_messages(sent, w)
+    unsent.write.parquet(f"{w}/unsent")
+    delivered = sev.parsed(tables.read(spark, w, tables.MESSAGES))
+    return delivered.where(F.col("reason").isNull()).select("key", *PAYLOAD_FIELDS)
+
+
+def fleet_refresh_report(spark: SparkSession, exports: str, events: str, topic: str, db: str, work: str) -> DataFrame:
+    """Refresh every store from its source, then report per driver from the stores.
+
+    ``exports`` holds the roster and timesheet exports, which go to the warehouse, and
+    ``events`` the two event exports, which go to the keyed table.  The records in
+    ``topic`` are archived as JSON lines.  The report has hours and miles, stored events,
+    dangerous ones among them, and archived messages of each driver.
+    """
+    totals = warehouse_load_report(spark, exports, db, f"{work}/warehouse")
+    table = KeyedTable(spark, f"{work}/events").create()
+    for name in ("dangerous-driver.csv", "extra-driver.csv"):
+        table.write_batch(with_row_key(read_csv(spark, f"{events}/{name}", tables.EVENT_SCHEMA)))
+    finish(archive_topic(spark, _topic(spark, topic), f"{work}/archive", f"{work}/checkpoint"))
+    stored = sev.driver_counts(table.scan())
+    archived = (sev.parsed(read_archive(spark, f"{work}/archive")).where(F.col("reason").isNull() & F.col("driverId").isNotNull())
+                .groupBy("driverId").agg(F.count(F.lit(1)).alias("messages")))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("events", "dangerous", "messages")]
+    return (totals.join(stored, "driverId", "left").join(archived, "driverId", "left")
+            .select("driverId", "name", "HOURS_LOGGED", "MILES_LOGGED", *counts))
+
+
 STATUS_SCHEMA = ("truckId bigint, position struct<position_time: timestamp, msg_time: timestamp, part: int, pos: bigint, "
                  "latitude: double, longitude: double, driverId: bigint>, heartbeat struct<heartbeat_time: timestamp, "
                  "arrived: struct<msg_time: timestamp, part: int, pos: bigint>, speed_kmh: double>")
@@ -413,3 +456,12 @@ e AS (SELECT DISTINCT eventId, truckId, eventTime
 SELECT e.*, last.heartbeat_time, last.speed_kmh
 FROM e ASOF LEFT JOIN last ON e.truckId = last.truckId AND e.eventTime >= last.heartbeat_time
 """
+
+EVENT_TOPIC_PUBLISH_SQL = """
+SELECT CAST(driverId AS VARCHAR)::BLOB AS key, eventId, driverId, nullif(driverName, '') AS driverName,
+       date_trunc('millisecond', eventTime) AS eventTime, nullif(eventType, '') AS eventType,
+       latitudeColumn, longitudeColumn, routeId, nullif(routeName, '') AS routeName, truckId
+FROM truck_events_extra
+WHERE NOT regexp_matches(concat(driverName, eventType, routeName), '[\\r\\n]')
+  AND coalesce(isfinite(latitudeColumn), true) AND coalesce(isfinite(longitudeColumn), true)
+"""

@@ -113,3 +113,18 @@ def read_topic_files(spark: SparkSession, folder: str, topic: str | None = EVENT
     elif starting != "earliest":
         raise ValueError("starting must be 'earliest' or 'latest'")
     return records.select(*ENVELOPE)
+
+
+def publish(messages: DataFrame, servers: str) -> None:
+    """Send messages (topic, key, value) to a Kafka broker."""
+    messages.select("topic", "key", "value").write.format("kafka").option("kafka.bootstrap.servers", servers).save()
+
+
+def store_messages(messages: DataFrame, folder: str, name: str = "event_messages") -> None:
+    """Store messages (topic, key, value) in ``folder`` as topic records, which
+    ``read_topic_files`` replays.  Each task's messages are one topic partition."""
+    position = F.monotonically_increasing_id()
+    stored = messages.select(
+        "topic", F.shiftright(position, 33).cast("int").alias("part"), position.bitwiseAND(F.lit((1 << 33) - 1)).alias("pos"),
+        "key", "value", F.current_timestamp().alias("msg_time"), F.lit(0).alias("msg_time_type"))
+    stored.write.parquet(f"{folder}/{name}.parquet")

@@ -244,3 +244,26 @@ def test_status_and_alerts_do_not_depend_on_batches(spark, sf0001, tmp_dir):
         pq.write_table(table.slice(part * third, third), f"{tmp_dir}/landing/event_messages-{part}.parquet")
         got = [rows_of(job(spark, f"{tmp_dir}/landing", work=f"{tmp_dir}/{job.__name__}")) for job in (jobs.truck_live_status, jobs.unsafe_driver_alerts)]
     assert [set(rows) for rows in got] == [set(rows_of(job(spark, sf0001))) for job in (jobs.truck_live_status, jobs.unsafe_driver_alerts)]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_published_events_come_back(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(jobs.event_topic_publish(spark, folder), folder, jobs.EVENT_TOPIC_PUBLISH_SQL)
+
+
+def test_payloads_carry_any_text_and_number(spark):
+    # Made-up events with texts and numbers that are awkward in CSV lines.
+    numbers = [0.0, -0.5, 1e-7, -1.234e-5, 1.5e10, 123456789.125, 1.7976931348623157e308, 5e-324, 1e7, None]
+    texts = ['a,b', '"', ' "x" ', "back\\slash", "é 漢", " ", "", None, "#x", "'"]
+    rows = [(i, None, t, dt.datetime(1969, 12, 31, 23, 59, 59, 999_999), t, n, n, None, t, -1) for i, (n, t) in enumerate(zip(numbers, texts))]
+    lost = [(90, 1, "a\nb", None, None, 0.0, 0.0, 1, None, 1), (91, 1, None, None, "x\r", 0.0, 0.0, 1, None, 1),
+            (92, 1, None, None, None, float("nan"), 0.0, 1, None, 1), (93, 1, None, None, None, 0.0, float("-inf"), 1, None, 1)]
+    sent, unsent = jobs.event_messages(spark.createDataFrame(rows + lost, tables.EVENT_SCHEMA))
+    assert {r.eventId for r in unsent.collect()} == {90, 91, 92, 93}
+    got = {r.eventId: r for r in sev.parsed(sent).collect()}
+    for i, _, text, _, _, number, *_ in rows:
+        r = got[i]
+        assert r.reason is None and r.driverName == r.eventType == r.routeName == (text or None)
+        assert r.latitudeColumn == r.longitudeColumn == number and r.truckId == -1
+        assert r.eventTime == dt.datetime(1969, 12, 31, 23, 59, 59, 999_000)
