@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fleetlake.operators import keyed
 from fleetlake.operators.keyed import EVENT_MAPPING, ColumnSpec, KeyedTable, TableMapping
 from fleetlake.plans import keyed_jobs as jobs
 from fleetlake.sources import fs
@@ -233,3 +234,29 @@ def test_dropping_old_batches_keeps_later_states(spark, tmp_dir):
     assert other.batches() == [3] and sorted(other.scan().collect()) == before[3]
     assert other.write_batch(jobs.keyed_rows(_events(spark, BASE))) == 4 and other.batches() == [3, 4]
     assert other.scan().count() == len(before[3])
+
+
+def test_crowded_keys_are_reduced_before_rows_are_ranged(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr(keyed, "CROWDED", 2)
+    # Made-up rows: one key of equal copies, one whose copies disagree, one of two copies, one alone.
+    rows = [("a", "x")] * 5 + [("b", "x")] * 3 + [("b", None), ("c", None), ("c", None), ("d", "y"), (None, "z")]
+    mapping = TableMapping("k", (ColumnSpec("v", "f", "v", "string"),))
+    table = KeyedTable(spark, f"{tmp_dir}/c", mapping, key_parts=("k",)).create()
+    batch = table.write_batch(spark.createDataFrame(rows, "k string, v string"))
+    assert {r.k: r.v for r in table.scan().collect()} == {"a": "x", "c": None, "d": "y"}
+    assert sorted((r.reason, r.k) for r in table.quarantined(batch).collect() if r.k) == [("conflicting_rows", "b")] * 4
+    assert table.quarantined(batch).where("k IS NULL").count() == 1
+
+
+def test_a_scan_shuffles_the_first_batch_once(spark, sf001, tmp_dir):
+    table = jobs.load_batches(spark, sf001, f"{tmp_dir}/s")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if later batches were large
+    try:
+        state = table.scan()
+        state.collect()
+        plan = state._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    # One for the first batch, one for the keys touched later, one for the rows merged.
+    assert sum("- Exchange " in line for line in plan.splitlines()) == 3
