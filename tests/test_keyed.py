@@ -260,3 +260,19 @@ def test_a_scan_shuffles_the_first_batch_once(spark, sf001, tmp_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     # One for the first batch, one for the keys touched later, one for the rows merged.
     assert sum("- Exchange " in line for line in plan.splitlines()) == 3
+
+
+def test_compaction_shuffles_whole_rows_once(spark, tmp_dir, monkeypatch):
+    table = KeyedTable(spark, f"{tmp_dir}/w").create()
+    for rows in (BASE, EXTRA):
+        table.write_batch(jobs.keyed_rows(_events(spark, rows)))
+    plans = []
+    write = KeyedTable._write_stored
+
+    def watched(self, stored, path, *args, placed=False, **kwargs):
+        plans.append((placed, stored._jdf.queryExecution().executedPlan().toString().count("Exchange ")))
+        write(self, stored, path, *args, placed=placed, **kwargs)
+
+    monkeypatch.setattr(KeyedTable, "_write_stored", watched)
+    assert sorted(table.compact(f"{tmp_dir}/one").scan().collect()) == sorted(table.scan().collect())
+    assert plans == [(True, 1)]
