@@ -262,10 +262,13 @@ def test_a_scan_shuffles_the_first_batch_once(spark, sf001, tmp_dir):
     assert sum("- Exchange " in line for line in plan.splitlines()) == 3
 
 
-def test_compaction_shuffles_whole_rows_once(spark, tmp_dir, monkeypatch):
+@pytest.mark.parametrize("rewrite", [lambda table, path: table.compact(path), lambda table, path: table.keep_from(2)],
+                         ids=["compact", "keep_from"])
+def test_rewriting_a_table_shuffles_whole_rows_once(spark, tmp_dir, monkeypatch, rewrite):
     table = KeyedTable(spark, f"{tmp_dir}/w").create()
     for rows in (BASE, EXTRA):
         table.write_batch(jobs.keyed_rows(_events(spark, rows)))
+    before = sorted(table.scan().collect())
     plans = []
     write = KeyedTable._write_stored
 
@@ -274,5 +277,6 @@ def test_compaction_shuffles_whole_rows_once(spark, tmp_dir, monkeypatch):
         write(self, stored, path, *args, placed=placed, **kwargs)
 
     monkeypatch.setattr(KeyedTable, "_write_stored", watched)
-    assert sorted(table.compact(f"{tmp_dir}/one").scan().collect()) == sorted(table.scan().collect())
+    rewritten = rewrite(table, f"{tmp_dir}/one")
     assert plans == [(True, 1)]
+    assert sorted((rewritten or table).scan().collect()) == before
