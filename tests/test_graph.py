@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from fleetlake.operators import graph
 from fleetlake.operators.graph import connected_components, hop_distances
 from fleetlake.plans import graph_jobs as jobs
 from tests.helpers import assert_same_rows
@@ -42,6 +43,14 @@ def test_long_chain_settles_in_few_rounds(spark):
     assert comp.count() == n
 
 
+def test_few_links_stay_in_one_partition_and_many_do_not(spark, monkeypatch):
+    edges = spark.createDataFrame([(n, n - n % 7) for n in range(100)] + [(n, n + 1) for n in range(20)], "src long, dst long")
+    few = connected_components(edges)
+    assert few.rdd.getNumPartitions() <= 2  # the second holds self-links
+    monkeypatch.setattr(graph, "FEW_LINKS", 5)
+    assert sorted(few.collect()) == sorted(connected_components(edges).collect())
+
+
 def test_self_link_is_a_component_of_its_own(spark):
     from fleetlake.operators.graph import connected_components
     edges = spark.createDataFrame([("a", "b"), ("c", "c"), ("b", "b")], "src string, dst string")
