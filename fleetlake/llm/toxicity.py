@@ -15,10 +15,9 @@ languages that inflect or compound carry an insult's stem through many forms.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +53,17 @@ def text_features(text: str | None) -> np.ndarray:
     return np.unique(np.concatenate(found) % np.uint64(FEATURES)).astype(np.int32)
 
 
-def train(texts: list[str], positive: np.ndarray, prior: float, steps: int = 200, rate: float = 0.3,
+def _sums(values: np.ndarray, index: np.ndarray, starts: np.ndarray, stretches: int = 1_000) -> np.ndarray:
+    """The sum of ``values[index]`` over each stretch of ``index`` that begins at ``starts``.
+    Only some stretches are looked up at a time, since ``index`` is as long as all texts together."""
+    bounds, sums = np.append(starts, len(index)), np.empty(len(starts))
+    for first in range(0, len(starts), stretches):
+        part = bounds[first:first + stretches + 1]
+        sums[first:first + stretches] = np.add.reduceat(values[index[part[0]:part[-1]]], part[:-1] - part[0])
+    return sums
+
+
+def train(texts: Iterable[str | None], positive: np.ndarray, prior: float, steps: int = 200, rate: float = 0.3,
           decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of one classifier by non-negative positive-unlabelled risk.
 
@@ -62,32 +71,36 @@ def train(texts: list[str], positive: np.ndarray, prior: float, steps: int = 200
     unlabelled text, so that the many words that say nothing add no noise.
     """
     rows = [text_features(text) for text in texts]
-    sizes = np.array([len(row) for row in rows])
-    features, owner = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), sizes)
     n_rows = len(rows)
-    del rows  # the arrays below are as long as all texts together
     n_positive, n_unlabelled = max(1, positive.sum()), max(1, (~positive).sum())
-    in_positive = np.bincount(features[positive[owner]], minlength=FEATURES)
-    in_unlabelled = np.bincount(features[~positive[owner]], minlength=FEATURES)
+    in_positive, in_unlabelled = np.zeros(FEATURES, dtype=np.int64), np.zeros(FEATURES, dtype=np.int64)
+    for row, is_positive in zip(rows, positive):  # a row has each feature once
+        (in_positive if is_positive else in_unlabelled)[row] += 1
     ratio = np.log((in_positive + 1) / (n_positive + 2)) - np.log((in_unlabelled + 1) / (n_unlabelled + 2))
     seen = in_positive + in_unlabelled
     scale = np.where(seen > 2, ratio * seen / (seen + 20), 0)
 
     # Features without a scale have no part in any score, so only the others are learned.
     told = np.flatnonzero(scale)
-    kept = scale[features] != 0
-    features, owner, scale = np.searchsorted(told, features[kept]).astype(np.int32), owner[kept], scale[told]
-    del kept
-    filled, first_of_row = np.unique(owner, return_index=True)
-    by_feature = np.argsort(features, kind="stable").astype(np.int32)
-    owner_by_feature, first_of_feature = owner[by_feature], np.searchsorted(features[by_feature], np.arange(len(told)))
-    del by_feature
+    place = np.full(FEATURES, -1, dtype=np.int32)
+    place[told] = np.arange(len(told))
+    first_of_feature = np.cumsum(seen[told]) - seen[told]
+    owner_by_feature, free = np.empty(seen[told].sum(), dtype=np.int32), first_of_feature.copy()
+    for number, row in enumerate(rows):
+        rows[number] = row = place[row][scale[row] != 0]
+        owner_by_feature[free[row]] = number
+        free[row] += 1
+    sizes = np.array([len(row) for row in rows])
+    filled, features = np.flatnonzero(sizes), np.concatenate(rows)
+    del rows  # these arrays are as long as all texts together
+    first_of_row = (np.cumsum(sizes) - sizes)[filled]
+    scale = scale[told]
     weights, bias = np.zeros(len(told)), np.log(prior / (1 - prior))
     squares, bias_squares = np.full(len(told), 1e-8), 1e-8
     for _ in range(steps):
         score = np.full(n_rows, bias)
         if len(told):
-            score[filled] += np.add.reduceat((scale * weights)[features], first_of_row)
+            score[filled] += _sums(scale * weights, features, first_of_row)
         chance = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
         as_negative = np.logaddexp(0, score)  # logistic loss of calling a document clean
         rest = as_negative[~positive].mean() - prior * as_negative[positive].mean()
@@ -99,7 +112,7 @@ def train(texts: list[str], positive: np.ndarray, prior: float, steps: int = 200
             slope[positive] = prior * chance[positive] / n_positive
             slope[~positive] = -chance[~positive] / n_unlabelled
         if len(told):
-            gradient = scale * np.add.reduceat(slope[owner_by_feature], first_of_feature) + decay * weights
+            gradient = scale * _sums(slope, owner_by_feature, first_of_feature) + decay * weights
             squares += gradient ** 2
             weights -= rate * gradient / np.sqrt(squares)
         bias_squares += slope.sum() ** 2
@@ -138,15 +151,16 @@ def fit_classifiers(documents: DataFrame, labels: DataFrame) -> list[tuple[np.nd
     own = F.array(F.pmod(F.xxhash64("order"), F.lit(CLASSIFIERS)).cast("int"))
     share = F.explode(F.when(F.col("positive"), every).otherwise(own)).alias("share")
 
-    def fit(part: pd.DataFrame) -> pd.DataFrame:
-        positive = part["positive"].to_numpy(dtype=bool)
-        if positive.all() or not positive.any():
-            return pd.DataFrame({"weights": [], "bias": []})
-        weights, bias = train(part["text"].tolist(), positive, prior)
-        return pd.DataFrame({"weights": [weights.tobytes()], "bias": [bias]})
+    def fit(part: pa.Table) -> pa.Table:
+        positive = part["positive"].to_numpy()
+        fitted = []
+        if positive.any() and not positive.all():
+            weights, bias = train((text.as_py() for text in part["text"]), positive, prior)
+            fitted.append({"weights": weights.tobytes(), "bias": bias})
+        return pa.Table.from_pylist(fitted, pa.schema([("weights", pa.binary()), ("bias", pa.float64())]))
 
     fitted = (documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "positive", share)
-              .groupBy("share").applyInPandas(fit, "weights binary, bias double"))
+              .groupBy("share").applyInArrow(fit, "weights binary, bias double"))
     return [(np.frombuffer(row["weights"], dtype=np.float32), row["bias"]) for row in fitted.collect()]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -122,3 +123,14 @@ def test_toxicity_weights_follow_the_plain_risk():
     learned = risk(sums + bias)
     assert learned < risk(np.full(300, np.log(prior / (1 - prior))))
     assert all(learned <= risk(sums + bias + shift) + 0.05 for shift in (-2, 2)) and learned < risk(-sums + bias)
+
+
+def test_toxicity_training_needs_little_memory_beyond_its_features():
+    rng = np.random.default_rng(1)
+    texts = [" ".join(f"{n:03x}" for n in rng.integers(0, 4000, size=4000)) for _ in range(1500)]  # made up for the test
+    n_features = sum(len(toxicity.text_features(text)) for text in texts)
+    tracemalloc.start()
+    toxicity.train(texts, np.arange(1500) % 4 == 0, 0.1, steps=2)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 24 * n_features
