@@ -258,12 +258,12 @@ def test_a_scan_shuffles_the_first_batch_once(spark, sf001, tmp_dir):
         plan = state._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    # One for the first batch, one for the keys touched later, one for the rows merged.
-    assert sum("- Exchange " in line for line in plan.splitlines()) == 3
+    # All batches are brought together at once.
+    assert sum("- Exchange " in line for line in plan.splitlines()) == 1
 
 
-@pytest.mark.parametrize("rewrite", [lambda table, path: table.compact(path), lambda table, path: table.keep_from(2)],
-                         ids=["compact", "keep_from"])
+@pytest.mark.parametrize("rewrite", [lambda table, path: table.compact(path), lambda table, path: table.compact(path, 3),
+                                     lambda table, path: table.keep_from(2)], ids=["compact", "regions", "keep_from"])
 def test_rewriting_a_table_shuffles_whole_rows_once(spark, tmp_dir, monkeypatch, rewrite):
     table = KeyedTable(spark, f"{tmp_dir}/w").create()
     for rows in (BASE, EXTRA):
