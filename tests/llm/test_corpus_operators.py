@@ -145,6 +145,18 @@ def test_near_duplicates_match_all_pairs(docs, rows, words, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {i: (len(sets[i]), root(i), root(i) == i) for i in sets}
 
 
+def test_few_common_values_are_found_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "COMMON", 4)
+    sets = spark.createDataFrame([(i, [i, i + 100, i % 7 + 200, -1]) for i in range(20)] + [(20, [20])], "id bigint, sketch array<bigint>")
+    scratch = duplicates.Scratch(spark, "common")
+    looked_up = duplicates._with_shared(sets, scratch)
+    assert "Join" not in looked_up._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(duplicates, "FEW_COMMON", 0)
+    joined = duplicates._with_shared(sets, scratch)
+    found, same = ({r.id: sorted(r.shared) for r in df.collect()} for df in (looked_up, joined))
+    assert found == same == {i: [-1] for i in range(20)} | {20: []}
+
+
 def test_lengthened_and_shortened_copies_are_linked(spark):
     rng = random.Random(8)
     texts = []
