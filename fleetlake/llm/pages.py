@@ -71,7 +71,7 @@ class _Tags:
     """Finds where tags end, reading the page once whatever is left open in it."""
 
     def __init__(self, html: str):
-        self.html, self.quoted = html, True
+        self.html, self.quoted, self.last = html, True, html.rfind(">")
 
     def end(self, at: int) -> int:
         """The place of the ``>`` that ends a tag, from ``at`` on; quotes may hold others.  -1 if none."""
@@ -85,7 +85,7 @@ class _Tags:
                 # A quote or tag is left open: from here on the next > ends a tag.
                 self.quoted = False
             place = closing + 1
-        return self.html.find(">", at)
+        return self.html.find(">", at) if at <= self.last else -1
 
 
 def read_page(html: str | None) -> Page:
