@@ -157,6 +157,20 @@ def test_few_common_values_are_found_without_a_join(spark, monkeypatch):
     assert found == same == {i: [-1] for i in range(20)} | {20: []}
 
 
+def test_many_common_values_are_found_without_a_join(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "COMMON", 4)
+    monkeypatch.setattr(duplicates, "FEW_COMMON", 2)
+    sets = spark.createDataFrame([(i, [-i - 9, i % 3, i + 100, 2**62 + i % 2]) for i in range(30)] + [(30, []), (31, [2**62, 2**63 - 1])],
+                                 "id bigint, sketch array<bigint>")
+    scratch = duplicates.Scratch(spark, "common")
+    sent = duplicates._with_shared(sets, scratch)
+    assert "Join" not in sent._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(duplicates, "MOST_SENT", 2)
+    joined = duplicates._with_shared(sets, scratch)
+    found, same = ({r.id: sorted(r.shared) for r in df.collect()} for df in (sent, joined))
+    assert found == same == {i: [i % 3, 2**62 + i % 2] for i in range(30)} | {30: [], 31: [2**62]}
+
+
 def test_lengthened_and_shortened_copies_are_linked(spark):
     rng = random.Random(8)
     texts = []
