@@ -179,8 +179,13 @@ def keyed_table_retention(spark: SparkSession, folder: str, keep_from: int = 2)
     older than the state after batch ``keep_from``.  Returns the state after each
     batch that is left."""
     table = load_batches(spark, folder)
+    # A loaded batch's state is stored before the corrections, which then read it merged.
+    loaded = keep_from in table.batches()
+    if loaded:
+        table.keep_from(keep_from)
     apply_route_corrections(table, tables.read(spark, folder, tables.CORRECTIONS))
-    table.keep_from(keep_from)
+    if not loaded:
+        table.keep_from(keep_from)
     states = [table.scan(as_of=batch).select(F.lit(batch).alias("as_of_batch"), "*") for batch in table.batches()]
     return reduce(DataFrame.unionByName, states)
 

@@ -236,6 +236,28 @@ def test_dropping_old_batches_keeps_later_states(spark, tmp_dir):
     assert other.scan().count() == len(before[3])
 
 
+@pytest.mark.parametrize("keep_from,merges", [(1, 3), (2, 2), (3, 2)])
+def test_retention_merges_a_state_once(spark, tmp_dir, monkeypatch, keep_from, merges):
+    # Made-up rows: a repeated one, two that disagree, one without a driver and one without a route.
+    base = BASE + [BASE[1], (5, 8, "Lee Park", "2024-03-12 08:00:00", "Normal", 1.0, 1.0, 1, "x", 3),
+                   (5, 8, "Lee Park", "2024-03-12 08:00:00", "Normal", 1.0, 1.0, 1, "y", 3),
+                   (6, None, "No Driver", "2024-03-12 08:00:00", "Normal", 1.0, 1.0, 1, "x", 3)]
+    _events(spark, base).write.parquet(f"{tmp_dir}/truck_events.parquet")
+    _events(spark, EXTRA).write.parquet(f"{tmp_dir}/truck_events_extra.parquet")
+    (spark.sql("SELECT 1L AS correction_id, ' mill road to east quay' AS old_name, 'Mill Road' AS new_name, now() AS issued_at")
+     .write.parquet(f"{tmp_dir}/route_corrections.parquet"))
+    made, merge = [], KeyedTable._merge
+    monkeypatch.setattr(KeyedTable, "_merge", lambda *args: made.append(1) or merge(*args))
+    got = {}
+    for r in jobs.keyed_table_retention(spark, tmp_dir, keep_from).collect():
+        got.setdefault(r.as_of_batch, {})[r.eventId] = (r.driverName, r.eventType, r.routeName)
+    assert len(made) == merges
+    first = {1: ("Ana Ruiz", "Overspeed", BASE[0][8]), 2: ("Ana Ruiz", "Hard Brake", BASE[1][8]), 3: ("Kim Osei", "Normal", BASE[2][8])}
+    second = {**first, 3: ("Kim Osei", "Overspeed", BASE[2][8]), 4: ("Noor Haddad", "Normal", None)}
+    third = {**second, 1: ("Ana Ruiz", "Overspeed", "Mill Road"), 2: ("Ana Ruiz", "Hard Brake", "Mill Road")}
+    assert got == {n: state for n, state in ((1, first), (2, second), (3, third)) if n >= keep_from}
+
+
 def test_crowded_keys_are_reduced_before_rows_are_ranged(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(keyed, "CROWDED", 2)
     # Made-up rows: one key of equal copies, one whose copies disagree, one of two copies, one alone.
