keyed_event_job: take the rows of a batch from their source once

Symptom: Each keyed write read and parsed its CSV file six times: to count keys, to find key ranges, to shuffle, and three times to fill the quarantine.
Evidence: These scans took about 80 of the 136 CPU seconds that all tasks of the job used over 1.2 million event rows.
Fix: The incoming rows are first written once, in the stored layout, to a scratch folder that the write removes at its end; later steps read that. Rows without a key or with a repeated one are picked out in one pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1015 -> 741 s, shuffle 2.47 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 11.13 -> 6.36 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 4577 -> 3023 s, shuffle 14.95 -> 15.05 GB, spill 0.00 -> 0.00 GB, read 68.36 -> 38.80 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 833 -> 737 s, shuffle 2.48 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 11.01 -> 6.29 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -301,32 +301,35 @@ class KeyedTable:
             if quarantine:
                 self._write_quarantine(null_keys.drop("__order"), batch)
             return batch
-        # Equal least and greatest rows mean all copies agree.  Whole rows are shuffled once, into
-        # the key ranges they are stored in; which keys repeat is found from hashes of the keys.
+        # The rows come from their source once.  Hashes of their keys tell which keys repeat or are
+        # missing, and whole rows are shuffled once, into the key ranges they are stored in.
+        scratch = scratch_path(self.spark, "incoming")
+
+        def staged(rows: DataFrame, name: str) -> DataFrame:
+            rows.write.parquet(f"{scratch}/{name}")
+            return self.spark.read.schema(rows.schema).parquet(f"{scratch}/{name}")
+
+        hashed = staged(stored.withColumn("__hash", F.xxhash64(key)), "rows")
+        # Read back from files, so that Spark knows how few they are and sends them to the rows.
+        doubtful = staged(hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__rows"), F.count(key).alias("__keys"))
+                          .where((F.col("__rows") > 1) | (F.col("__keys") == 0)), "doubtful-keys")
+        # Equal least and greatest rows mean all copies agree.
         row = F.struct(*values)
         extremes = lambda rows: rows.groupBy(key).agg(F.min(row).alias("__lo"), F.max(row).alias("__hi"))
         agreed = F.col("__lo").eqNullSafe(F.col("__hi"))
-        hashed = valid.withColumn("__hash", F.xxhash64(key))
-        scratch = scratch_path(self.spark, "repeated-keys")
-        (hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > 1)
-         .write.parquet(scratch))
-        # Read back from files, so that Spark knows how few they are and sends them to the rows.
-        repeated = self.spark.read.schema("__hash bigint, __rows bigint").parquet(scratch)
-        most = repeated.agg(F.max("__rows")).first()[0] or 1
-        rows = valid
-        if most > CROWDED:
-            crowded = repeated.where(F.col("__rows") > CROWDED)
-            few = extremes(hashed.join(crowded, "__hash", "left_semi")).select(key, F.explode(F.array("__lo", "__hi")).alias("__row"))
-            rows = hashed.join(crowded, "__hash", "left_anti").drop("__hash").unionByName(few.select(key, "__row.*"))
+        valid = hashed.where(F.col(key).isNotNull())
+        rows = valid.drop("__hash")
+        if (doubtful.agg(F.max("__keys")).first()[0] or 0) > CROWDED:
+            crowded = doubtful.where(F.col("__keys") > CROWDED)
+            few = extremes(valid.join(crowded, "__hash", "left_semi")).select(key, F.explode(F.array("__lo", "__hi")).alias("__row"))
+            rows = valid.join(crowded, "__hash", "left_anti").drop("__hash").unionByName(few.select(key, "__row.*"))
         versions = extremes(rows.repartitionByRange(key))
         self._write_stored(versions.where(agreed).select(key, "__lo.*"), self.batch_path(batch), placed=True)
         if quarantine:
-            rejected = null_keys
-            if most > 1:
-                again = hashed.join(repeated, "__hash", "left_semi").drop("__hash")
-                disputed = again.join(extremes(again).where(~agreed).select(key), key, "left_semi")
-                rejected = null_keys.unionByName(disputed.withColumn("reason", F.lit("conflicting_rows")))
-            self._write_quarantine(rejected, batch)
+            held = staged(hashed.join(doubtful, "__hash", "left_semi").drop("__hash"), "doubtful-rows")
+            disputed = held.join(extremes(held).where(~agreed & F.col(key).isNotNull()).select(key), key, "left_semi")
+            self._write_quarantine(held.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
+                                   .unionByName(disputed.withColumn("reason", F.lit("conflicting_rows"))), batch)
         fs.delete_own(self.spark, scratch)
         return batch
 

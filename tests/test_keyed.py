@@ -258,6 +258,20 @@ def test_retention_merges_a_state_once(spark, tmp_dir, monkeypatch, keep_from, m
     assert got == {n: state for n, state in ((1, first), (2, second), (3, third)) if n >= keep_from}
 
 
+def test_a_write_takes_its_rows_from_their_source_once(spark, tmp_dir):
+    # Made-up rows: a repeated one, a key whose rows disagree, two without a key, and empty cells.
+    rows = [("a", "x"), ("a", "x"), ("b", "x"), ("b", None), ("c", None), ("d", ""), (None, "y"), (None, None)]
+    taken = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda key: taken.add(1) or key, "string")
+    table = KeyedTable(spark, f"{tmp_dir}/o", TableMapping("k", (ColumnSpec("v", "f", "v", "string"),)), key_parts=("k",)).create()
+    batch = table.write_batch(spark.createDataFrame(rows, "k string, v string").withColumn("k", seen("k")))
+    assert taken.value == len(rows)
+    assert sorted((r.k, r.v) for r in table.scan().collect() if r.v is not None) == [("a", "x"), ("d", "")]
+    assert table.scan().where("k = 'c' AND v IS NULL").count() == 1 and table.scan().count() == 3
+    assert sorted((r.reason, r.k or "", r.f__v or "") for r in table.quarantined(batch).collect()) == [
+        ("conflicting_rows", "b", ""), ("conflicting_rows", "b", "x"), ("null_key", "", ""), ("null_key", "", "y")]
+
+
 def test_crowded_keys_are_reduced_before_rows_are_ranged(spark, tmp_dir, monkeypatch):
     monkeypatch.setattr(keyed, "CROWDED", 2)
     # Made-up rows: one key of equal copies, one whose copies disagree, one of two copies, one alone.
