op10_neighbours: choose the neighbours of many queries at once

Symptom: Comparing queries with the vectors of a leaf took most of the search's CPU time, nearly all of it in Python.
Evidence: The comparing stage used 188 of about 200 task seconds over 51,282 vectors. In a cell of 2,000 queries and 85 vectors, the scores took 38 ms and building one small data frame for each query 634 ms.
Fix: The best rows of up to 128 queries are picked from one score matrix and returned in one data frame. Scores, ties and neighbours stay the same.
Effect: at 0.6 GB of input CPU 485 -> 308 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 28 -> 11 s, peak JVM execution memory of a task 306 -> 306 MB; at 6 GB of input CPU 7100 -> 4504 s, shuffle 6.60 -> 6.60 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 94 -> 55 s, peak JVM execution memory of a task 480 -> 480 MB; with hot keys, at 0.6 GB of input CPU 511 -> 297 s, shuffle 0.35 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 30 -> 10 s, peak JVM execution memory of a task 306 -> 306 MB.

@@ -113,6 +113,20 @@ def inner_products(rows: np.ndarray, queries: np.ndarray) -> np.ndarray:
     return out
 
 
+def nearest(ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
+            neighbours: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, row id and score of the best rows of every query, all queries at once.
+
+    ``ids`` must ascend, so that ties go to the smaller.  Rows with the query's own id are left out.
+    """
+    scores = inner_products(rows, queries)
+    scores[ids == query_ids[:, None]] = -np.inf
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :neighbours]
+    found, asked = ids[best], np.repeat(query_ids[:, None], best.shape[1], axis=1)
+    others = found != asked
+    return asked[others], found[others], np.take_along_axis(scores, best, axis=1)[others]
+
+
 def calibrated_visits(tree: KMeansTree, sample: np.ndarray, recall: float, neighbours: int) -> int:
     """Leaf visits that reach ``recall`` on sample queries, judged by brute force."""
     queries = sample[:CALIBRATION_QUERIES]
@@ -190,14 +204,10 @@ def search(vectors: DataFrame, queries: DataFrame, neighbours: int = NEIGHBOURS,
         rows = rows.sort_values("vec_id")
         ids, matrix = rows["vec_id"].to_numpy(), np.stack(rows["vector"].to_numpy())
         found = []
-        for start in range(0, len(asked), 256):
-            part = asked.iloc[start:start + 256]
-            scores = inner_products(matrix, np.stack(part["vector"].to_numpy()))
-            for query, line in zip(part["vec_id"].to_numpy(), scores):
-                line[ids == query] = -np.inf
-                best = np.argsort(-line, kind="stable")[:neighbours]  # ids ascend, so ties go to the smaller
-                best = best[ids[best] != query]
-                found.append(pd.DataFrame({"query_id": query, "vec_id": ids[best], "score": line[best]}))
+        for start in range(0, len(asked), 128):
+            part = asked.iloc[start:start + 128]
+            best = nearest(ids, matrix, part["vec_id"].to_numpy(), np.stack(part["vector"].to_numpy()), neighbours)
+            found.append(pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), best))))
         return pd.concat(found)
 
     near = (rows.groupBy("leaf", "r", "q").cogroup(asked.groupBy("leaf", "r", "q"))

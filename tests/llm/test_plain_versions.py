@@ -106,6 +106,24 @@ def test_neighbours_have_exact_scores_in_order(spark):
     assert hits >= 0.9 * 20 * len(got)
 
 
+@pytest.mark.parametrize("count", [1, 3, 40])
+def test_nearest_rows_of_many_queries_equal_one_query_at_a_time(count):
+    rng = np.random.default_rng(6)
+    rows = rng.integers(-2, 3, size=(count, 4)).astype(float)  # many ties
+    ids = np.sort(rng.integers(0, 30, size=count))  # some ids repeat
+    asked, queries = np.array([ids[0], 7, 7, 99]), rng.integers(-2, 3, size=(4, 4)).astype(float)
+    queries[3] = rows[0] = 1e200  # their product is infinite
+    want = []
+    for name, query in zip(asked, queries):
+        with np.errstate(over="ignore"):
+            scores = neighbours.inner_products(rows, query[None])[0]
+        order = sorted(range(count), key=lambda i: (ids[i] == name, -scores[i], i))[:5]
+        want += [(name, ids[i], scores[i]) for i in order if ids[i] != name]
+    with np.errstate(over="ignore"):
+        got = neighbours.nearest(ids, rows, asked, queries, 5)
+    assert list(zip(*got)) == want
+
+
 def test_toxicity_weights_follow_the_plain_risk():
     """The learned score has a lower corrected risk than scores shifted or scaled from it."""
     rng = random.Random(6)
